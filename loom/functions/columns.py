@@ -72,7 +72,7 @@ def composite_key(*parts: str | Column, sep: str = "_") -> Column:
 
 def numeric_text(c: str | Column) -> Column:
     """Trimmed text read as a double; anything that is not a number becomes NULL."""
-    return F.trim(_col(c)).try_cast("double")
+    return F.trim(_col(c).cast("string")).try_cast("double")
 
 
 def period_month(c: str | Column) -> Column:

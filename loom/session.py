@@ -27,7 +27,10 @@ DEFAULT_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
-    """A session with the library's defaults; used by tests and command-line runs."""
+    """A session with the library's defaults; used by tests and command-line runs.
+
+    ``checkpoint_dir`` is used only when the deployment names no checkpoint folder.
+    """
     builder = SparkSession.builder.master(master).appName("loom")
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -36,25 +39,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        use_checkpoint_dir(spark, checkpoint_dir)
+    if checkpoint_dir:
+        ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
 
-def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Set the shared checkpoint folder, only where the cluster has not named one."""
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-
-
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of one job.
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Raises when no checkpoint folder is configured: a job must not fall back to a
-    machine-local temporary folder on a cluster.
+    When the deployment names none, ``fallback`` (or a folder under the SQL
+    warehouse, which a cluster keeps on shared storage) is set on the context.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
+        root = fallback or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_loom_checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one run of one job."""
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
