@@ -1,9 +1,9 @@
 """Augmented Dickey-Fuller tests for many series at once.
 
-Spark groups the long panel by series and hands each series (a few dozen months)
-to a pandas function, which solves the small least-squares problems with NumPy.
-The number of series, not their length, is what grows, so the work spreads over
-tasks by series key.
+Spark gathers each series (a few dozen months) into an ordered array, and an
+Arrow-batched pandas function solves the small least-squares problems with NumPy
+for many series per call. The number of series, not their length, is what grows,
+so the work spreads over tasks by series key.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # MacKinnon (1994) approximation of the ADF p-value, constant and no trend: the
 # statistic goes through a polynomial (ascending coefficients), then the normal CDF.
@@ -86,25 +87,28 @@ def adf_test(values: Sequence[float]) -> tuple[int | None, float | None, float |
     return best_k, stat, adf_pvalue(stat)
 
 
+@F.pandas_udf(T.StructType([T.StructField("lag", T.IntegerType()), T.StructField("stat", T.DoubleType()),
+                             T.StructField("p", T.DoubleType())]))
+def adf_of_arrays(values: pd.Series) -> pd.DataFrame:
+    """ADF lag, statistic and p-value for each series in an Arrow batch of value arrays."""
+    rows = [adf_test(np.asarray(v, dtype=float)) for v in values]
+    out = pd.DataFrame(rows, columns=["lag", "stat", "p"])
+    return out.astype({"lag": "Int32", "stat": "float64", "p": "float64"})
+
+
 def adf_by_series(long: DataFrame, keys: Sequence[str], order: str, value: str,
                   alpha: float = 0.01) -> DataFrame:
     """One row per series: n, lag, stat, p, stationary (p < alpha; a NULL p is not stationary).
 
-    NULL values and NULL order keys are left out before testing.
+    NULL values and NULL order keys are left out. Each series is gathered into one
+    ordered array by a JVM aggregation (series are short: one value per month), and
+    the regressions run over Arrow batches of many series per Python call.
     """
     keys = list(keys)
-    rows = long.where(F.col(value).isNotNull() & F.col(order).isNotNull()).select(
-        *keys, order, F.col(value).cast("double").alias("_v"))
-    schema = ", ".join(f"`{k}` string" for k in keys) + \
-        ", n int, lag int, stat double, p double"
-
-    def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        lag, stat, p = adf_test(pdf["_v"].to_numpy())
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(n=[len(pdf)], lag=[lag], stat=[stat], p=[p])
-        return pd.DataFrame(out).astype({"n": "int32", "lag": "Int32", "stat": "float64",
-                                         "p": "float64"})
-
-    tested = rows.groupBy(*keys).applyInPandas(test, schema)
-    return tested.withColumn("stationary", F.coalesce(F.col("p") < alpha, F.lit(False)))
+    rows = long.where(F.col(value).isNotNull() & F.col(order).isNotNull())
+    series = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(
+        F.struct(F.col(order).alias("o"), F.col(value).cast("double").alias("v")))).alias("_s"))
+    tested = series.select(*keys, F.size("_s").cast("int").alias("n"),
+                           adf_of_arrays(F.transform("_s", lambda s: s["v"])).alias("r"))
+    return tested.select(*keys, "n", "r.lag", "r.stat", "r.p").withColumn(
+        "stationary", F.coalesce(F.col("p") < alpha, F.lit(False)))
