@@ -256,13 +256,15 @@ def gaussian_kde_grid(values: DataFrame, key: str, value: str, points: int = 50)
         norm_pdf.alias("normal_pdf"), "mean", "sd")
 
 
-def box_cox_lambda(values: DataFrame, value: str, lo: float = -3.0, hi: float = 3.0) -> tuple[float, float, int]:
+def box_cox_lambda(values: DataFrame, value: str, lo: float = -3.0, hi: float = 3.0
+                   ) -> tuple[float, float, int]:
     """Maximum-likelihood Box-Cox lambda of positive ``value``: ``(lambda, llf, n)``.
 
-    llf(L) = (L-1) sum(ln x) - n/2 ln(var_pop(y_L)). Each pass evaluates a whole grid
-    of lambdas in one aggregation (values are divided by their geometric mean to keep
-    powers in range); three passes refine the grid and a parabola through the best
-    three points gives the final value.
+    llf(L) = (L-1) sum(ln x) - n/2 ln(var_pop(y_L)). Each pass crosses every value with
+    a grid of lambdas and aggregates ``var_pop`` per lambda (a few dozen groups, combined
+    map-side); values are divided by their geometric mean to keep powers in range. A
+    coarse grid, a fine grid around its best point and a parabola through the best
+    three fine points give the estimate.
     """
     v = F.col(value).cast("double")
     base = values.where(v.isNotNull()).select(v.alias("x"))
@@ -276,41 +278,35 @@ def box_cox_lambda(values: DataFrame, value: str, lo: float = -3.0, hi: float =
     gm = math.exp(slog / n)
     scaled = base.select((F.col("x") / F.lit(gm)).alias("z"))
 
+    def llf(lam: float, var: float | None) -> float:
+        # var of y on x equals var of y on x/gm times gm^(2L); fold that factor back in.
+        if var is None or var <= 0:
+            return -math.inf
+        return (lam - 1) * slog - n / 2 * (math.log(var) + 2 * lam * math.log(gm))
+
     def llf_grid(lams: list[float]) -> list[float]:
-        aggs = []
-        for i, lam in enumerate(lams):
-            y = F.log("z") if abs(lam) < 1e-12 else (F.pow("z", F.lit(lam)) - 1) / F.lit(lam)
-            aggs.append(F.var_pop(y).alias(f"v{i}"))
-        row = scaled.agg(*aggs).collect()[0]
-        out = []
-        for i, lam in enumerate(lams):
-            var = row[f"v{i}"]
-            # var of y on x equals var of y on x/gm times gm^(2L); fold that factor back in.
-            if var is None or var <= 0:
-                out.append(-math.inf)
-                continue
-            out.append((lam - 1) * slog - n / 2 * (math.log(var) + 2 * lam * math.log(gm)))
-        return out
-
-    step = 0.1
-    grid = list(np.round(np.arange(lo, hi + step / 2, step), 10))
-    for _ in range(3):
-        vals = llf_grid(grid)
-        best = int(np.argmax(vals))
-        centre = grid[best]
-        step_next = step / 20
-        grid = list(np.round(np.arange(centre - step, centre + step + step_next / 2, step_next), 12))
-        step = step_next
-    vals = llf_grid(grid)
+        grid = F.array(*[F.lit(float(lam)) for lam in lams])
+        y = F.when(F.abs(F.col("lam")) < 1e-12, F.log("z")).otherwise(
+            (F.pow("z", F.col("lam")) - 1) / F.col("lam"))
+        rows = (scaled.select("z", F.explode(grid).alias("lam")).groupBy("lam")
+                .agg(F.var_pop(y).alias("var")).collect())
+        var = {round(r["lam"], 12): r["var"] for r in rows}
+        return [llf(lam, var.get(round(float(lam), 12))) for lam in lams]
+
+    coarse = [round(x, 10) for x in np.arange(lo, hi + 1e-9, 0.05)]
+    vals = llf_grid(coarse)
+    centre = coarse[int(np.argmax(vals))]
+    step = 0.001
+    fine = [round(x, 12) for x in np.arange(centre - 0.05, centre + 0.05 + step / 2, step)]
+    vals = llf_grid(fine)
     best = int(np.argmax(vals))
-    lam = grid[best]
-    if 0 < best < len(grid) - 1:
+    lam = fine[best]
+    if 0 < best < len(fine) - 1:
         y0, y1, y2 = vals[best - 1], vals[best], vals[best + 1]
         denom = y0 - 2 * y1 + y2
         if denom < 0:
             lam = lam + step * 0.5 * (y0 - y2) / denom
-    final = llf_grid([lam])[0]
-    return float(lam), float(final), n
+    return float(lam), float(llf_grid([lam])[0]), n
 
 
 def box_cox_column(c: str | Column, lam: float) -> Column:

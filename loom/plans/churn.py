@@ -234,14 +234,20 @@ def prepare_churn(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(ID, "split", "label", "features")
 
 
-def run_prepare_churn(spark: SparkSession, root: str, out: str) -> ChurnCleanerModel:
+def run_prepare_churn(spark: SparkSession, root: str, out: str, fmt: str = "csv") -> ChurnCleanerModel:
     """Write label-first headerless train, validation and test sets, the unlabelled test
-    set, and the fitted cleaning stage for scoring new rows."""
+    set, and the fitted cleaning stage for scoring new rows. ``fmt="libsvm"`` writes
+    the labelled sets in LibSVM format instead of CSV."""
     model, rows = prepared_rows(spark, root)
     width = len(model.feature_names())
     flat = rows.select("split", F.col("label").cast("double").alias("label"),
                        *[F.col("features")[i].alias(f"f{i}") for i in range(width)])
-    write_headerless_csv(flat, f"{out}/sets", partition_by=["split"])
+    if fmt == "libsvm":
+        (rows.select("split", F.col("label").cast("double").alias("label"),
+                     F.col("features_vec").alias("features"))
+         .write.mode("overwrite").format("libsvm").partitionBy("split").save(f"{out}/sets"))
+    else:
+        write_headerless_csv(flat, f"{out}/sets", partition_by=["split"])
     write_headerless_csv(flat.where(F.col("split") == "test").drop("split", "label"),
                          f"{out}/test_unlabelled")
     write_table(rows.select(ID, "split"), f"{out}/membership")
@@ -410,12 +416,14 @@ def continue_training_churn(spark: SparkSession, root: str, rounds: int = 20,
     trees = []
     for r in range(rounds):
         grad = 4 * y / (1 + F.exp(2 * y * F.col("margin")))
-        fit_on = new.withColumn("target", grad).checkpoint() if r % 5 == 4 else new.withColumn("target", grad)
         tree = DecisionTreeRegressor(featuresCol="features_vec", labelCol="target", maxDepth=3,
-                                     seed=SPLIT_SEED + r).fit(fit_on)
+                                     seed=SPLIT_SEED + r).fit(new.withColumn("target", grad))
         trees.append(tree)
         new = tree.transform(new).withColumn("margin", F.col("margin") + step * F.col("prediction")).drop("prediction")
         test = tree.transform(test).withColumn("margin", F.col("margin") + step * F.col("prediction")).drop("prediction")
+        if r % 5 == 4:
+            # Cut the growing lineage of both margin tables in shared storage.
+            new, test = new.checkpoint(), test.checkpoint()
     return test.select(ID, "label", margin_probability("margin0").alias("probability_before"),
                        margin_probability("margin").alias("probability_after"))
 

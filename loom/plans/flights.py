@@ -82,19 +82,21 @@ def delay_report(flights: DataFrame, aircraft: DataFrame, carriers: DataFrame, y
     kept = carriers.where(contains_text("country", country)).select("carrier_code", "name")
     tails = key_multiplicity(aircraft, "tail_number", "tail_mult")
     delayed = delayed_flights(flights, year, wrap_hour)
-    if fits_broadcast(tails, broadcast_rows) and fits_broadcast(kept, broadcast_rows):
-        rows = (delayed.join(F.broadcast(kept), "carrier_code")
+    kept_small = fits_broadcast(kept, broadcast_rows)
+    kept_side = F.broadcast(kept) if kept_small else kept
+    if kept_small and fits_broadcast(tails, broadcast_rows):
+        rows = (delayed.join(kept_side, "carrier_code")
                 .join(F.broadcast(tails), "tail_number")
                 .select("name", F.col("tail_mult").alias("w"),
                         (F.col("delay") * F.col("tail_mult")).alias("sw"),
                         F.col("delay").alias("lo"), F.col("delay").alias("hi")))
     else:
         codes = kept.select("carrier_code").distinct()
-        per_pair = (delayed.join(F.broadcast(codes), "carrier_code", "left_semi")
+        per_pair = (delayed.join(F.broadcast(codes) if kept_small else codes, "carrier_code", "left_semi")
                     .groupBy("carrier_code", "tail_number")
                     .agg(F.count(F.lit(1)).alias("n"), F.sum("delay").alias("s"),
                          F.min("delay").alias("lo"), F.max("delay").alias("hi")))
-        rows = (per_pair.join(tails, "tail_number").join(F.broadcast(kept), "carrier_code")
+        rows = (per_pair.join(tails, "tail_number").join(kept_side, "carrier_code")
                 .select("name", (F.col("n") * F.col("tail_mult")).alias("w"),
                         (F.col("s") * F.col("tail_mult")).alias("sw"), "lo", "hi"))
     agg = rows.groupBy(F.col("name").alias("airline")).agg(
@@ -136,7 +138,8 @@ def delay_distribution(spark: SparkSession, root: str, year: str = "2004",
     per_value = (delayed.groupBy("carrier_code", "tail_number", "delay")
                  .agg(F.count(F.lit(1)).alias("n")))
     tails_side = F.broadcast(tails) if fits_broadcast(tails, broadcast_rows) else tails
-    weighted = (per_value.join(tails_side, "tail_number").join(F.broadcast(kept), "carrier_code")
+    kept_side = F.broadcast(kept) if fits_broadcast(kept, broadcast_rows) else kept
+    weighted = (per_value.join(tails_side, "tail_number").join(kept_side, "carrier_code")
                 .groupBy(F.col("name").alias("airline"), "delay")
                 .agg(F.sum(F.col("n") * F.col("tail_mult")).alias("w")))
     return histogram_bins(weighted, ["airline"], "delay", "w", bins, count_name="flights")
@@ -226,15 +229,17 @@ def aircraft_types(flights: DataFrame, aircraft: DataFrame, carriers: DataFrame,
     types = (aircraft.select("tail_number",
                              F.concat(F.col("manufacturer"), F.lit(" "), F.col("model")).alias("type"))
              .where(F.col("type").isNotNull()))
-    if fits_broadcast(types, broadcast_rows) and fits_broadcast(kept, broadcast_rows):
-        counted = (flights.join(F.broadcast(kept), "carrier_code")
+    kept_small = fits_broadcast(kept, broadcast_rows)
+    kept_side = F.broadcast(kept) if kept_small else kept
+    if kept_small and fits_broadcast(types, broadcast_rows):
+        counted = (flights.join(kept_side, "carrier_code")
                    .join(F.broadcast(types), "tail_number")
                    .groupBy("name", "type").agg(F.count(F.lit(1)).alias("flights")))
     else:
-        per_pair = (flights.join(F.broadcast(kept.select("carrier_code").distinct()),
-                                 "carrier_code", "left_semi")
+        codes = kept.select("carrier_code").distinct()
+        per_pair = (flights.join(F.broadcast(codes) if kept_small else codes, "carrier_code", "left_semi")
                     .groupBy("carrier_code", "tail_number").agg(F.count(F.lit(1)).alias("c")))
-        counted = (per_pair.join(types, "tail_number").join(F.broadcast(kept), "carrier_code")
+        counted = (per_pair.join(types, "tail_number").join(kept_side, "carrier_code")
                    .groupBy("name", "type").agg(F.sum("c").alias("flights")))
     top = top_n_per_group(counted, ["name"], [F.desc("flights"), F.asc("type")], n)
     return (ordered_list(top, ["name"], "type", out="aircraft_types")

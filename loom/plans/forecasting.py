@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loom.functions.columns import period_month
 from loom.operators.forecast import PooledForecaster, PooledForecastModel
 from loom.operators.panel import calendar_index, from_end, pack_series
+from loom.operators.relational import bounded_broadcast
 from loom.plans.sales import (WEATHER_MEASURES, join_covariates, region_panel, series_ids,
                               weather_covariates)
 from loom.session import work_dir
@@ -36,7 +37,7 @@ def forecast_panel(spark: SparkSession, root: str) -> DataFrame:
     cal = calendar_index(panel.select("region", "month", "amount"), "region", "month", "amount")
     covs = panel.select("region", "month", *WEATHER_MEASURES)
     ids = series_ids(spark, root).select("region", F.col("series_id").alias("cat"))
-    out = (cal.join(covs, ["region", "month"], "left").join(F.broadcast(ids), "region")
+    out = (cal.join(covs, ["region", "month"], "left").join(bounded_broadcast(ids), "region")
            .withColumns({m: F.coalesce(F.col(m), F.lit(0.0)) for m in WEATHER_MEASURES}))
     return out.withColumn("from_end", from_end(out, "region", "month"))
 
@@ -46,7 +47,7 @@ def forecast_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_series(spark: SparkSession, root: str) -> DataFrame:
-    panel = forecast_panel(spark, root)
+    panel = forecast_panel(spark, root).checkpoint()
     outs = []
     for name, covs in COVARIATE_SETS.items():
         for split, keep in (("train", F.col("from_end") > HORIZON), ("test", F.lit(True))):
@@ -97,12 +98,12 @@ def read_packed_series(spark: SparkSession, root: str) -> DataFrame:
     run_prepare_forecast_data(spark, root, out)
     long = read_series(spark, f"{out}/covariate_set=all/split=test")
     ids = series_ids(spark, root).select("region", F.col("series_id").alias("cat"))
-    return long.join(F.broadcast(ids), "cat").select("region", "month", "value")
+    return long.join(bounded_broadcast(ids), "cat").select("region", "month", "value")
 
 
 def pack_forecast_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Per region: training target history and five covariates covering it plus the horizon."""
-    panel = forecast_panel(spark, root)
+    panel = forecast_panel(spark, root).checkpoint()
     history = pack_series(panel.where(F.col("from_end") > HORIZON), "region", "month", "amount")
     covs = pack_series(panel, "region", "month", "amount", WEATHER_MEASURES)
     cats = panel.select("region", "cat").distinct()

@@ -17,6 +17,7 @@ from loom.operators.panel import (calendar_index, calendar_lags, dense_ids, from
                                   months_between, monthly_sum, normalize_columns,
                                   rolling_windows, uninformative_columns)
 from loom.operators.profiling import distinct_counts, null_counts
+from loom.operators.relational import bounded_broadcast
 from loom.operators.stationarity import adf_by_series
 from loom.sources.sinks import write_headerless_csv, write_table
 from loom.sources.tables import load_table
@@ -165,7 +166,6 @@ def join_covariates(panel: DataFrame, weather: DataFrame, measures=WEATHER_MEASU
     The weather table is one row per region and month, so it is broadcast when it
     is proven small and shuffled on the same keys otherwise.
     """
-    from loom.operators.relational import bounded_broadcast
     joined = panel.join(bounded_broadcast(weather), ["region", "month"], "left")
     return joined.withColumns({m: F.coalesce(F.col(m), F.lit(0.0)) for m in measures})
 
@@ -251,7 +251,7 @@ def holiday_features(spark: SparkSession, root: str) -> DataFrame:
     events = (load_table(spark, root, "event_calendar").distinct()
               .select(F.col("Region").alias("ev_region"), F.trunc("event_date", "month").alias("month"),
                       "event_date", "event_name", "kind"))
-    events = F.broadcast(events)
+    events = bounded_broadcast(events)
     matched = panel.join(events, (panel.month == events.month)
                          & (events.ev_region.isNull() | (events.ev_region == panel.region)))
     counts = matched.groupBy(panel.region, panel.month).agg(
@@ -264,7 +264,17 @@ def holiday_features(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("promotions", F.lit(0)).cast("long").alias("promotions"))
 
 
-def training_windows(spark: SparkSession, root: str, context: int = 6, horizon: int = 3) -> DataFrame:
+def training_windows(spark: SparkSession, root: str, context: int = 6, horizon: int = 3,
+                     fraction: float = 1.0, seed: int = 1729) -> DataFrame:
+    """Adjacent context and prediction windows over training months.
+
+    ``fraction`` below 1 keeps a reproducible sample of windows by a seeded hash of
+    ``(region, start)``, independent of partitioning.
+    """
     flags = holdout_flags(region_calendar(spark, root))
-    return rolling_windows(flags, "region", "month", "amount", context, horizon,
+    wins = rolling_windows(flags, "region", "month", "amount", context, horizon,
                            usable=F.col("in_train"))
+    if fraction < 1.0:
+        key = F.concat_ws("|", F.col("region"), F.col("start").cast("string"))
+        wins = wins.where(seeded_unit_hash(seed, key) < fraction)
+    return wins

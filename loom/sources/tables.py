@@ -105,3 +105,20 @@ def read_positional(spark: SparkSession, path: str, schema: T.StructType,
         df = reader.format(fmt).load(path)
     cols = df.columns
     return df.select(*[df[cols[p]].alias(name) for p, name in sorted(positions.items())])
+
+
+def read_csv_table(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
+                   schema: T.StructType | None = None) -> DataFrame:
+    """A headed CSV export (Latin-1 by default) from any Hadoop path.
+
+    With a schema the columns are bound by position and typed as declared;
+    without one, types are inferred in an extra pass over the files.
+    """
+    reader = spark.read.option("header", True).option("encoding", encoding)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A CSV file set without a header, columns named and typed by ``schema``."""
+    return spark.read.schema(schema).option("header", False).csv(path)
