@@ -25,11 +25,9 @@ def clock_seconds(c: str | Column) -> Column:
     ``24:10:00`` gives 87000, so a time after midnight sorts after ``23:50:00``.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, CLOCK_PATTERN, i).cast("int")
-
-    return F.when(c.rlike(CLOCK_PATTERN), part(1) * 3600 + part(2) * 60 + part(3)).cast("int")
+    parts = F.split(c, ":")
+    seconds = parts[0].cast("int") * 3600 + parts[1].cast("int") * 60 + parts[2].cast("int")
+    return F.when(c.rlike(CLOCK_PATTERN), seconds).cast("int")
 
 
 def delay_minutes(scheduled_s: str | Column, actual_s: str | Column,

@@ -64,10 +64,14 @@ def delayed_flights(flights: DataFrame, year: str, wrap_hour: bool = False) -> D
 
     Unparseable clock text (blank, null, ``NA``) means cancelled and drops the row.
     """
-    delay = delay_minutes(clock_seconds("scheduled_departure"),
-                          clock_seconds("actual_departure"), wrap_hour)
-    return (flights.where(year_filter("flight_date", year))
-            .select("carrier_code", "tail_number", delay.alias("delay"))
+    # Clocks are parsed once per row in their own projection; the delay arithmetic
+    # then works on the parsed seconds.
+    clocks = (flights.where(year_filter("flight_date", year))
+              .select("carrier_code", "tail_number",
+                      clock_seconds("scheduled_departure").alias("_sched"),
+                      clock_seconds("actual_departure").alias("_actual")))
+    return (clocks.select("carrier_code", "tail_number",
+                          delay_minutes("_sched", "_actual", wrap_hour).alias("delay"))
             .where(F.col("delay").isNotNull()))
 
 
