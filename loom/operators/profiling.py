@@ -52,8 +52,16 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None,
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None,
                     exprs: dict[str, Column] | None = None) -> DataFrame:
-    """``(column, distinct_values)``: exact distinct non-null values, compared as stored."""
+    """``(column, distinct_values)``: exact distinct non-null values, compared as stored.
+
+    Values are compared as text; floating columns first map -0.0 to 0.0 so that
+    numerically equal values count once.
+    """
     cols = list(cols or df.columns)
+    exprs = dict(exprs or {})
+    for f in df.schema.fields:
+        if f.name in cols and f.name not in exprs and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            exprs[f.name] = F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name))
     values = (long_form(df, cols, exprs=exprs).where(F.col("value").isNotNull())
               .select("column", "value").distinct())
     counted = values.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"))

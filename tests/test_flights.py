@@ -9,7 +9,9 @@ from tests.conftest import data_root
 from tests.oracle import assert_matches
 
 SQL_QUERIES = ["departure_delay_stats", "departure_delay_stats_wrapped", "top_model_families",
-               "popular_aircraft_types", "popular_aircraft_types_all_countries"]
+               "popular_aircraft_types", "popular_aircraft_types_all_countries",
+               "delay_distribution", "duplicate_tail_registrations", "registry_coverage",
+               "ingest_flight_records"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -17,7 +19,8 @@ SQL_QUERIES = ["departure_delay_stats", "departure_delay_stats_wrapped", "top_mo
 def test_flight_reports_match_sql(spark, sf, name):
     root = data_root(sf)
     df = getattr(fl, name)(spark, root)
-    ordered = name != "top_model_families"
+    ordered = name in ("departure_delay_stats", "departure_delay_stats_wrapped",
+                       "popular_aircraft_types", "popular_aircraft_types_all_countries")
     assert_matches(df, query_sql(name), root, ordered=ordered)
 
 

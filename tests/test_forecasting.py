@@ -21,6 +21,12 @@ def test_reply_queries_match_sql(spark, sf, name):
     assert_matches(getattr(rp, name)(spark, root), query_sql(name), root)
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_read_packed_series_matches_sql(spark, sf):
+    root = data_root(sf)
+    assert_matches(fo.read_packed_series(spark, root), query_sql("read_packed_series"), root)
+
+
 def test_packed_series_round_trip(spark):
     root = data_root("odd")
     back = {(r.region, r.month): r.value for r in fo.read_packed_series(spark, root).collect()}

@@ -18,7 +18,8 @@ SQL_QUERIES = {"clean_sales_ledger": sa.clean_sales_ledger, "item_panel": sa.ite
                "join_weather_covariates": sa.join_weather_covariates,
                "sales_weather_coverage": sa.sales_weather_coverage,
                "time_features": sa.time_features, "holiday_features": sa.holiday_features,
-               "make_stationary": sa.make_stationary}
+               "make_stationary": sa.make_stationary, "weather_profile": sa.weather_profile,
+               "sales_column_profile": sa.sales_column_profile}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
