@@ -1,10 +1,10 @@
 """The flight feed as a stream: a deduplicated flight table and a live delay report.
 
 Feed rows arrive in ``loaded_at`` order, some months after their flight, some
-delivered twice. The clean table is keyed by ``record_id`` and split into hash
-buckets of the key; each micro-batch rewrites only the buckets it touches, with
-the batch's rows merged into what the bucket already holds. Re-running a batch
-after a failure gives the same table. The delay report keeps its aggregation
+delivered twice. The clean table is keyed by ``record_id``, laid out by hash
+bucket of the key and by micro-batch; each batch adds only records the table does
+not hold yet, into its own partition. Re-running a batch after a failure gives
+the same table. The delay report keeps its aggregation
 state in the stream's checkpoint and republishes the full result every batch.
 """
 
@@ -36,36 +36,39 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str,
-                quarantine: str, stage: str, buckets: int) -> None:
-    """Merge one micro-batch into the bucketed target, keyed by ``record_id``."""
+                quarantine: str, buckets: int) -> None:
+    """Merge one micro-batch into the target, keyed by ``record_id``.
+
+    Copies of a record are identical, so merging means inserting records the table
+    does not hold yet. The batch's ids probe the stored ids (one column, read
+    without the rows), and only new records are written, into this batch's own
+    partition. A replayed batch rewrites exactly that partition, so the table
+    never holds a record twice and the work per batch follows the batch, not the
+    table.
+    """
     parsed = parse_flight_records(batch)
     bad = parsed.where(F.col("reject_reason").isNotNull())
     (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
-    bucket = F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int")
-    new = (parsed.where(F.col("reject_reason").isNull()).select(*CLEAN_FLIGHT_COLUMNS)
-           .withColumn("bucket", bucket))
-    if _exists(spark, target):
-        touched = new.select("bucket").distinct()
-        old = spark.read.parquet(target).join(F.broadcast(touched), "bucket", "left_semi")
-        rows = old.unionByName(new)
-    else:
-        rows = new
-    # Copies of a record are identical; keep the latest delivery to be safe.
     latest = F.max_by(F.struct(*[c for c in CLEAN_FLIGHT_COLUMNS if c != "record_id"]), "loaded_at")
-    merged = rows.groupBy("bucket", "record_id").agg(latest.alias("r")).select("bucket", "record_id", "r.*")
-    # Stage the merged buckets first: the target is not read while it is replaced.
-    merged.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
+    new = (parsed.where(F.col("reject_reason").isNull()).groupBy("record_id").agg(latest.alias("r"))
+           .select("record_id", "r.*")
+           .withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int")))
+    if _exists(spark, target):
+        ids = new.select("bucket", "record_id")
+        stored = (spark.read.parquet(target).where(F.col("batch_id") != batch_id)
+                  .select("bucket", "record_id").join(bounded_broadcast(ids), ["bucket", "record_id"],
+                                                       "left_semi"))
+        new = new.join(stored, ["bucket", "record_id"], "left_anti")
+    (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(target))
 
 
 def upsert_flights(spark: SparkSession, feed: DataFrame, target: str, quarantine: str,
                    checkpoint: str, buckets: int = 8) -> None:
     """Keep ``target`` equal to the clean, deduplicated feed; runs until current files are done."""
-    stage = f"{checkpoint.rstrip('/')}/_merge_stage"
     query = (feed.writeStream
-             .foreachBatch(lambda b, i: merge_batch(spark, b, i, target, quarantine, stage, buckets))
+             .foreachBatch(lambda b, i: merge_batch(spark, b, i, target, quarantine, buckets))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

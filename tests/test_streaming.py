@@ -81,3 +81,17 @@ def test_upsert_keeps_one_row_per_record(spark, scratch_dir):
     got = sorted(map(tuple, fs.read_flight_table(spark, target).collect()))
     want = sorted(map(tuple, ingest_flight_records(spark, root).collect()))
     assert got == want
+
+
+def test_replayed_batch_adds_nothing(spark, scratch_dir):
+    root = data_root("odd")
+    raw = spark.read.parquet(os.path.join(root, "flight_records.parquet"))
+    target, bad = os.path.join(scratch_dir, "flights"), os.path.join(scratch_dir, "bad")
+    first, second = raw.where(F.col("record_id") % 3 == 0), raw.where(F.col("record_id") % 3 != 0)
+    fs.merge_batch(spark, first, 0, target, bad, 4)
+    fs.merge_batch(spark, second, 1, target, bad, 4)
+    fs.merge_batch(spark, second, 1, target, bad, 4)  # the same batch again, as after a crash
+    fs.merge_batch(spark, raw, 2, target, bad, 4)     # every record delivered once more
+    table = fs.read_flight_table(spark, target)
+    from loom.plans.flights import ingest_flight_records
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, ingest_flight_records(spark, root).collect()))
