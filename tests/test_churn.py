@@ -207,3 +207,62 @@ def test_churn_experiment_recovers_signal(spark):
 def test_forest_recovers_signal(spark):
     preds = ch.train_forest_churn(spark, data_root("sf0.01"))
     assert roc_auc(preds, "label", "probability") >= 0.70
+
+
+def test_density_fit_against_numpy(spark):
+    root = data_root("sf0.01")
+    rows = [r for r in ch.churn_density_fit(spark, root).collect() if r.transform == "log"]
+    _, vals = duck_rows("SELECT ln(TRY_CAST(trim(TotalCharges) AS DOUBLE)) FROM churn_customers "
+                        "WHERE TRY_CAST(trim(TotalCharges) AS DOUBLE) > 0", root)
+    v = np.array([x[0] for x in vals])
+    h = v.std(ddof=1) * len(v) ** (-0.2)
+    grid = np.linspace(v.min(), v.max(), 50)
+    for r in rows:
+        g = grid[r.grid_index]
+        assert r.x == pytest.approx(g)
+        kde = np.mean(np.exp(-0.5 * ((g - v) / h) ** 2)) / (h * math.sqrt(2 * math.pi))
+        assert r.kde == pytest.approx(kde, rel=1e-9)
+        pdf = math.exp(-0.5 * ((g - v.mean()) / v.std()) ** 2) / (v.std() * math.sqrt(2 * math.pi))
+        assert r.normal_pdf == pytest.approx(pdf, rel=1e-9)
+        assert r.mean == pytest.approx(v.mean()) and r.sd == pytest.approx(v.std())
+
+
+def test_quantiles_approx_rank_error(spark):
+    root = data_root("sf0.01")
+    got = ch.churn_quantiles_approx(spark, root).collect()
+    assert len(got) == 27
+    _, vals = duck_rows("SELECT CAST(tenure AS DOUBLE) FROM churn_customers", root)
+    x = np.sort(np.array([v[0] for v in vals]))
+    n = len(x)
+    for r in got:
+        if r.measure != "tenure":
+            continue
+        ks = np.nonzero(x == r.value)[0] + 1
+        assert ks.size and np.min(np.abs(ks - r.p * n)) <= 0.01 * n + 1
+
+
+def test_saved_pipeline_scores_identically(spark):
+    root = data_root("sf0.01")
+    model, rows = ch.train_boosted_pipeline(spark, root, {"maxIter": 10})
+    test = rows.where(F.col("split") == "test")
+    before = {r.customerID: r.probability for r in ch.score_rows(model, test, ["customerID"]).collect()}
+    reloaded = ch.save_and_reload(spark, model, "test-model")
+    after = {r.customerID: r.probability for r in ch.score_rows(reloaded, test, ["customerID"]).collect()}
+    assert before.keys() == after.keys() and before
+    assert all(abs(before[k] - after[k]) <= 1e-12 for k in before)
+
+
+@pytest.mark.slow
+def test_tuning_and_continued_boosting(spark):
+    root = data_root("sf0.01")
+    grid = [{"maxDepth": 2, "stepSize": 0.3, "maxIter": 5}, {"maxDepth": 3, "stepSize": 0.3, "maxIter": 5}]
+    tuned = ch.tune_boosted_churn(spark, root, folds=2, grid=grid).collect()
+    assert len(tuned) == 2 and sum(r.chosen for r in tuned) == 1
+    assert all(0 <= r.mean_average_precision <= 1 for r in tuned)
+    best = max(tuned, key=lambda r: (r.mean_average_precision, -r.candidate))
+    assert best.chosen
+    cont = ch.continue_training_churn(spark, root, rounds=5).collect()
+    n_test = ch.prepare_churn(spark, root).where(F.col("split") == "test").count()
+    assert len(cont) == n_test
+    assert all(0 < r.probability_before < 1 and 0 < r.probability_after < 1 for r in cont)
+    assert any(abs(r.probability_before - r.probability_after) > 1e-9 for r in cont)

@@ -108,3 +108,17 @@ def test_compare_backtest_and_what_if(spark):
     assert all(r.delta == 0 for r in wi if r.scenario == "baseline")
     wi2 = {(r.scenario, r.region, r.month): r.p50 for r in fo.what_if_forecast(spark, root).collect()}
     assert wi2 == {(r.scenario, r.region, r.month): r.p50 for r in wi}
+
+
+def test_saved_forecaster_forecasts_the_same(spark, scratch_dir):
+    from loom.operators.forecast import PooledForecastModel
+    root = data_root("sf0.01")
+    panel = fo.forecast_panel(spark, root).checkpoint()
+    model, fc = fo.holdout_forecasts(spark, panel, fo.COVARIATE_SETS["all"])
+    model.save(spark, f"{scratch_dir}/model")
+    again = PooledForecastModel.load(spark, f"{scratch_dir}/model")
+    usable = F.col("from_end") > 3
+    fc2 = again.forecast(panel, usable, panel.select("region", "month", *fo.COVARIATE_SETS["all"]))
+    assert sorted(map(tuple, fc.collect())) == sorted(map(tuple, fc2.collect()))
+    coefs = fo.fit_forecaster(spark, root).collect()
+    assert {r.step for r in coefs} == {1, 2, 3} and all(r.sigma > 0 for r in coefs)

@@ -129,3 +129,37 @@ def test_profiles(spark):
     assert prof["annotation"].dropped and not prof["amount"].dropped
     weather = {r.column: r for r in sa.weather_profile(spark, root).collect()}
     assert set(weather) == {"Region", "Month", "High", "Low", "RainFall", "Snowfall", "Daylight_Hours"}
+
+
+def test_weather_stationarity_matches_direct_test(spark):
+    root = data_root("sf0.01")
+    got = {(r.region, r.measure): r for r in sa.weather_stationarity(spark, root).collect()}
+    series = {}
+    for r in sa.weather_measure_export(spark, root).collect():
+        if r.value is not None and r.month is not None:
+            series.setdefault((r.region, r.measure), []).append((r.month, r.value))
+    assert got.keys() == series.keys()
+    for key, pts in series.items():
+        lag, stat, p = adf_test([v for _, v in sorted(pts)])
+        assert got[key].n == len(pts) and got[key].lag == lag
+        assert (got[key].stat is None and stat is None) or got[key].stat == pytest.approx(stat, rel=1e-9)
+
+
+def test_training_windows_brute_force(spark):
+    root = data_root("odd")
+    got = sorted((r.region, r.start, tuple(r.context), tuple(r.target))
+                 for r in sa.training_windows(spark, root).collect())
+    by = {}
+    for r in sa.holdout_split(spark, root).collect():
+        by.setdefault(r.region, []).append(r)
+    want = []
+    for region, rows in by.items():
+        rows.sort(key=lambda r: r.month)
+        for i in range(len(rows) - 8):
+            win = rows[i:i + 9]
+            if all(w.in_train and w.amount is not None for w in win):
+                want.append((region, win[0].month, tuple(w.amount for w in win[:6]),
+                             tuple(w.amount for w in win[6:])))
+    assert got == sorted(want)
+    sampled = sa.training_windows(spark, root, fraction=0.5).collect()
+    assert 0 < len(sampled) < len(got)
