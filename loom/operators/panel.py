@@ -62,12 +62,20 @@ def months_between(later: str | Column, earlier: str | Column) -> Column:
     return ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
 
 
-def calendar_index(panel: DataFrame, item: str, month: str, value: str) -> DataFrame:
+def calendar_index(panel: DataFrame, item: str, month: str, value: str,
+                   mode: str = "calendar") -> DataFrame:
     """Every month from each item's first to last month; missing months get NULL values.
 
     Adds ``position`` (0-based months since the item's first month). Spans come from
     one aggregation per item; months are generated per item, then joined back.
+    ``mode="positional"`` instead dates the k-th present value k months after the
+    first, ignoring gaps (later points shift earlier), as date-by-position packing does.
     """
+    if mode == "positional":
+        w = Window.partitionBy(item).orderBy(month)
+        first = F.min(month).over(Window.partitionBy(item))
+        pos = (F.row_number().over(w) - 1).cast("int")
+        return panel.select(item, F.add_months(first, pos).alias(month), pos.alias("position"), value)
     spans = panel.groupBy(item).agg(F.min(month).alias("_first"), F.max(month).alias("_last"))
     months = spans.select(item, "_first", F.explode(
         F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias(month))

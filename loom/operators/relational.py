@@ -1,4 +1,4 @@
-"""Relational building blocks: size-checked broadcasts, grouped statistics, ranked lists.
+"""Relational building blocks: size-checked broadcasts, key multiplicities, ranked lists.
 
 These are thin on purpose: each one is the DataFrame call a Spark user would write,
 plus the guard that keeps it safe at scale (a proven size bound before a broadcast,
@@ -46,24 +46,6 @@ def key_multiplicity(dim: DataFrame, key: str, name: str = "mult") -> DataFrame:
     return dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def group_stats(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
-                names: Sequence[str] = ("cnt", "total", "min_v", "max_v")) -> DataFrame:
-    """Count, sum, min and max of ``value`` per key in one pass.
-
-    With ``weight`` each row stands for ``weight`` rows (used after a pre-aggregation
-    that collapsed repeated rows). All four combine map-side, so hot keys never
-    gather in one task.
-    """
-    w = F.col(weight) if weight else F.lit(1)
-    v = F.col(value)
-    return df.groupBy(*keys).agg(
-        F.sum(w).cast("long").alias(names[0]),
-        F.sum(v * w).cast("long").alias(names[1]),
-        F.min(v).cast("long").alias(names[2]),
-        F.max(v).cast("long").alias(names[3]),
-    )
-
-
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
     """At most ``n`` rows per group, by ``order``; include a unique tie-break in ``order``.
@@ -87,8 +69,3 @@ def ordered_list(df: DataFrame, keys: Sequence[str], value: str, rank_col: str =
     return df.groupBy(*keys).agg(
         F.concat(F.lit("["), F.array_join(F.transform(ranked, lambda x: x["v"]), sep),
                  F.lit("]")).alias(out))
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """First ``k`` rows of a total order (planned as a distributed take-ordered)."""
-    return df.orderBy(*order).limit(k)

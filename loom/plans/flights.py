@@ -77,14 +77,17 @@ def delayed_flights(flights: DataFrame, year: str, wrap_hour: bool = False) -> D
 
 def delay_report(flights: DataFrame, aircraft: DataFrame, carriers: DataFrame, year: str,
                  country: str, wrap_hour: bool = False,
-                 broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 broadcast_rows: int = BROADCAST_MAX_ROWS, semi: bool = False) -> DataFrame:
     """Per airline name: delays, integer mean, min and max delay in minutes, by name.
 
     Carriers are kept when their country contains ``country``; every matching
-    (flight, registry row, carrier row) combination counts.
+    (flight, registry row, carrier row) combination counts. ``semi=True`` only
+    requires the tail to be registered, so a twice-registered tail counts once.
     """
     kept = carriers.where(contains_text("country", country)).select("carrier_code", "name")
     tails = key_multiplicity(aircraft, "tail_number", "tail_mult")
+    if semi:
+        tails = tails.withColumn("tail_mult", F.lit(1).cast("long"))
     delayed = delayed_flights(flights, year, wrap_hour)
     kept_small = fits_broadcast(kept, broadcast_rows)
     kept_side = F.broadcast(kept) if kept_small else kept

@@ -7,7 +7,10 @@ columns a job uses.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, D, TS, DT = (T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(),
@@ -97,16 +100,36 @@ def read_positional(spark: SparkSession, path: str, schema: T.StructType,
     the schema binds names to positions, so malformed lines keep their shape: the
     reader is permissive and short lines give nulls, which later validation rejects.
     """
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", header).option("mode", "PERMISSIVE")
-        df = reader.csv(path)
-    else:
-        df = reader.format(fmt).load(path)
+        return read_positional_csv(spark, path, positions, header)
+    df = spark.read.schema(schema).format(fmt).load(path)
     cols = df.columns
     return df.select(*[df[cols[p]].alias(name) for p, name in sorted(positions.items())])
 
 
+def read_positional_csv(spark: SparkSession, path: str, positions: dict[int, str],
+                        header: bool = True, sep: str = ",") -> DataFrame:
+    """Chosen fields of a CSV file set as text, by 0-based position.
+
+    Lines are read as text and kept only when they have at least as many fields as
+    the widest position asked for; the kept lines are then parsed with ``from_csv``.
+    Unlike the CSV reader's malformed-line mode, which fields are kept never depends
+    on which columns a query happens to select. With ``header`` the header line
+    (the first line, the same in every file) is skipped.
+    """
+    width = max(positions) + 1
+    lines = spark.read.text(path)
+    if header:
+        first = lines.first()
+        if first is not None:
+            lines = lines.where(F.col("value") != F.lit(first["value"]))
+    fields = F.size(F.split(F.col("value"), re.escape(sep), -1))
+    ddl = ", ".join(f"_c{i} string" for i in range(width))
+    parsed = lines.where(fields >= width).select(
+        F.from_csv(F.col("value"), ddl, {"sep": sep, "mode": "PERMISSIVE"}).alias("r"))
+    return parsed.select(*[F.col(f"r._c{p}").alias(name) for p, name in sorted(positions.items())])
+
+
 def read_csv_table(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
                    schema: T.StructType | None = None) -> DataFrame:
     """A headed CSV export (Latin-1 by default) from any Hadoop path.

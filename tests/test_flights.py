@@ -165,3 +165,21 @@ def test_approx_tails_within_tolerance(spark):
     assert len(exact) == len(approx)
     for code, n in exact:
         assert abs(approx[code] - n) <= 0.05 * n
+
+
+def test_positional_csv_reader_skips_short_lines(spark, scratch_dir):
+    from loom.sources.tables import read_positional_csv
+    # Made-up feed lines: a header, two good lines, one short line and a quoted field.
+    path = os.path.join(scratch_dir, "feed.csv")
+    with open(path, "w") as f:
+        f.write("a,b,c,d\n1,AA,x,08:00:00\n2,BB,y\n3,\"C,C\",z,09:00:00\n")
+    rows = read_positional_csv(spark, path, {1: "carrier", 3: "clock"}).collect()
+    assert sorted(map(tuple, rows)) == [("AA", "08:00:00"), ("C,C", "09:00:00")]
+
+
+def test_semi_join_counts_twice_registered_tails_once(spark):
+    flights, aircraft, carriers = small_inputs(spark)
+    twice = aircraft.unionByName(aircraft.where("tail_number = 'N1'"))
+    multiplied = fl.delay_report(flights, twice, carriers, "2004", "United States").collect()
+    once = fl.delay_report(flights, twice, carriers, "2004", "United States", semi=True).collect()
+    assert multiplied[0].delays == 5 and once[0].delays == 3

@@ -163,3 +163,11 @@ def test_training_windows_brute_force(spark):
     assert got == sorted(want)
     sampled = sa.training_windows(spark, root, fraction=0.5).collect()
     assert 0 < len(sampled) < len(got)
+
+
+def test_calendar_positional_mode(spark):
+    df = spark.createDataFrame([("a", "2010-01-01", 1.0), ("a", "2010-02-01", 2.0), ("a", "2010-04-01", 4.0)],
+                               "item string, month string, amount double").withColumn("month", F.to_date("month"))
+    rows = calendar_index(df, "item", "month", "amount", mode="positional").orderBy("position").collect()
+    assert [(str(r.month), r.amount) for r in rows] == [
+        ("2010-01-01", 1.0), ("2010-02-01", 2.0), ("2010-03-01", 4.0)]
