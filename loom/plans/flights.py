@@ -91,7 +91,9 @@ def delay_report(flights: DataFrame, aircraft: DataFrame, carriers: DataFrame, y
     delayed = delayed_flights(flights, year, wrap_hour)
     kept_small = fits_broadcast(kept, broadcast_rows)
     kept_side = F.broadcast(kept) if kept_small else kept
-    if kept_small and fits_broadcast(tails, broadcast_rows):
+    # Tail multiplicities have at most as many rows as the registry, so the cheaper
+    # check on the registry itself bounds them.
+    if kept_small and fits_broadcast(aircraft, broadcast_rows):
         rows = (delayed.join(kept_side, "carrier_code")
                 .join(F.broadcast(tails), "tail_number")
                 .select("name", F.col("tail_mult").alias("w"),
@@ -144,7 +146,7 @@ def delay_distribution(spark: SparkSession, root: str, year: str = "2004",
     # Facts collapse to (carrier, tail, delay) counts before meeting the dimensions.
     per_value = (delayed.groupBy("carrier_code", "tail_number", "delay")
                  .agg(F.count(F.lit(1)).alias("n")))
-    tails_side = F.broadcast(tails) if fits_broadcast(tails, broadcast_rows) else tails
+    tails_side = F.broadcast(tails) if fits_broadcast(aircraft, broadcast_rows) else tails
     kept_side = F.broadcast(kept) if fits_broadcast(kept, broadcast_rows) else kept
     weighted = (per_value.join(tails_side, "tail_number").join(kept_side, "carrier_code")
                 .groupBy(F.col("name").alias("airline"), "delay")
