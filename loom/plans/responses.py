@@ -8,7 +8,7 @@ the latest valid reply, and forecasts are scored against the item panel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.plans.sales import item_panel
@@ -38,10 +38,17 @@ def parsed_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def winning_replies(spark: SparkSession, root: str) -> DataFrame:
-    """The latest valid reply per (series, covariate set); equal times keep the smaller text."""
+    """The latest valid reply per (series, covariate set); equal times keep the smaller text.
+
+    Chosen with ``min_by`` over (negated request time, response text): an aggregate
+    that combines map-side, so a heavily retried series never gathers in one task.
+    """
     valid = parsed_replies(spark, root).where(F.col("reason").isNull())
-    w = Window.partitionBy("series_key", "covariate_set").orderBy(F.desc("requested_at"), "response")
-    return valid.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    rank = F.struct((-F.unix_micros("requested_at")).alias("t"), F.col("response").alias("r"))
+    payload = [c for c in valid.columns if c not in ("series_key", "covariate_set")]
+    best = valid.groupBy("series_key", "covariate_set").agg(
+        F.min_by(F.struct(*payload), rank).alias("w"))
+    return best.select("series_key", "covariate_set", "w.*")
 
 
 def unpack_forecasts(spark: SparkSession, root: str) -> DataFrame:
