@@ -220,10 +220,18 @@ def fit_preparation(raw: DataFrame) -> tuple[ChurnCleanerModel, DataFrame]:
     return cleaner.fit(merged), merged
 
 
-def prepared_rows(spark: SparkSession, root: str) -> tuple[ChurnCleanerModel, DataFrame]:
-    """Merged customers with ``split``, ``label``, ``features`` and ``features_vec``."""
+def prepared_rows(spark: SparkSession, root: str, collapse: bool = False
+                  ) -> tuple[ChurnCleanerModel, DataFrame]:
+    """Merged customers with ``split``, ``label``, ``features`` and ``features_vec``.
+
+    ``collapse=True`` first merges the "no service" levels into "No", as the
+    notebook variant of the cleaning does (fewer indicator columns).
+    """
     work_dir(spark, "prepare")  # makes sure a shared checkpoint folder is configured
-    model, merged = fit_preparation(customers(spark, root))
+    raw = customers(spark, root)
+    if collapse:
+        raw = collapse_levels(raw, SERVICE_LEVELS)
+    model, merged = fit_preparation(raw)
     split = exact_split(merged, ID, SPLIT_SEED, SPLIT_CUTS, SPLIT_NAMES)
     out = model.transform(split).withColumn("label", churn_label())
     return model, out
@@ -302,10 +310,22 @@ def churn_experiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_churn_experiment(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Train, save, reload, score the test set; write predictions and their metrics."""
-    preds = churn_experiment(spark, root)
-    write_table(preds, f"{out}/predictions")
-    write_table(binary_metrics(preds, "label", "predicted"), f"{out}/metrics")
+    """Train, save, reload and score the test set; write the model, predictions, their
+    metrics, and the validation log-loss after every boosting round."""
+    model, rows = train_boosted_pipeline(spark, root)
+    model.write().overwrite().save(f"{out}/model")
+    reloaded = PipelineModel.load(f"{out}/model")
+    test = rows.where(F.col("split") == "test")
+    preds = score_rows(reloaded, test, [ID, "label"]).select(
+        ID, "label", "probability", label_from("probability").alias("predicted"))
+    write_table(preds, f"{out}/predictions", replace_all=True)
+    write_table(binary_metrics(spark.read.parquet(f"{out}/predictions"), "label", "predicted"),
+                f"{out}/metrics", replace_all=True)
+    validation = rows.where(F.col("split") == "validation")
+    losses = reloaded.stages[-1].evaluateEachIteration(validation)
+    spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],
+                          "round int, validation_log_loss double").write.mode("overwrite").parquet(
+        f"{out}/validation_loss")
     return spark.read.parquet(f"{out}/predictions")
 
 
