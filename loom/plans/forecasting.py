@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loom.functions.columns import period_month
 from loom.operators.forecast import PooledForecaster, PooledForecastModel
-from loom.operators.panel import calendar_index, from_end, pack_series
+from loom.operators.panel import calendar_index, dense_ids, from_end, pack_series
 from loom.operators.relational import bounded_broadcast
 from loom.plans.sales import (WEATHER_MEASURES, join_covariates, region_panel, series_ids,
                               weather_covariates)
@@ -33,10 +33,11 @@ def forecast_panel(spark: SparkSession, root: str) -> DataFrame:
 
     Covariates come from the weather join on panel rows and are 0 in gap months.
     """
-    panel = join_covariates(region_panel(spark, root), weather_covariates(spark, root))
+    regions = region_panel(spark, root)
+    panel = join_covariates(regions, weather_covariates(spark, root))
     cal = calendar_index(panel.select("region", "month", "amount"), "region", "month", "amount")
     covs = panel.select("region", "month", *WEATHER_MEASURES)
-    ids = series_ids(spark, root).select("region", F.col("series_id").alias("cat"))
+    ids = dense_ids(regions, "region", "month").select("region", F.col("series_id").alias("cat"))
     out = (cal.join(covs, ["region", "month"], "left").join(bounded_broadcast(ids), "region")
            .withColumns({m: F.coalesce(F.col(m), F.lit(0.0)) for m in WEATHER_MEASURES}))
     return out.withColumn("from_end", from_end(out, "region", "month"))

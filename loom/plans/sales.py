@@ -32,22 +32,29 @@ WEATHER_MEASURES = ["high", "low", "rainfall", "snowfall", "daylight_hours"]
 # Ledger
 
 
-def tidy_ledger(raw: DataFrame) -> DataFrame:
-    """Normalised names, uninformative columns dropped, typed month, spaceless retailer, item key."""
+def typed_ledger(raw: DataFrame) -> DataFrame:
+    """Normalised names, typed month, spaceless retailer and the item key."""
     df = normalize_columns(raw, LEDGER_RENAME)
-    protected = ["month", "entity", "scenario", "account", "product", "region", "retailer", "amount"]
-    df = df.drop(*uninformative_columns(df, keep=protected))
     df = df.withColumn("month", period_month("month")).withColumn(
         "retailer", F.regexp_replace("retailer", " ", ""))
     return df.withColumn("item", composite_key("product", "region", "retailer"))
 
 
+def tidy_ledger(raw: DataFrame) -> DataFrame:
+    """The typed ledger without its uninformative columns (found in one aggregation pass)."""
+    df = typed_ledger(raw)
+    protected = LEDGER_COLUMNS
+    return df.drop(*uninformative_columns(df, keep=protected))
+
+
 def ledger(spark: SparkSession, root: str) -> DataFrame:
-    return tidy_ledger(load_table(spark, root, "sales_ledger"))
+    """The typed ledger for panels; they read only month, keys and amount, so the
+    uninformative-column pass of :func:`tidy_ledger` is not needed for them."""
+    return typed_ledger(load_table(spark, root, "sales_ledger"))
 
 
 def clean_sales_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return ledger(spark, root).select(*LEDGER_COLUMNS)
+    return tidy_ledger(load_table(spark, root, "sales_ledger")).select(*LEDGER_COLUMNS)
 
 
 def run_clean_sales_ledger(spark: SparkSession, root: str, out: str) -> None:
