@@ -10,7 +10,8 @@ cleaning runs inside every saved scoring pipeline.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
@@ -373,38 +374,66 @@ def stratified_folds(rows: DataFrame, folds: int, seed: int = SPLIT_SEED) -> Dat
     return ranked.withColumn("fold", (F.col("_r") % folds).cast("int")).drop("split", "_r")
 
 
-def tune_boosted_churn(spark: SparkSession, root: str, folds: int = 3,
-                       grid: list[dict] | None = None) -> DataFrame:
-    """Grid search over boosted-tree settings, scored by mean average precision over folds.
+class AveragePrecisionEvaluator(Evaluator):
+    """Step-wise average precision of the churn probability, as an MLlib evaluator."""
 
-    Each candidate is fitted per fold on the other folds of 'train' and scored on
-    its own fold; the best setting is refitted on all of 'train'. Returns one row per
-    candidate with its mean average precision and whether it was chosen.
+    def __init__(self, labelCol: str = "label", probabilityCol: str = "probability"):
+        super().__init__()
+        self.label_col, self.probability_col = labelCol, probabilityCol
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        scored = dataset.select(F.col(self.label_col).alias("y"),
+                                probability_of_churn(dataset, self.probability_col).alias("p"))
+        ap = average_precision(scored, "y", "p").collect()[0]["average_precision"]
+        return float(ap) if ap is not None else 0.0
+
+    def isLargerBetter(self) -> bool:
+        return True
+
+
+# Staged searches over boosted-tree settings: each stage varies a group of settings
+# and keeps the best value of the earlier stages (tree shape, split gain, row
+# sampling, then learning rate with rounds).
+TUNING_STAGES = [
+    {"maxDepth": [2, 3], "minInstancesPerNode": [1, 5]},
+    {"minInfoGain": [0.0, 0.01]},
+    {"subsamplingRate": [0.8, 1.0]},
+    {"stepSize": [0.1, 0.3]},
+]
+
+
+def tune_boosted_churn(spark: SparkSession, root: str, folds: int = 3, rounds: int = 10,
+                       stages: list[dict] | None = None, parallelism: int = 4) -> DataFrame:
+    """Cross-validated staged grid searches scored by average precision; refits the best.
+
+    Each stage is an MLlib ``CrossValidator`` over a stratified fold column of the
+    'train' split, fitting candidates in parallel. Returns one row per stage and
+    candidate with its mean average precision and whether it won its stage; the
+    final model is refitted on all of 'train' with every stage's winner.
     """
-    grid = grid or [{"maxDepth": d, "stepSize": s, "maxIter": 20}
-                    for d in (2, 3) for s in (0.1, 0.3)]
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    stages = stages or TUNING_STAGES
     _, rows = prepared_rows(spark, root)
     train = stratified_folds(rows.where(F.col("split") == "train"), folds).checkpoint()
-    results = []
-    for i, params in enumerate(grid):
-        scores = []
-        for k in range(folds):
-            fit_part = train.where(F.col("fold") != k)
-            model = GBTClassifier(featuresCol="features_vec", labelCol="label",
-                                  seed=SPLIT_SEED, **params).fit(fit_part)
-            scored = model.transform(train.where(F.col("fold") == k))
-            scored = scored.select("label", probability_of_churn(scored).alias("p"))
-            ap = average_precision(scored, "label", "p").collect()[0]["average_precision"]
-            scores.append(ap if ap is not None else 0.0)
-        results.append((i, params["maxDepth"], float(params["stepSize"]), params["maxIter"],
-                        sum(scores) / len(scores)))
-    best = max(results, key=lambda r: (r[4], -r[0]))
-    GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED,
-                  **grid[best[0]]).fit(train)
-    return spark.createDataFrame(
-        [(*r, r[0] == best[0]) for r in results],
-        "candidate int, max_depth int, step_size double, rounds int, "
-        "mean_average_precision double, chosen boolean")
+    best: dict = {"maxIter": rounds}
+    out = []
+    for stage_no, grid_spec in enumerate(stages, start=1):
+        gbt = GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED, **best)
+        builder = ParamGridBuilder()
+        for name, values in grid_spec.items():
+            builder = builder.addGrid(gbt.getParam(name), values)
+        grid = builder.build()
+        cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=AveragePrecisionEvaluator(),
+                            foldCol="fold", numFolds=folds, parallelism=parallelism, seed=SPLIT_SEED)
+        fitted = cv.fit(train)
+        winner = max(range(len(grid)), key=lambda i: (fitted.avgMetrics[i], -i))
+        for i, params in enumerate(grid):
+            setting = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
+            out.append((stage_no, setting, float(fitted.avgMetrics[i]), i == winner))
+        best.update({p.name: v for p, v in grid[winner].items()})
+    GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED, **best).fit(train)
+    return spark.createDataFrame(out, "stage int, setting string, mean_average_precision double, "
+                                      "chosen boolean")
 
 
 def continue_training_churn(spark: SparkSession, root: str, rounds: int = 20,

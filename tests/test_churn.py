@@ -255,12 +255,15 @@ def test_saved_pipeline_scores_identically(spark):
 @pytest.mark.slow
 def test_tuning_and_continued_boosting(spark):
     root = data_root("sf0.01")
-    grid = [{"maxDepth": 2, "stepSize": 0.3, "maxIter": 5}, {"maxDepth": 3, "stepSize": 0.3, "maxIter": 5}]
-    tuned = ch.tune_boosted_churn(spark, root, folds=2, grid=grid).collect()
-    assert len(tuned) == 2 and sum(r.chosen for r in tuned) == 1
+    stages = [{"maxDepth": [2, 3]}, {"stepSize": [0.1, 0.3]}]
+    tuned = ch.tune_boosted_churn(spark, root, folds=2, rounds=5, stages=stages).collect()
+    assert len(tuned) == 4
+    for stage in (1, 2):
+        rows = [r for r in tuned if r.stage == stage]
+        assert sum(r.chosen for r in rows) == 1
+        assert max(rows, key=lambda r: r.mean_average_precision).mean_average_precision == \
+            next(r for r in rows if r.chosen).mean_average_precision
     assert all(0 <= r.mean_average_precision <= 1 for r in tuned)
-    best = max(tuned, key=lambda r: (r.mean_average_precision, -r.candidate))
-    assert best.chosen
     cont = ch.continue_training_churn(spark, root, rounds=5).collect()
     n_test = ch.prepare_churn(spark, root).where(F.col("split") == "test").count()
     assert len(cont) == n_test
