@@ -84,9 +84,12 @@ def run_prepare_forecast_data(spark: SparkSession, root: str, out: str) -> None:
      .write.mode("overwrite").partitionBy("covariate_set", "split").json(out))
 
 
-def read_series(spark: SparkSession, path: str) -> DataFrame:
-    """Packed JSON Lines back to long rows ``(cat, month, value)``; NULL and NaN are missing."""
-    packed = spark.read.schema(PACKED_SCHEMA).json(path)
+def read_series(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Packed series (JSON Lines or Parquet) back to long rows ``(cat, month, value)``.
+
+    NULL and NaN targets are missing values.
+    """
+    packed = spark.read.schema(PACKED_SCHEMA).format(fmt).load(path)
     first = F.trunc(F.to_date(F.substring("start", 1, 10)), "month")
     rows = packed.select("cat", first.alias("first"), F.posexplode("target").alias("pos", "v"))
     return rows.select("cat", F.add_months("first", F.col("pos")).alias("month"),
@@ -113,6 +116,14 @@ def pack_forecast_inputs(spark: SparkSession, root: str) -> DataFrame:
             .select("region", "start", F.col("cat").cast("int").alias("cat"), "target", "dynamic_feat"))
 
 
+def run_pack_forecast_inputs(spark: SparkSession, root: str, out: str) -> None:
+    """One JSON request body per region (start as a date, target, cat, covariates)."""
+    inputs = pack_forecast_inputs(spark, root)
+    body = F.to_json(F.struct(F.date_format("start", "yyyy-MM-dd").alias("start"), "target", "cat",
+                              "dynamic_feat"))
+    inputs.select("region", body.alias("request")).write.mode("overwrite").json(out)
+
+
 # ---------------------------------------------------------------------------
 # Model, forecasts and error
 

@@ -84,3 +84,19 @@ def test_churn_experiment_writes_model_predictions_and_metrics(spark, scratch_di
     assert len(metrics) == 1 and metrics[0].tp + metrics[0].fp + metrics[0].tn + metrics[0].fn == preds.count()
     losses = spark.read.parquet(os.path.join(scratch_dir, "validation_loss")).count()
     assert 1 <= losses <= ch.GBT_PARAMS["maxIter"]
+
+
+def test_forecast_requests_and_parquet_series(spark, scratch_dir):
+    root = data_root("sf0.01")
+    fo.run_pack_forecast_inputs(spark, root, os.path.join(scratch_dir, "requests"))
+    reqs = spark.read.json(os.path.join(scratch_dir, "requests")).collect()
+    inputs = {r.region: r for r in fo.pack_forecast_inputs(spark, root).collect()}
+    assert {r.region for r in reqs} == set(inputs)
+    for r in reqs:
+        body = json.loads(r.request)
+        assert len(body["target"]) == len(inputs[r.region].target)
+        assert all(len(a) == len(body["target"]) + 3 for a in body["dynamic_feat"])
+    packed = fo.prepare_forecast_data(spark, root).where("covariate_set = 'all' AND split = 'test'")
+    packed.select("start", "target", "cat", "dynamic_feat").write.parquet(os.path.join(scratch_dir, "pq"))
+    back = fo.read_series(spark, os.path.join(scratch_dir, "pq"), fmt="parquet")
+    assert back.count() == sum(len(r.target) for r in packed.collect())
