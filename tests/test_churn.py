@@ -9,6 +9,7 @@ from loom.operators.metrics import average_precision, binary_metrics, roc_auc
 from loom.operators.profiling import (box_cox_lambda, exact_quantiles, student_t_two_sided)
 from loom.plans import churn as ch
 from loom.plans import query_sql
+from loom.sources.tables import CHURN_CUSTOMERS
 from tests.conftest import data_root
 from tests.oracle import assert_matches, duck_rows
 
@@ -269,3 +270,28 @@ def test_tuning_and_continued_boosting(spark):
     assert len(cont) == n_test
     assert all(0 < r.probability_before < 1 and 0 < r.probability_after < 1 for r in cont)
     assert any(abs(r.probability_before - r.probability_after) > 1e-9 for r in cont)
+
+
+def small_customers(spark, rows):
+    # Made-up customer rows for the cleaning cases.
+    return spark.createDataFrame(rows, CHURN_CUSTOMERS)
+
+
+def customer_row(cid, charges, tenure=5, churn="No"):
+    return (cid, "Female", 0, "Yes", "No", tenure, "Yes", "No", "DSL", "No", "Yes", "No", "No", "No",
+            "No", "Month-to-month", "Yes", "Electronic check", 50.0, charges, churn)
+
+
+def test_charges_mean_fill_and_merge_small(spark):
+    df = small_customers(spark, [customer_row("1", "10", tenure=1), customer_row("2", " ", tenure=2),
+                                 customer_row("3", "30", tenure=3),
+                                 customer_row("5", "30", tenure=3)])
+    mean = df.agg(F.avg(ch.numeric_text("TotalCharges"))).collect()[0][0]
+    assert mean == pytest.approx((10 + 30 + 30) / 3)
+    merged = sorted(ch.merge_customers(df, mean).select("customerID", "TotalCharges").collect())
+    assert [(r.customerID, r.TotalCharges) for r in merged] == [("1", 10.0), ("2", pytest.approx(mean)),
+                                                                ("3", 30.0)]
+    three = small_customers(spark, [customer_row("a", "10"), customer_row("b", " "), customer_row("c", "30")])
+    m3 = three.agg(F.avg(ch.numeric_text("TotalCharges"))).collect()[0][0]
+    filled = {r.customerID: r.TotalCharges for r in ch.merge_customers(three, m3).collect()}
+    assert filled == {"a": 10.0, "b": 20.0, "c": 30.0}

@@ -122,3 +122,14 @@ def test_saved_forecaster_forecasts_the_same(spark, scratch_dir):
     assert sorted(map(tuple, fc.collect())) == sorted(map(tuple, fc2.collect()))
     coefs = fo.fit_forecaster(spark, root).collect()
     assert {r.step for r in coefs} == {1, 2, 3} and all(r.sigma > 0 for r in coefs)
+
+
+def test_mape_small_case(spark):
+    fc = spark.createDataFrame([("a", "2011-01-01", 110.0), ("a", "2011-02-01", 180.0), ("b", "2011-01-01", 75.0)],
+                               "region string, month string, p50 double").withColumn("month", F.to_date("month"))
+    actual = spark.createDataFrame([("a", "2011-01-01", 100.0), ("a", "2011-02-01", 200.0),
+                                    ("b", "2011-01-01", 50.0)],
+                                   "region string, month string, amount double").withColumn("month", F.to_date("month"))
+    per = {r.region: r.mape for r in fo.region_mape(fc, actual, ["region"]).collect()}
+    assert per["a"] == pytest.approx(10.0) and per["b"] == pytest.approx(50.0)
+    assert statistics.mean(per.values()) == pytest.approx(30.0)
