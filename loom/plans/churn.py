@@ -75,25 +75,30 @@ def customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(column, nulls)`` for every churn column; charges count as missing when not a number."""
     df = customers(spark, root)
     return null_counts(df, missing={"TotalCharges": numeric_text("TotalCharges").isNull()})
 
 
 def churn_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(column, distinct_values)``: exact distinct non-null values of every churn column."""
     return distinct_counts(customers(spark, root))
 
 
 def churn_distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    """``(column, value, rows)``: each categorical column's levels as text, NULL included."""
     return value_counts(customers(spark, root), PROFILED_CATEGORICALS + [LABEL])
 
 
 def churn_crosstabs(spark: SparkSession, root: str) -> DataFrame:
+    """``(column, level, stayed, churned)`` for every level of every categorical predictor."""
     lv = level_outcomes(customers(spark, root), PROFILED_CATEGORICALS, churn_label())
     return lv.select("column", "level", F.col("negatives").alias("stayed"),
                      F.col("positives").alias("churned"))
 
 
 def churn_rate_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """``(column, level, customers, churn_rate)`` for every level of every categorical predictor."""
     lv = level_outcomes(customers(spark, root), PROFILED_CATEGORICALS, churn_label())
     return lv.select("column", "level", F.col("rows").alias("customers"),
                      (F.col("positives") / F.col("rows")).alias("churn_rate"))
@@ -105,14 +110,19 @@ def measures_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max of tenure, monthly
+    and total charges.
+    """
     return describe(measures_long(spark, root))
 
 
 def churn_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Ten equal-width bins of tenure, monthly and total charges, empty bins included."""
     return equal_width_histogram(measures_long(spark, root), "measure", "value", 10)
 
 
 def churn_qq_table(spark: SparkSession, root: str) -> DataFrame:
+    """Sample quantiles at p = 0.01..0.99, standardised, beside standard normal quantiles."""
     long = measures_long(spark, root)
     probs = [round(i / 100, 2) for i in range(1, 100)]
     q = exact_quantiles(long, probs)
@@ -136,12 +146,16 @@ def churn_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10000
 
 
 def churn_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise-complete Pearson correlations of the numeric columns and the churn label."""
     names = ["tenure", "MonthlyCharges", "TotalCharges", "SeniorCitizen", "churn"]
     exprs = {"TotalCharges": numeric_text("TotalCharges"), "churn": churn_label()}
     return pair_correlations(customers(spark, root), names, exprs)
 
 
 def churn_point_biserial(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of the churn label with each numeric column, its t statistic and two-sided
+    p-value.
+    """
     df = customers(spark, root).select(churn_label().alias("y"),
                                        *[measure_exprs().get(m, F.col(m)).alias(m) for m in MEASURES])
     corr = pair_correlations(df, ["y", *MEASURES], {}).where(F.col("x") == "y").where(
@@ -159,6 +173,9 @@ def positive_charges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def box_cox_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Maximum-likelihood Box-Cox lambda of positive total charges, its log-likelihood and the
+    skew before and after.
+    """
     values = positive_charges(spark, root)
     lam, llf, n = box_cox_lambda(values, "x")
     y = box_cox_column("x", lam)
@@ -168,6 +185,9 @@ def box_cox_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_density_fit(spark: SparkSession, root: str, points: int = 50) -> DataFrame:
+    """Kernel density and fitted normal density of total charges (raw, logged, Box-Cox) on a
+    50-point grid.
+    """
     values = positive_charges(spark, root)
     lam, _, _ = box_cox_lambda(values, "x")
     long = values.select(F.explode(F.array(
@@ -179,6 +199,7 @@ def churn_density_fit(spark: SparkSession, root: str, points: int = 50) -> DataF
 
 
 def churn_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of customers equal in everything but the id: the id kept, group size, distinct ids."""
     df = customers(spark, root)
     attrs = [c for c in df.columns if c != ID]
     groups = df.groupBy(*attrs).agg(F.min(ID).alias("kept_id"),
@@ -194,6 +215,7 @@ def collapse_levels(df: DataFrame, mapping: dict[str, str], to: str = "No") -> D
 
 
 def collapse_service_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The churn table with 'No phone service' / 'No internet service' merged into 'No'."""
     return collapse_levels(customers(spark, root), SERVICE_LEVELS)
 
 
@@ -239,6 +261,7 @@ def prepared_rows(spark: SparkSession, root: str, collapse: bool = False
 
 
 def prepare_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Merged customers with their split, label and numeric features, in the preparation order."""
     _, rows = prepared_rows(spark, root)
     return rows.select(ID, "split", "label", "features")
 
@@ -302,6 +325,9 @@ def score_rows(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFr
 
 
 def churn_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Test-split churn probabilities of boosted trees trained on 'train' and monitored on
+    'validation', scored by the saved and reloaded model.
+    """
     model, rows = train_boosted_pipeline(spark, root)
     reloaded = save_and_reload(spark, model, "churn-gbt")
     test = rows.where(F.col("split") == "test")
@@ -331,6 +357,9 @@ def run_churn_experiment(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def score_churn_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Churn probability of every unlabelled test customer from a saved and reloaded scoring
+    pipeline.
+    """
     model, rows = train_boosted_pipeline(spark, root)
     path = work_dir(spark, "churn-gbt")
     model.write().overwrite().save(path)
@@ -339,6 +368,7 @@ def score_churn_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_forest_churn(spark: SparkSession, root: str, trees: int = 100) -> DataFrame:
+    """Test-split churn probabilities of a random forest trained on the 'train' split."""
     _, rows = prepared_rows(spark, root)
     train = rows.where(F.col("split") == "train")
     forest = RandomForestClassifier(featuresCol="features_vec", labelCol="label", numTrees=trees,
@@ -495,18 +525,26 @@ def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per scoring model: confusion counts, precision, recall, F1 and accuracy at threshold 0.5."""
     return binary_metrics(labelled_scores(spark, root), "label", "predicted", ["model_name"])
 
 
 def churn_class_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per scoring model: precision, recall, F1 and support for each class, with macro and
+    weighted means.
+    """
     return class_report(labelled_scores(spark, root), "label", "predicted", ["model_name"])
 
 
 def churn_average_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Per scoring model: scored rows, positives and step-wise average precision."""
     return average_precision(labelled_scores(spark, root), "label", "probability", ["model_name"])
 
 
 def compare_churn_models(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring models ranked by average precision on the customers every model scored, with F1
+    and accuracy.
+    """
     scored = labelled_scores(spark, root)
     # The number of models is a small scalar; customers scored by all of them qualify.
     n_models = load_table(spark, root, "churn_scores").select("model_name").distinct().count()

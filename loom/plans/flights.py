@@ -214,6 +214,7 @@ def model_families(flights: DataFrame, aircraft: DataFrame, manufacturer: str, p
 
 def top_model_families(spark: SparkSession, root: str, manufacturer: str = "KESTREL",
                        prefix: str = "Kestrel ", k: int = 3) -> DataFrame:
+    """The ``k`` model families of one manufacturer with the most flights: ``(family, flights)``."""
     flights, aircraft, _ = read_flight_inputs(spark, root)
     return model_families(flights, aircraft, manufacturer, prefix, k)
 
@@ -257,6 +258,9 @@ def aircraft_types(flights: DataFrame, aircraft: DataFrame, carriers: DataFrame,
 
 def popular_aircraft_types(spark: SparkSession, root: str, country: str = "United States",
                            n: int = 5) -> DataFrame:
+    """Per airline of carriers whose country contains ``country``: its ``n`` most flown types
+    as ``'[t1, t2]'``.
+    """
     return aircraft_types(*read_flight_inputs(spark, root), country, n)
 
 
@@ -319,6 +323,7 @@ def clean_flights(raw: DataFrame) -> DataFrame:
 
 
 def ingest_flight_records(spark: SparkSession, root: str) -> DataFrame:
+    """The validated, typed flight feed: one row per record id among valid rows."""
     return clean_flights(load_table(spark, root, "flight_records"))
 
 

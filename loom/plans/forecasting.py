@@ -65,6 +65,9 @@ def packed_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_forecast_data(spark: SparkSession, root: str) -> DataFrame:
+    """Packed per-region series for each covariate set and split ('train' without the last
+    three months, 'test' whole).
+    """
     return packed_series(spark, root)
 
 
@@ -153,6 +156,9 @@ def region_mape(forecasts: DataFrame, panel: DataFrame, keys: list[str]) -> Data
 
 
 def forecast_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """p10, p50 and p90 for the three held-out months of every region, from the shared model
+    (saved on the way).
+    """
     panel = forecast_panel(spark, root).checkpoint()
     model, fc = holdout_forecasts(spark, panel, COVARIATE_SETS["all"])
     model.save(spark, work_dir(spark, "forecaster"))
@@ -172,6 +178,7 @@ def run_forecast_experiment(spark: SparkSession, root: str, out: str) -> None:
 
 
 def compare_covariate_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Per covariate set: regions forecast, mean per-region MAPE and rank."""
     panel = forecast_panel(spark, root).checkpoint()
     rows = []
     for name, covs in COVARIATE_SETS.items():
@@ -189,6 +196,9 @@ def compare_covariate_sets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backtest(spark: SparkSession, root: str, origins: int = 3) -> DataFrame:
+    """Per forecast origin (last 3, 4, 5 months hidden) and region: points and MAPE of the
+    median.
+    """
     panel = forecast_panel(spark, root).checkpoint()
     outs = []
     for o in range(origins):

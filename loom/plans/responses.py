@@ -52,6 +52,7 @@ def winning_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpack_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Winning forecast replies as rows per series, covariate set, quantile and step, dated."""
     wins = winning_replies(spark, root)
     items = [F.struct(F.lit(k).alias("quantile"), F.col(f"q{c}").alias("vals"))
              for k, c in zip(QUANTILES, ("10", "50", "90"))]
@@ -82,6 +83,7 @@ def forecast_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_mape_by_series(spark: SparkSession, root: str) -> DataFrame:
+    """MAPE of the median forecast per covariate set and series, with points and zero actuals."""
     pts = forecast_points(spark, root)
     usable = F.col("actual").isNotNull() & (F.col("actual") != 0)
     ape = F.when(usable, F.abs((F.col("actual") - F.col("p50")) / F.col("actual")))
@@ -92,6 +94,9 @@ def forecast_mape_by_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_mape(spark: SparkSession, root: str) -> DataFrame:
+    """Per covariate set: the unweighted mean of per-series MAPE, with totals of points and
+    zero actuals.
+    """
     per = forecast_mape_by_series(spark, root)
     return per.groupBy("covariate_set").agg(
         F.count("mape").cast("long").alias("series"), F.sum("points").cast("long").alias("points"),
@@ -104,6 +109,9 @@ def pinball(q: float, y: Column, f: Column) -> Column:
 
 
 def quantile_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per covariate set: weighted quantile loss at 0.1, 0.5 and 0.9, their mean, and RMSE of
+    the median.
+    """
     pts = forecast_points(spark, root).where(F.col("actual").isNotNull())
     y = F.col("actual")
     agg = pts.groupBy("covariate_set").agg(
@@ -119,6 +127,9 @@ def quantile_loss(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_bands(spark: SparkSession, root: str, history: int = 6) -> DataFrame:
+    """Per winning reply: six months of actuals to the history end and the three forecast
+    months with p10, p50, p90.
+    """
     wins = winning_replies(spark, root).select("series_key", "covariate_set", "history_end")
     months = wins.select("series_key", "covariate_set", "history_end", F.explode(F.sequence(
         F.add_months("history_end", -(history - 1)), F.add_months("history_end", STEPS),
@@ -132,6 +143,9 @@ def forecast_bands(spark: SparkSession, root: str, history: int = 6) -> DataFram
 
 
 def forecast_response_audit(spark: SparkSession, root: str, min_months: int = 12) -> DataFrame:
+    """Per covariate set: replies, valid, invalid, retried, crossed winners and long items
+    without a valid reply.
+    """
     parsed = parsed_replies(spark, root)
     per_set = parsed.groupBy("covariate_set").agg(
         F.count(F.lit(1)).cast("long").alias("replies"),

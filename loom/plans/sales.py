@@ -54,6 +54,9 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_sales_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The tidied ledger: month, entity, scenario, account, product, region, retailer, amount,
+    item.
+    """
     return tidy_ledger(load_table(spark, root, "sales_ledger")).select(*LEDGER_COLUMNS)
 
 
@@ -62,6 +65,7 @@ def run_clean_sales_ledger(spark: SparkSession, root: str, out: str) -> None:
 
 
 def sales_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per ledger column: nulls, distinct values and whether it is uninformative."""
     raw = load_table(spark, root, "sales_ledger")
     df = raw.toDF(*[c.lower().replace(" ", "") for c in raw.columns])
     rows = df.agg(F.count(F.lit(1))).collect()[0][0]
@@ -71,10 +75,12 @@ def sales_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Summed amount and posting count per product-region-retailer item and month."""
     return monthly_sum(ledger(spark, root), ["item"], "month", "amount")
 
 
 def region_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Summed amount and posting count per sales region and month."""
     return monthly_sum(ledger(spark, root), ["region"], "month", "amount")
 
 
@@ -84,11 +90,13 @@ def region_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_index_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every item on its own monthly calendar, first to last month, gaps as NULL amounts."""
     cal = calendar_index(item_panel(spark, root), "item", "month", "amount")
     return cal.select("item", "month", "position", "amount")
 
 
 def series_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Dense 0-based region ids ordered by first month, then region text."""
     return dense_ids(region_panel(spark, root), "region", "month")
 
 
@@ -100,10 +108,14 @@ def holdout_flags(cal: DataFrame, item: str = "region", horizon: int = 3, contex
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and calendar month: months from the end, and the training and context flags."""
     return holdout_flags(region_calendar(spark, root))
 
 
 def series_span_report(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Per item: first and last month, months present, span, gaps, training months and
+    non-positive months.
+    """
     panel = item_panel(spark, root)
     spans = panel.groupBy("item").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"),
@@ -117,6 +129,7 @@ def series_span_report(spark: SparkSession, root: str, horizon: int = 3) -> Data
 
 
 def sample_series(spark: SparkSession, root: str, ratio: float = 0.2, seed: int = 1729) -> DataFrame:
+    """Items kept by a seeded hash below ``ratio``, with their number of months."""
     panel = item_panel(spark, root)
     kept = panel.where(seeded_unit_hash(seed, F.col("item")) < ratio)
     return kept.groupBy("item").agg(F.count(F.lit(1)).cast("long").alias("months"))
@@ -134,6 +147,7 @@ def weather_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_measure_export(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct weather rows split into ``(measure, month, value, region)``."""
     wide = weather_rows(spark, root)
     items = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
              for m in WEATHER_MEASURES]
@@ -151,6 +165,7 @@ def run_weather_measure_export(spark: SparkSession, root: str, out: str) -> None
 
 
 def weather_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw weather column: nulls, distinct values, smallest and largest value as text."""
     raw = load_table(spark, root, "monthly_weather")
     nulls = null_counts(raw)
     distinct = distinct_counts(raw)
@@ -178,11 +193,13 @@ def join_covariates(panel: DataFrame, weather: DataFrame, measures=WEATHER_MEASU
 
 
 def join_weather_covariates(spark: SparkSession, root: str) -> DataFrame:
+    """The regional panel with its five weather covariates, zero where missing."""
     joined = join_covariates(region_panel(spark, root), weather_covariates(spark, root))
     return joined.select("region", "month", "amount", *WEATHER_MEASURES)
 
 
 def sales_weather_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Regions and months found in sales and in weather, with rows on each side."""
     panel = region_panel(spark, root)
     raw = load_table(spark, root, "monthly_weather").distinct()
     weather = raw.select(F.col("Region").alias("region"), period_month("Month").alias("month"))
@@ -207,16 +224,19 @@ def sales_weather_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_stationarity(spark: SparkSession, root: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of every item's monthly sales, stationary at the 1% level."""
     return adf_by_series(item_panel(spark, root), ["item"], "month", "amount").select(
         "item", "n", "lag", "stat", "p", "stationary")
 
 
 def weather_stationarity(spark: SparkSession, root: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of every region's series of each weather measure."""
     return adf_by_series(weather_measure_export(spark, root), ["region", "measure"], "month",
                          "value").select("region", "measure", "n", "lag", "stat", "p", "stationary")
 
 
 def stationarity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per measure: tested series, stationary, non-stationary and undefined counts."""
     tests = (sales_stationarity(spark, root).select(F.lit("amount").alias("measure"), "p", "stationary")
              .unionByName(weather_stationarity(spark, root).select("measure", "p", "stationary")))
     return tests.groupBy("measure").agg(
@@ -244,6 +264,7 @@ def make_stationary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar lags 1, 2, 3 and 12 of each regional panel row, with month of year and year."""
     cal = region_calendar(spark, root)
     panel = region_panel(spark, root).select("region", "month")
     lagged = calendar_lags(cal, "region", "month", "amount", [1, 2, 3, 12])
