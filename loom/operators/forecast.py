@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loom.operators.panel import months_between
+from loom.session import checkpointed
 
 
 def _features(ctx: Column, scale: Column, covs: Sequence[Column], moy: Column, cat: Column,
@@ -82,7 +83,7 @@ class PooledForecaster:
 
     def fit(self, cal: DataFrame, usable: Column) -> "PooledForecastModel":
         cats = sorted(r[0] for r in cal.select(self.cat).distinct().collect() if r[0] is not None)
-        ex = self.examples(cal, usable, cats).withColumn("fv", array_to_vector("features")).checkpoint()
+        ex = checkpointed(self.examples(cal, usable, cats).withColumn("fv", array_to_vector("features")))
         models, sigmas = {}, {}
         for h in range(1, self.horizon + 1):
             part = ex.where(F.col("h") == h)

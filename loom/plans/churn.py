@@ -27,7 +27,7 @@ from loom.operators.profiling import (box_cox_column, box_cox_lambda, describe,
                                       gaussian_kde_grid, level_outcomes, long_form,
                                       normal_quantile, null_counts, pair_correlations,
                                       t_two_sided_p, value_counts)
-from loom.session import work_dir
+from loom.session import checkpointed, work_dir
 from loom.sources.sinks import write_headerless_csv, write_table
 from loom.sources.tables import load_table
 
@@ -234,7 +234,7 @@ def merge_customers(raw: DataFrame, mean: float) -> DataFrame:
 def fit_preparation(raw: DataFrame) -> tuple[ChurnCleanerModel, DataFrame]:
     """Fitted cleaning stage and the merged, checkpointed customer rows."""
     mean = raw.agg(F.avg(numeric_text("TotalCharges"))).collect()[0][0]
-    merged = merge_customers(raw, mean).checkpoint()
+    merged = checkpointed(merge_customers(raw, mean))
     positive = merged.where(F.col("TotalCharges") <= 0).limit(1).count() == 0
     if not positive:
         raise ValueError("Box-Cox needs positive TotalCharges; the data has non-positive values")
@@ -444,7 +444,7 @@ def tune_boosted_churn(spark: SparkSession, root: str, folds: int = 3, rounds: i
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     stages = stages or TUNING_STAGES
     _, rows = prepared_rows(spark, root)
-    train = stratified_folds(rows.where(F.col("split") == "train"), folds).checkpoint()
+    train = checkpointed(stratified_folds(rows.where(F.col("split") == "train"), folds))
     best: dict = {"maxIter": rounds}
     out = []
     for stage_no, grid_spec in enumerate(stages, start=1):
@@ -502,7 +502,7 @@ def continue_training_churn(spark: SparkSession, root: str, rounds: int = 20,
         test = tree.transform(test).withColumn("margin", F.col("margin") + step * F.col("prediction")).drop("prediction")
         if r % 5 == 4:
             # Cut the growing lineage of both margin tables in shared storage.
-            new, test = new.checkpoint(), test.checkpoint()
+            new, test = checkpointed(new), checkpointed(test)
     return test.select(ID, "label", margin_probability("margin0").alias("probability_before"),
                        margin_probability("margin").alias("probability_after"))
 

@@ -18,7 +18,7 @@ from loom.operators.panel import calendar_index, dense_ids, from_end, pack_serie
 from loom.operators.relational import bounded_broadcast
 from loom.plans.sales import (WEATHER_MEASURES, join_covariates, region_panel, series_ids,
                               weather_covariates)
-from loom.session import work_dir
+from loom.session import checkpointed, work_dir
 from loom.sources.sinks import write_table
 from loom.sources.tables import load_table
 
@@ -48,7 +48,7 @@ def forecast_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_series(spark: SparkSession, root: str) -> DataFrame:
-    panel = forecast_panel(spark, root).checkpoint()
+    panel = checkpointed(forecast_panel(spark, root))
     outs = []
     for name, covs in COVARIATE_SETS.items():
         for split, keep in (("train", F.col("from_end") > HORIZON), ("test", F.lit(True))):
@@ -110,7 +110,7 @@ def read_packed_series(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_forecast_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Per region: training target history and five covariates covering it plus the horizon."""
-    panel = forecast_panel(spark, root).checkpoint()
+    panel = checkpointed(forecast_panel(spark, root))
     history = pack_series(panel.where(F.col("from_end") > HORIZON), "region", "month", "amount")
     covs = pack_series(panel, "region", "month", "amount", WEATHER_MEASURES)
     cats = panel.select("region", "cat").distinct()
@@ -159,7 +159,7 @@ def forecast_experiment(spark: SparkSession, root: str) -> DataFrame:
     """p10, p50 and p90 for the three held-out months of every region, from the shared model
     (saved on the way).
     """
-    panel = forecast_panel(spark, root).checkpoint()
+    panel = checkpointed(forecast_panel(spark, root))
     model, fc = holdout_forecasts(spark, panel, COVARIATE_SETS["all"])
     model.save(spark, work_dir(spark, "forecaster"))
     return fc.select("region", "step", "month", "p10", "p50", "p90")
@@ -167,7 +167,7 @@ def forecast_experiment(spark: SparkSession, root: str) -> DataFrame:
 
 def run_forecast_experiment(spark: SparkSession, root: str, out: str) -> None:
     """Save the model, write forecasts and per-region plus overall MAPE."""
-    panel = forecast_panel(spark, root).checkpoint()
+    panel = checkpointed(forecast_panel(spark, root))
     model, fc = holdout_forecasts(spark, panel, COVARIATE_SETS["all"])
     model.save(spark, f"{out}/model")
     write_table(fc, f"{out}/forecasts", replace_all=True)
@@ -179,7 +179,7 @@ def run_forecast_experiment(spark: SparkSession, root: str, out: str) -> None:
 
 def compare_covariate_sets(spark: SparkSession, root: str) -> DataFrame:
     """Per covariate set: regions forecast, mean per-region MAPE and rank."""
-    panel = forecast_panel(spark, root).checkpoint()
+    panel = checkpointed(forecast_panel(spark, root))
     rows = []
     for name, covs in COVARIATE_SETS.items():
         _, fc = holdout_forecasts(spark, panel, covs)
@@ -199,7 +199,7 @@ def backtest(spark: SparkSession, root: str, origins: int = 3) -> DataFrame:
     """Per forecast origin (last 3, 4, 5 months hidden) and region: points and MAPE of the
     median.
     """
-    panel = forecast_panel(spark, root).checkpoint()
+    panel = checkpointed(forecast_panel(spark, root))
     outs = []
     for o in range(origins):
         _, fc = holdout_forecasts(spark, panel, COVARIATE_SETS["all"], hidden=HORIZON + o)
@@ -213,7 +213,7 @@ def backtest(spark: SparkSession, root: str, origins: int = 3) -> DataFrame:
 
 def fit_forecaster(spark: SparkSession, root: str) -> DataFrame:
     """Fit on each region's training months, save the model, and list its coefficients."""
-    panel = forecast_panel(spark, root).checkpoint()
+    panel = checkpointed(forecast_panel(spark, root))
     model = fit_panel_model(panel, COVARIATE_SETS["all"], F.col("from_end") > HORIZON)
     path = work_dir(spark, "forecaster")
     model.save(spark, path)
@@ -222,7 +222,7 @@ def fit_forecaster(spark: SparkSession, root: str) -> DataFrame:
 
 def what_if_forecast(spark: SparkSession, root: str, last_month: str = "2011-12-01") -> DataFrame:
     """Early-2012 forecasts under each weather scenario, and the change from 'baseline'."""
-    panel = forecast_panel(spark, root).checkpoint()
+    panel = checkpointed(forecast_panel(spark, root))
     model = fit_panel_model(panel, COVARIATE_SETS["all"], F.lit(True))
     ending = (panel.groupBy("region").agg(F.max("month").alias("last"))
               .where(F.col("last") == F.to_date(F.lit(last_month))).select("region"))
