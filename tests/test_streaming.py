@@ -95,3 +95,39 @@ def test_replayed_batch_adds_nothing(spark, scratch_dir):
     table = fs.read_flight_table(spark, target)
     from loom.plans.flights import ingest_flight_records
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, ingest_flight_records(spark, root).collect()))
+
+
+def test_new_files_get_one_output_each_and_reruns_replace(spark, scratch_dir, tiny_model):
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "scores")
+    write_csv(f"{landing}/incoming/a.csv", [customer(1, "A1", 5, "250"), customer(2, "A2", 20, "1000")])
+    write_csv(f"{landing}/incoming/b.csv", [customer(1, "B1", 7, "350")])
+    sc.score_new_files(spark, landing, tiny_model, out, os.path.join(scratch_dir, "ckpt1"))
+    folders = sorted(d for d in os.listdir(out) if d.startswith("source_file="))
+    assert len(folders) == 2
+    write_csv(f"{landing}/incoming/c.csv", [customer(1, "C1", 9, "450")])
+    sc.score_new_files(spark, landing, tiny_model, out, os.path.join(scratch_dir, "ckpt1"))
+    assert spark.read.parquet(out).count() == 4
+    # A fresh checkpoint reprocesses every file: each file's folder is replaced, nothing doubles.
+    sc.score_new_files(spark, landing, tiny_model, out, os.path.join(scratch_dir, "ckpt2"))
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r.file_key, r.line_no) for r in rows) == [
+        ("incoming/a.csv", 1), ("incoming/a.csv", 2), ("incoming/b.csv", 1), ("incoming/c.csv", 1)]
+
+
+def test_clean_and_score_matches_batch(spark, scratch_dir, tiny_model):
+    landing = os.path.join(scratch_dir, "landing")
+    write_csv(f"{landing}/incoming/a.csv", [customer(1, "A1", 5, "250"), customer(2, "A2", 20, " "),
+                                            customer(3, "A3", 2, "-5")])
+    cleaning, classifier = tiny_model.stages[0], tiny_model.stages[-1]
+    out = os.path.join(scratch_dir, "scores")
+    sc.clean_and_score(spark, landing, cleaning, classifier, out, os.path.join(scratch_dir, "ckpt"))
+    got = {r.line_no: r for r in sc.read_scores(spark, out).collect()}
+    batch = spark.read.schema(sc.LANDED_SCHEMA).option("header", True).csv(f"{landing}/incoming/a.csv")
+    want = {r.line_no: r for r in sc.score(tiny_model, batch, ["line_no"]).collect()}
+    feats = {r.line_no: r.features for r in cleaning.transform(batch).collect()}
+    assert got.keys() == want.keys() == {1, 2, 3}
+    for k in (1, 2):
+        assert got[k].features == pytest.approx(feats[k])
+        assert got[k].probability == pytest.approx(want[k].probability, abs=1e-12)
+    assert got[3].features is None and got[3].probability is None  # non-positive charges
