@@ -23,13 +23,13 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         flights: ["departure_delay_stats", "departure_delay_stats_wrapped", "top_model_families",
                   "popular_aircraft_types", "popular_aircraft_types_all_countries",
                   "ingest_flight_records", "registry_coverage", "duplicate_tail_registrations",
-                  "delay_distribution", "distinct_tails_per_carrier_approx"],
+                  "delay_distribution", "distinct_tails_per_carrier_approx", "monthly_delay_trend"],
         churn: ["churn_null_counts", "churn_distinct_counts", "churn_distinct_values", "churn_describe",
                 "churn_crosstabs", "churn_rate_by_level", "churn_correlation_matrix",
                 "churn_point_biserial", "churn_histograms", "churn_density_fit", "churn_qq_table",
                 "churn_quantiles_approx", "churn_duplicate_report", "collapse_service_levels",
                 "box_cox_fit", "prepare_churn", "churn_binary_metrics", "churn_class_report",
-                "churn_average_precision", "compare_churn_models", "churn_experiment",
+                "churn_average_precision", "compare_churn_models", "churn_calibration", "churn_experiment",
                 "score_churn_batch", "train_logistic_churn", "train_forest_churn",
                 "tune_boosted_churn", "continue_training_churn"],
         sales: ["clean_sales_ledger", "sales_column_profile", "item_panel", "region_panel",

@@ -558,3 +558,14 @@ def compare_churn_models(spark: SparkSession, root: str) -> DataFrame:
     # One row per model: ranking this small table in one partition is fine.
     w = Window.orderBy(F.desc_nulls_last("average_precision"), F.asc("model_name"))
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def churn_calibration(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Per scoring model and probability bin (tenths, 1.0 in the last): rows, mean predicted
+    probability and observed churn rate, to see whether scores mean what they say."""
+    scored = labelled_scores(spark, root)
+    b = F.least(F.floor(F.col("probability") * bins) + 1, F.lit(bins)).cast("int")
+    return scored.groupBy("model_name", b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("churn_rate"))

@@ -191,6 +191,35 @@ def histogram_bins(df: DataFrame, keys: list[str], value: str, weight: str | Non
                     F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)))
 
 
+def monthly_delay_trend(spark: SparkSession, root: str, country: str = "United States",
+                        broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Per airline and flight month (all years): delays, integer mean, min and max, counted as
+    the delay report counts them, to see how delays move over time."""
+    flights, aircraft, carriers = read_flight_inputs(spark, root)
+    kept = carriers.where(contains_text("country", country)).select("carrier_code", "name")
+    tails = key_multiplicity(aircraft, "tail_number", "tail_mult")
+    month = F.trunc(flexible_date("flight_date"), "month")
+    clocks = flights.select("carrier_code", "tail_number", month.alias("month"),
+                            clock_seconds("scheduled_departure").alias("_sched"),
+                            clock_seconds("actual_departure").alias("_actual"))
+    delayed = (clocks.select("carrier_code", "tail_number", "month",
+                             delay_minutes("_sched", "_actual").alias("delay"))
+               .where(F.col("delay").isNotNull() & F.col("month").isNotNull()))
+    # Facts collapse to (carrier, tail, month) summaries before meeting the dimensions.
+    per_key = delayed.groupBy("carrier_code", "tail_number", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("delay").alias("s"), F.min("delay").alias("lo"),
+        F.max("delay").alias("hi"))
+    tails_side = F.broadcast(tails) if fits_broadcast(aircraft, broadcast_rows) else tails
+    kept_side = F.broadcast(kept) if fits_broadcast(kept, broadcast_rows) else kept
+    rows = per_key.join(tails_side, "tail_number").join(kept_side, "carrier_code")
+    agg = rows.groupBy(F.col("name").alias("airline"), "month").agg(
+        F.sum(F.col("n") * F.col("tail_mult")).cast("long").alias("delays"),
+        F.sum(F.col("s") * F.col("tail_mult")).cast("long").alias("total"),
+        F.min("lo").cast("long").alias("min_delay"), F.max("hi").cast("long").alias("max_delay"))
+    return agg.select("airline", "month", "delays", F.expr("total div delays").cast("long").alias("avg_delay"),
+                      "min_delay", "max_delay")
+
+
 # ---------------------------------------------------------------------------
 # Model families and aircraft types
 

@@ -17,7 +17,7 @@ SQL_QUERIES = ["churn_null_counts", "churn_distinct_counts", "churn_distinct_val
                "churn_crosstabs", "churn_rate_by_level", "churn_describe", "churn_histograms",
                "churn_correlation_matrix", "churn_duplicate_report", "collapse_service_levels",
                "churn_binary_metrics", "churn_class_report", "churn_average_precision",
-               "compare_churn_models"]
+               "compare_churn_models", "churn_calibration"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
