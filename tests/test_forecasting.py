@@ -133,3 +133,21 @@ def test_mape_small_case(spark):
     per = {r.region: r.mape for r in fo.region_mape(fc, actual, ["region"]).collect()}
     assert per["a"] == pytest.approx(10.0) and per["b"] == pytest.approx(50.0)
     assert statistics.mean(per.values()) == pytest.approx(30.0)
+
+
+def test_many_series_use_levels_instead_of_indicators(spark, scratch_dir):
+    from loom.operators.forecast import PooledForecastModel, PooledForecaster
+    root = data_root("sf0.01")
+    panel = fo.forecast_panel(spark, root).checkpoint()
+    usable = F.col("from_end") > 3
+    spec = PooledForecaster("region", "month", "amount", fo.COVARIATE_SETS["all"], "cat", 6, 3,
+                            max_indicators=2)
+    model = spec.fit(panel, usable)
+    assert model.cats == [] and model.levels is not None
+    future = panel.select("region", "month", *fo.COVARIATE_SETS["all"])
+    fc = model.forecast(panel, usable, future)
+    rows = fc.collect()
+    assert rows and all(r.p10 <= r.p50 <= r.p90 for r in rows)
+    model.save(spark, f"{scratch_dir}/m")
+    again = PooledForecastModel.load(spark, f"{scratch_dir}/m").forecast(panel, usable, future)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
