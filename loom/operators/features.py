@@ -93,7 +93,7 @@ class ChurnCleaner(Estimator, _ChurnCleanerParams, DefaultParamsReadable, Defaul
         cats = self.getOrDefault("categoricals")
         levels = fit_levels(df, cats)
         filled = df.select(F.coalesce(numeric_text(charges), F.lit(mean)).alias("x"))
-        lam, _, _ = box_cox_lambda(filled, "x")
+        lam, _, _ = box_cox_lambda(filled, "x", with_llf=False)
         model = ChurnCleanerModel(categoricals=cats, numerics=self.getOrDefault("numerics"),
                                   chargesCol=charges, outputCol=self.getOrDefault("outputCol"),
                                   vectorCol=self.getOrDefault("vectorCol"),

@@ -264,15 +264,16 @@ def gaussian_kde_grid(values: DataFrame, key: str, value: str, points: int = 50)
         norm_pdf.alias("normal_pdf"), "mean", "sd")
 
 
-def box_cox_lambda(values: DataFrame, value: str, lo: float = -3.0, hi: float = 3.0
-                   ) -> tuple[float, float, int]:
+def box_cox_lambda(values: DataFrame, value: str, lo: float = -3.0, hi: float = 3.0,
+                   with_llf: bool = True) -> tuple[float, float | None, int]:
     """Maximum-likelihood Box-Cox lambda of positive ``value``: ``(lambda, llf, n)``.
 
     llf(L) = (L-1) sum(ln x) - n/2 ln(var_pop(y_L)). Each pass crosses every value with
     a grid of lambdas and aggregates ``var_pop`` per lambda (a few dozen groups, combined
     map-side); values are divided by their geometric mean to keep powers in range. A
     coarse grid, a fine grid around its best point and a parabola through the best
-    three fine points give the estimate.
+    three fine points give the estimate. ``with_llf=False`` skips the pass that
+    evaluates the log-likelihood at the final lambda.
     """
     v = F.col(value).cast("double")
     base = values.where(v.isNotNull()).select(v.alias("x"))
@@ -314,7 +315,7 @@ def box_cox_lambda(values: DataFrame, value: str, lo: float = -3.0, hi: float =
         denom = y0 - 2 * y1 + y2
         if denom < 0:
             lam = lam + step * 0.5 * (y0 - y2) / denom
-    return float(lam), float(llf_grid([lam])[0]), n
+    return float(lam), (float(llf_grid([lam])[0]) if with_llf else None), n
 
 
 def box_cox_column(c: str | Column, lam: float) -> Column:

@@ -189,7 +189,7 @@ def churn_density_fit(spark: SparkSession, root: str, points: int = 50) -> DataF
     50-point grid.
     """
     values = positive_charges(spark, root)
-    lam, _, _ = box_cox_lambda(values, "x")
+    lam, _, _ = box_cox_lambda(values, "x", with_llf=False)
     long = values.select(F.explode(F.array(
         F.struct(F.lit("raw").alias("transform"), F.col("x").alias("v")),
         F.struct(F.lit("log").alias("transform"), F.log("x").alias("v")),
@@ -235,9 +235,7 @@ def fit_preparation(raw: DataFrame) -> tuple[ChurnCleanerModel, DataFrame]:
     """Fitted cleaning stage and the merged, checkpointed customer rows."""
     mean = raw.agg(F.avg(numeric_text("TotalCharges"))).collect()[0][0]
     merged = checkpointed(merge_customers(raw, mean))
-    positive = merged.where(F.col("TotalCharges") <= 0).limit(1).count() == 0
-    if not positive:
-        raise ValueError("Box-Cox needs positive TotalCharges; the data has non-positive values")
+    # The Box-Cox fit inside the cleaner fails the job on non-positive charges.
     cleaner = ChurnCleaner(categoricals=CATEGORICALS, numerics=NUMERICS)
     cleaner.fit_mean = float(mean)
     return cleaner.fit(merged), merged

@@ -295,3 +295,11 @@ def test_charges_mean_fill_and_merge_small(spark):
     m3 = three.agg(F.avg(ch.numeric_text("TotalCharges"))).collect()[0][0]
     filled = {r.customerID: r.TotalCharges for r in ch.merge_customers(three, m3).collect()}
     assert filled == {"a": 10.0, "b": 20.0, "c": 30.0}
+
+
+def test_non_positive_charges_fail_preparation(spark):
+    from loom.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    df = small_customers(spark, [customer_row("1", "10"), customer_row("2", "-5", tenure=3)])
+    with pytest.raises(Exception, match="positive"):
+        ch.fit_preparation(df)
