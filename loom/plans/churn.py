@@ -223,9 +223,10 @@ def collapse_service_levels(spark: SparkSession, root: str) -> DataFrame:
 # Preparation
 
 
-def merge_customers(raw: DataFrame, mean: float) -> DataFrame:
-    """Fill charges with ``mean`` and merge rows equal in everything but the id."""
-    filled = raw.withColumn("TotalCharges", F.coalesce(numeric_text("TotalCharges"), F.lit(mean)))
+def merge_customers(raw: DataFrame, mean: float | None) -> DataFrame:
+    """Fill charges with ``mean`` (unless None) and merge rows equal in everything but the id."""
+    charges = numeric_text("TotalCharges")
+    filled = raw.withColumn("TotalCharges", charges if mean is None else F.coalesce(charges, F.lit(mean)))
     attrs = [c for c in raw.columns if c != ID]
     merged = filled.groupBy(*attrs).agg(F.min(ID).alias(ID))
     return merged.select(ID, *attrs)
@@ -241,17 +242,31 @@ def fit_preparation(raw: DataFrame) -> tuple[ChurnCleanerModel, DataFrame]:
     return cleaner.fit(merged), merged
 
 
-def prepared_rows(spark: SparkSession, root: str, collapse: bool = False
+def prepared_rows(spark: SparkSession, root: str, collapse: bool = False, fit_on: str = "all"
                   ) -> tuple[ChurnCleanerModel, DataFrame]:
     """Merged customers with ``split``, ``label``, ``features`` and ``features_vec``.
 
     ``collapse=True`` first merges the "no service" levels into "No", as the
     notebook variant of the cleaning does (fewer indicator columns).
+    ``fit_on="all"`` follows the original order: the charges mean over all stored rows,
+    then the merge, then levels and lambda over all merged rows. ``fit_on="train"``
+    merges first, splits, and fits the mean, levels and lambda on 'train' rows only,
+    so nothing about validation or test customers leaks into the cleaning.
     """
     work_dir(spark, "prepare")  # makes sure a shared checkpoint folder is configured
     raw = customers(spark, root)
     if collapse:
         raw = collapse_levels(raw, SERVICE_LEVELS)
+    if fit_on == "train":
+        merged = checkpointed(merge_customers(raw, None))
+        split = checkpointed(exact_split(merged, ID, SPLIT_SEED, SPLIT_CUTS, SPLIT_NAMES))
+        train = split.where(F.col("split") == "train")
+        cleaner = ChurnCleaner(categoricals=CATEGORICALS, numerics=NUMERICS)
+        cleaner.fit_mean = float(train.agg(F.avg("TotalCharges")).collect()[0][0])
+        model = cleaner.fit(train)
+        return model, model.transform(split).withColumn("label", churn_label())
+    if fit_on != "all":
+        raise ValueError("fit_on must be 'all' or 'train'")
     model, merged = fit_preparation(raw)
     split = exact_split(merged, ID, SPLIT_SEED, SPLIT_CUTS, SPLIT_NAMES)
     out = model.transform(split).withColumn("label", churn_label())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loom.operators.features import exact_split, fit_levels, indicator_columns
 from loom.operators.metrics import average_precision, binary_metrics, roc_auc
-from loom.operators.profiling import (box_cox_lambda, exact_quantiles, student_t_two_sided)
+from loom.operators.profiling import exact_quantiles, student_t_two_sided
 from loom.plans import churn as ch
 from loom.plans import query_sql
 from loom.sources.tables import CHURN_CUSTOMERS
@@ -303,3 +303,15 @@ def test_non_positive_charges_fail_preparation(spark):
     df = small_customers(spark, [customer_row("1", "10"), customer_row("2", "-5", tenure=3)])
     with pytest.raises(Exception, match="positive"):
         ch.fit_preparation(df)
+
+
+def test_fit_on_train_uses_only_training_rows(spark):
+    root = data_root("sf0.01")
+    model, rows = ch.prepared_rows(spark, root, fit_on="train")
+    train = rows.where(F.col("split") == "train")
+    mean = train.agg(F.avg(ch.numeric_text("TotalCharges"))).collect()[0][0]
+    assert model.getOrDefault("chargesMean") == pytest.approx(mean)
+    sizes = {r.split: r["count"] for r in rows.groupBy("split").count().collect()}
+    n = sum(sizes.values())
+    assert sizes["train"] == math.floor(0.7 * n)
+    assert rows.where(F.col("features_vec").isNull()).count() == 0
