@@ -30,6 +30,21 @@ def clock_seconds(c: str | Column) -> Column:
     return F.when(c.rlike(CLOCK_PATTERN), seconds).cast("int")
 
 
+def departure_seconds(c: str | Column, accept_timestamps: bool = False) -> Column:
+    """Clock text as seconds since midnight; with ``accept_timestamps``, full
+    ``yyyy-MM-dd HH:mm:ss`` text gives seconds since the epoch instead.
+
+    Clock-only times carry no date, so a departure scheduled at 23:50 and leaving at
+    00:10 looks early; feeds that deliver both times as full timestamps get true
+    differences across midnight with ``accept_timestamps=True``.
+    """
+    clock = clock_seconds(c).cast("long")
+    if not accept_timestamps:
+        return clock
+    stamp = F.unix_seconds(F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.coalesce(clock, stamp)
+
+
 def delay_minutes(scheduled_s: str | Column, actual_s: str | Column,
                   wrap_hour: bool = False) -> Column:
     """Whole minutes from scheduled to actual departure, or NULL when not a delay.

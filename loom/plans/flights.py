@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.functions.columns import (blank_to_null, clock_seconds, delay_minutes,
-                                    flexible_date, model_family)
+                                    departure_seconds, flexible_date, model_family)
 from loom.operators.relational import (BROADCAST_MAX_ROWS, contains_text, fits_broadcast,
                                        key_multiplicity, ordered_list, top_n_per_group)
 from loom.sources.sinks import write_result_text, write_table
@@ -59,17 +59,19 @@ def year_filter(col: str, year: str):
 # Delay report
 
 
-def delayed_flights(flights: DataFrame, year: str, wrap_hour: bool = False) -> DataFrame:
+def delayed_flights(flights: DataFrame, year: str, wrap_hour: bool = False,
+                    accept_timestamps: bool = False) -> DataFrame:
     """Flights of ``year`` with a departure delay of at least one minute.
 
     Unparseable clock text (blank, null, ``NA``) means cancelled and drops the row.
+    ``accept_timestamps`` also reads full ``yyyy-MM-dd HH:mm:ss`` departure times.
     """
     # Clocks are parsed once per row in their own projection; the delay arithmetic
     # then works on the parsed seconds.
     clocks = (flights.where(year_filter("flight_date", year))
               .select("carrier_code", "tail_number",
-                      clock_seconds("scheduled_departure").alias("_sched"),
-                      clock_seconds("actual_departure").alias("_actual")))
+                      departure_seconds("scheduled_departure", accept_timestamps).alias("_sched"),
+                      departure_seconds("actual_departure", accept_timestamps).alias("_actual")))
     return (clocks.select("carrier_code", "tail_number",
                           delay_minutes("_sched", "_actual", wrap_hour).alias("delay"))
             .where(F.col("delay").isNotNull()))
@@ -77,7 +79,8 @@ def delayed_flights(flights: DataFrame, year: str, wrap_hour: bool = False) -> D
 
 def delay_report(flights: DataFrame, aircraft: DataFrame, carriers: DataFrame, year: str,
                  country: str, wrap_hour: bool = False,
-                 broadcast_rows: int = BROADCAST_MAX_ROWS, semi: bool = False) -> DataFrame:
+                 broadcast_rows: int = BROADCAST_MAX_ROWS, semi: bool = False,
+                 accept_timestamps: bool = False) -> DataFrame:
     """Per airline name: delays, integer mean, min and max delay in minutes, by name.
 
     Carriers are kept when their country contains ``country``; every matching
@@ -88,7 +91,7 @@ def delay_report(flights: DataFrame, aircraft: DataFrame, carriers: DataFrame, y
     tails = key_multiplicity(aircraft, "tail_number", "tail_mult")
     if semi:
         tails = tails.withColumn("tail_mult", F.lit(1).cast("long"))
-    delayed = delayed_flights(flights, year, wrap_hour)
+    delayed = delayed_flights(flights, year, wrap_hour, accept_timestamps)
     kept_small = fits_broadcast(kept, broadcast_rows)
     kept_side = F.broadcast(kept) if kept_small else kept
     # Tail multiplicities have at most as many rows as the registry, so the cheaper

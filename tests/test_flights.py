@@ -183,3 +183,18 @@ def test_semi_join_counts_twice_registered_tails_once(spark):
     multiplied = fl.delay_report(flights, twice, carriers, "2004", "United States").collect()
     once = fl.delay_report(flights, twice, carriers, "2004", "United States", semi=True).collect()
     assert multiplied[0].delays == 5 and once[0].delays == 3
+
+
+def test_full_timestamps_cross_midnight(spark):
+    flights, aircraft, carriers = small_inputs(spark)
+    stamped = spark.createDataFrame(
+        [("AA", "2004-01-05", "N3", "2004-01-05 23:50:00", "2004-01-06 00:10:00")],
+        flights.schema)
+    clock_only = fl.delay_report(flights, aircraft, carriers, "2004", "United States").collect()
+    both = flights.unionByName(stamped)
+    with_stamps = fl.delay_report(both, aircraft, carriers, "2004", "United States",
+                                  accept_timestamps=True).collect()
+    assert clock_only[0].delays == 3
+    assert with_stamps[0].delays == 4 and with_stamps[0].min_delay == 10
+    plain = fl.delay_report(both, aircraft, carriers, "2004", "United States").collect()
+    assert plain[0].delays == 3  # full timestamps are not clock text unless asked for
