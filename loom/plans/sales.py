@@ -293,11 +293,14 @@ def holiday_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_windows(spark: SparkSession, root: str, context: int = 6, horizon: int = 3,
-                     fraction: float = 1.0, seed: int = 1729) -> DataFrame:
+                     fraction: float = 1.0, seed: int = 1729,
+                     half_life: float | None = None) -> DataFrame:
     """Adjacent context and prediction windows over training months.
 
     ``fraction`` below 1 keeps a reproducible sample of windows by a seeded hash of
-    ``(region, start)``, independent of partitioning.
+    ``(region, start)``, independent of partitioning. ``half_life`` (in months) adds a
+    ``weight`` that halves for every ``half_life`` months a window starts before the
+    region's latest window, so recent behaviour counts more in training.
     """
     flags = holdout_flags(region_calendar(spark, root))
     wins = rolling_windows(flags, "region", "month", "amount", context, horizon,
@@ -305,4 +308,9 @@ def training_windows(spark: SparkSession, root: str, context: int = 6, horizon:
     if fraction < 1.0:
         key = F.concat_ws("|", F.col("region"), F.col("start").cast("string"))
         wins = wins.where(seeded_unit_hash(seed, key) < fraction)
+    if half_life:
+        from pyspark.sql import Window
+        latest = F.max("start").over(Window.partitionBy("region"))
+        age = months_between(latest, F.col("start"))
+        wins = wins.withColumn("weight", F.pow(F.lit(0.5), age / F.lit(float(half_life))))
     return wins

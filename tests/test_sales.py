@@ -171,3 +171,14 @@ def test_calendar_positional_mode(spark):
     rows = calendar_index(df, "item", "month", "amount", mode="positional").orderBy("position").collect()
     assert [(str(r.month), r.amount) for r in rows] == [
         ("2010-01-01", 1.0), ("2010-02-01", 2.0), ("2010-03-01", 4.0)]
+
+
+def test_training_window_weights(spark):
+    wins = sa.training_windows(spark, data_root("sf0.01"), half_life=6).collect()
+    by = {}
+    for w in wins:
+        by.setdefault(w.region, []).append(w)
+    for rows in by.values():
+        rows.sort(key=lambda r: r.start)
+        assert rows[-1].weight == pytest.approx(1.0)
+        assert all(a.weight <= b.weight for a, b in zip(rows, rows[1:]))
