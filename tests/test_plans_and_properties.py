@@ -103,3 +103,54 @@ def test_running_totals_property(spark, values):
     ordered = sorted(values, reverse=True)
     for rank, v in enumerate(ordered, start=1):
         assert got[float(v)] == rank
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.integers(min_value=-30, max_value=30), min_size=1, max_size=80))
+def test_histogram_matches_numpy(spark, values):
+    from loom.operators.profiling import equal_width_histogram
+    df = spark.createDataFrame([("m", float(v)) for v in values], "measure string, value double")
+    rows = sorted(equal_width_histogram(df, "measure", "value", 10).collect(), key=lambda r: r.bin)
+    assert len(rows) == 10
+    lo, hi = min(values), max(values)
+    if lo == hi:
+        assert [r.rows for r in rows] == [len(values)] + [0] * 9
+    else:
+        counts, _ = np.histogram(values, bins=10, range=(lo, hi))
+        assert [r.rows for r in rows] == list(counts)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(st.one_of(st.none(), st.integers(-20, 20)),
+                                st.one_of(st.none(), st.integers(-20, 20))), min_size=1, max_size=60))
+def test_pairwise_correlation_matches_numpy(spark, pairs):
+    from loom.operators.profiling import pair_correlations
+    df = spark.createDataFrame([(a, b) for a, b in pairs], "a int, b int")
+    got = {(r.x, r.y): r for r in pair_correlations(df, ["a", "b"], {}).collect()}
+    both = [(a, b) for a, b in pairs if a is not None and b is not None]
+    r = got[("a", "b")]
+    assert r.n == len(both) and got[("b", "a")].corr == r.corr
+    xs, ys = np.array([p[0] for p in both], float), np.array([p[1] for p in both], float)
+    if len(both) < 2 or xs.std() == 0 or ys.std() == 0:
+        assert r.corr is None
+    else:
+        assert r.corr == pytest.approx(float(np.corrcoef(xs, ys)[0, 1]), abs=1e-9)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 6)), min_size=1, max_size=60))
+def test_average_precision_matches_direct(spark, rows):
+    from loom.operators.metrics import average_precision
+    df = spark.createDataFrame([(y, s / 6) for y, s in rows], "y int, s double")
+    got = average_precision(df, "y", "s").collect()[0]
+    positives = sum(y for y, _ in rows)
+    if positives == 0:
+        assert got.average_precision is None
+        return
+    ap, prev_recall = 0.0, 0.0
+    for t in sorted({s for _, s in rows}, reverse=True):
+        hit = [y for y, s in rows if s >= t]
+        precision, recall = sum(hit) / len(hit), sum(hit) / positives
+        ap += (recall - prev_recall) * precision
+        prev_recall = recall
+    assert got.average_precision == pytest.approx(ap, abs=1e-12)
