@@ -154,3 +154,10 @@ def test_average_precision_matches_direct(spark, rows):
         ap += (recall - prev_recall) * precision
         prev_recall = recall
     assert got.average_precision == pytest.approx(ap, abs=1e-12)
+
+
+def test_top_types_limit_before_the_shuffle(spark):
+    plan = flights.popular_aircraft_types(spark, data_root("sf0.01"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "BroadcastHashJoin" in plan
