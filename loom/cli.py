@@ -39,7 +39,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                 "make_stationary", "time_features", "holiday_features", "training_windows",
                 "sample_series"],
         responses: ["unpack_forecasts", "forecast_mape_by_series", "forecast_mape", "quantile_loss",
-                    "forecast_bands", "forecast_response_audit"],
+                    "forecast_bands", "forecast_response_audit", "forecast_interval_coverage"],
         forecasting: ["prepare_forecast_data", "pack_forecast_inputs", "read_packed_series",
                       "forecast_experiment", "compare_covariate_sets", "backtest",
                       "what_if_forecast", "fit_forecaster"],

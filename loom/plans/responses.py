@@ -126,6 +126,18 @@ def quantile_loss(spark: SparkSession, root: str) -> DataFrame:
                       ((wql["10"] + wql["50"] + wql["90"]) / 3).alias("mean_wql"), "rmse")
 
 
+def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per covariate set: points with an actual, and the share inside the forecast's 80% band
+    (p10 <= actual <= p90), below it and above it; a calibrated band holds about 0.8."""
+    pts = forecast_points(spark, root).where(F.col("actual").isNotNull())
+    y = F.col("actual")
+    return pts.groupBy("covariate_set").agg(
+        F.count(F.lit(1)).cast("long").alias("points"),
+        F.avg(((y >= F.col("p10")) & (y <= F.col("p90"))).cast("double")).alias("inside"),
+        F.avg((y < F.col("p10")).cast("double")).alias("below"),
+        F.avg((y > F.col("p90")).cast("double")).alias("above"))
+
+
 def forecast_bands(spark: SparkSession, root: str, history: int = 6) -> DataFrame:
     """Per winning reply: six months of actuals to the history end and the three forecast
     months with p10, p50, p90.

@@ -11,7 +11,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_matches
 
 REPLY_QUERIES = ["unpack_forecasts", "forecast_mape_by_series", "forecast_mape", "quantile_loss",
-                 "forecast_bands", "forecast_response_audit"]
+                 "forecast_bands", "forecast_response_audit", "forecast_interval_coverage"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
