@@ -308,20 +308,37 @@ def probability_of_churn(df: DataFrame, col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
-def fit_boosted(train: DataFrame, params: dict | None = None) -> GBTClassifier:
+def fit_boosted(train: DataFrame, params: dict | None = None, weight_col: str | None = None
+                ) -> GBTClassifier:
     p = dict(GBT_PARAMS, **(params or {}))
+    if weight_col:
+        p["weightCol"] = weight_col
     return GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED,
                          validationIndicatorCol="is_validation", **p)
 
 
-def train_boosted_pipeline(spark: SparkSession, root: str, params: dict | None = None
-                           ) -> tuple[PipelineModel, DataFrame]:
+def class_weights(rows: DataFrame) -> Column:
+    """A weight per row that gives each class half of the total weight of 'train'."""
+    counts = {r["label"]: r["count"] for r in rows.where(F.col("split") == "train")
+              .groupBy("label").count().collect()}
+    total = sum(counts.values())
+    w = {k: total / (2.0 * v) for k, v in counts.items() if v}
+    return F.when(F.col("label") == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0)))
+
+
+def train_boosted_pipeline(spark: SparkSession, root: str, params: dict | None = None,
+                           class_weighted: bool = False) -> tuple[PipelineModel, DataFrame]:
     """Boosted trees on 'train', monitored on 'validation'; returns the scoring pipeline
-    (cleaning stage plus trees) and the prepared rows."""
+    (cleaning stage plus trees) and the prepared rows. Unweighted unless
+    ``class_weighted``, which balances churners and stayers in the training loss."""
     cleaner, rows = prepared_rows(spark, root)
     fit_rows = (rows.where(F.col("split").isin("train", "validation"))
                 .withColumn("is_validation", F.col("split") == "validation"))
-    trees = fit_boosted(fit_rows, params).fit(fit_rows)
+    weight_col = None
+    if class_weighted:
+        fit_rows = fit_rows.withColumn("weight", class_weights(rows))
+        weight_col = "weight"
+    trees = fit_boosted(fit_rows, params, weight_col).fit(fit_rows)
     return PipelineModel(stages=[cleaner, trees]), rows
 
 

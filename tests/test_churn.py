@@ -315,3 +315,17 @@ def test_fit_on_train_uses_only_training_rows(spark):
     n = sum(sizes.values())
     assert sizes["train"] == math.floor(0.7 * n)
     assert rows.where(F.col("features_vec").isNull()).count() == 0
+
+
+def test_class_weighting_raises_predicted_churners(spark):
+    root = data_root("sf0.01")
+    plain, rows = ch.train_boosted_pipeline(spark, root, {"maxIter": 10, "stepSize": 0.3})
+    weighted, _ = ch.train_boosted_pipeline(spark, root, {"maxIter": 10, "stepSize": 0.3},
+                                            class_weighted=True)
+    test = rows.where(F.col("split") == "test")
+
+    def positives(model):
+        scored = ch.score_rows(model, test, ["customerID"])
+        return scored.where(F.col("probability") >= 0.5).count()
+
+    assert positives(weighted) >= positives(plain)
