@@ -1,6 +1,6 @@
 """Customer churn: profiling, cleaning, splitting, training, scoring and evaluation.
 
-The cleaning follows the original preparation order: charges text to numbers, the
+The cleaning runs in a fixed order: charges text to numbers, the
 mean of all stored rows fills missing charges, rows equal in everything but the id
 merge (the smallest id survives), categories become indicators with the first
 level dropped, and charges get a Box-Cox transform with the maximum-likelihood
@@ -54,7 +54,7 @@ SERVICE_LEVELS = {"MultipleLines": "No phone service",
 SPLIT_SEED = 1729
 SPLIT_CUTS = (0.7, 0.9)
 SPLIT_NAMES = ("train", "validation", "test")
-# Boosted trees as in the original experiment: depth 3, rate 0.02, 200 rounds.
+# Boosted trees of the churn experiment: depth 3, rate 0.02, 200 rounds.
 GBT_PARAMS = {"maxDepth": 3, "stepSize": 0.02, "maxIter": 200}
 
 
@@ -248,7 +248,7 @@ def prepared_rows(spark: SparkSession, root: str, collapse: bool = False, fit_on
 
     ``collapse=True`` first merges the "no service" levels into "No", as the
     notebook variant of the cleaning does (fewer indicator columns).
-    ``fit_on="all"`` follows the original order: the charges mean over all stored rows,
+    ``fit_on="all"`` is the standard order: the charges mean over all stored rows,
     then the merge, then levels and lambda over all merged rows. ``fit_on="train"``
     merges first, splits, and fits the mean, levels and lambda on 'train' rows only,
     so nothing about validation or test customers leaks into the cleaning.

@@ -26,7 +26,7 @@ from loom.sources.sinks import write_result_text, write_table
 from loom.sources.tables import (AIRCRAFT_REGISTRY, CARRIERS, FLIGHT_RECORDS, load_table,
                                  read_positional, table_path)
 
-# Field positions of the three inputs, as the original flight jobs read them.
+# Field positions of the three inputs in the feed and registry exports.
 FLIGHT_FIELDS = {1: "carrier_code", 3: "flight_date", 6: "tail_number",
                  7: "scheduled_departure", 9: "actual_departure"}
 AIRCRAFT_FIELDS = {0: "tail_number", 2: "manufacturer", 4: "model"}
@@ -127,7 +127,7 @@ def departure_delay_stats(spark: SparkSession, root: str, year: str = "2004",
 
 def departure_delay_stats_wrapped(spark: SparkSession, root: str, year: str = "2004",
                                   country: str = "United States") -> DataFrame:
-    """Delay report with minutes taken modulo 60, as the original job computed them."""
+    """Delay report with each delay taken modulo 60 minutes: 75 minutes count as 15, 60 as 0."""
     return delay_report(*read_flight_inputs(spark, root), year, country, wrap_hour=True)
 
 
@@ -297,7 +297,7 @@ def popular_aircraft_types(spark: SparkSession, root: str, country: str = "Unite
 
 
 def popular_aircraft_types_all_countries(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """Ranked type lists for every carrier row, as the original job effectively reported."""
+    """Ranked type lists for every carrier row, with no country filter at all."""
     return aircraft_types(*read_flight_inputs(spark, root), None, n)
 
 
