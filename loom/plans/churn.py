@@ -246,8 +246,8 @@ def prepared_rows(spark: SparkSession, root: str, collapse: bool = False, fit_on
                   ) -> tuple[ChurnCleanerModel, DataFrame]:
     """Merged customers with ``split``, ``label``, ``features`` and ``features_vec``.
 
-    ``collapse=True`` first merges the "no service" levels into "No", as the
-    notebook variant of the cleaning does (fewer indicator columns).
+    ``collapse=True`` first merges the "no service" levels into "No", which gives
+    fewer indicator columns.
     ``fit_on="all"`` is the standard order: the charges mean over all stored rows,
     then the merge, then levels and lambda over all merged rows. ``fit_on="train"``
     merges first, splits, and fits the mean, levels and lambda on 'train' rows only,
