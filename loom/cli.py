@@ -23,7 +23,8 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         flights: ["departure_delay_stats", "departure_delay_stats_wrapped", "top_model_families",
                   "popular_aircraft_types", "popular_aircraft_types_all_countries",
                   "ingest_flight_records", "registry_coverage", "duplicate_tail_registrations",
-                  "delay_distribution", "distinct_tails_per_carrier_approx", "monthly_delay_trend"],
+                  "delay_distribution", "distinct_tails_per_carrier_approx", "monthly_delay_trend",
+                  "feed_lateness"],
         churn: ["churn_null_counts", "churn_distinct_counts", "churn_distinct_values", "churn_describe",
                 "churn_crosstabs", "churn_rate_by_level", "churn_correlation_matrix",
                 "churn_point_biserial", "churn_histograms", "churn_density_fit", "churn_qq_table",

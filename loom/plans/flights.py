@@ -372,6 +372,20 @@ def run_ingest_flight_records(spark: SparkSession, root: str, out: str, quaranti
     write_table(rejected, quarantine, replace_all=True)
 
 
+def feed_lateness(spark: SparkSession, root: str, late_days: int = 30) -> DataFrame:
+    """Per carrier code: feed rows with a readable flight date, rows delivered more than
+    ``late_days`` days after the flight, their share, and the largest delivery delay in days."""
+    raw = load_table(spark, root, "flight_records").select("carrier_code", "flight_date", "loaded_at")
+    days = F.datediff(F.to_date("loaded_at"), flexible_date("flight_date"))
+    rows = raw.where(F.col("carrier_code").isNotNull()).select("carrier_code", days.alias("days"))
+    rows = rows.where(F.col("days").isNotNull())
+    return rows.groupBy("carrier_code").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(F.col("days") > late_days).cast("long").alias("late_rows"),
+        F.avg((F.col("days") > late_days).cast("double")).alias("late_share"),
+        F.max("days").cast("int").alias("max_days_late"))
+
+
 def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per tail number in either table: flight rows, registrations and which side has it."""
     flights = load_table(spark, root, "flight_records").select("tail_number")

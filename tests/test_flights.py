@@ -11,7 +11,7 @@ from tests.oracle import assert_matches
 SQL_QUERIES = ["departure_delay_stats", "departure_delay_stats_wrapped", "top_model_families",
                "popular_aircraft_types", "popular_aircraft_types_all_countries",
                "delay_distribution", "duplicate_tail_registrations", "registry_coverage",
-               "ingest_flight_records", "monthly_delay_trend"]
+               "ingest_flight_records", "monthly_delay_trend", "feed_lateness"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
