@@ -45,7 +45,7 @@ _VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for at least ``size`` positions."""
     if "up" not in _powers or len(_powers["up"]) < size:
         for name, factor in (("up", _BASE), ("down", _INVERSE)):
@@ -94,7 +94,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + PIECE)))
         begin, end = starts[at], starts[to] if to < len(starts) else len(raw)
-        up, down = _power_tables(end - begin)
+        up, down = power_tables(end - begin)
         terms = values[raw[begin:end]]
         terms *= up[:end - begin]
         own = starts[at:to] - begin
