@@ -33,15 +33,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _byte_values(lower: bool) -> np.ndarray:
+# For words without marks: everything in ASCII but letters and digits separates.
+MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
+
+def _byte_values(lower: bool, gaps: np.ndarray) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * _BASE) | np.uint64(1)
     if lower:
         values[65:91] = values[97:123]
-    values[SPACE] = 0
+    values[gaps] = 0
     return values
 
 
-_VALUES = {lower: _byte_values(lower) for lower in (False, True)}
+_VALUES = {(lower, bare): _byte_values(lower, MARKS if bare else SPACE) for lower in (False, True) for bare in (False, True)}
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -69,9 +73,9 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_starts(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def word_starts(raw: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACE) -> np.ndarray:
     """Byte positions at which a word begins; a word never runs on into the next text."""
-    filled = ~SPACE[raw]
+    filled = ~gaps[raw]
     first = filled.copy()
     first[1:] &= ~filled[:-1]
     edges = bounds[:-1][bounds[:-1] < len(raw)]
@@ -79,17 +83,17 @@ def word_starts(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of all texts in order, the n + 1 word offsets of the texts, and word starts.
 
-    ``lower`` makes the letters A-Z count as a-z. Word starts are byte positions in the
+    ``lower`` makes the letters A-Z count as a-z; ``bare`` makes all ASCII marks separate words. Word starts are byte positions in the
     texts joined end to end.
     """
     raw, bounds = text_buffer(texts)
-    starts = word_starts(raw, bounds)
+    starts = word_starts(raw, bounds, MARKS if bare else SPACE)
     offsets = np.searchsorted(starts, bounds)
     hashes = np.empty(len(starts), dtype=np.uint64)
-    values = _VALUES[lower]
+    values = _VALUES[lower, bare]
     at = 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + PIECE)))
