@@ -25,9 +25,8 @@ from loom.llm.graph import connected_components
 from loom.llm.tables import read_table, stored
 from loom.llm.words import hash_words, mix, ngram_hashes, slices
 
-# 40 bands of 7 coordinates miss a pair of similarity 0.85 with a probability of 2e-7 and
-# one of 0.8 with 5e-5.
-BANDS, ROWS = 40, 7
+# 64 bands of 7 coordinates miss a pair of similarity 0.8 with a probability of 3e-7.
+BANDS, ROWS = 64, 7
 # Shingles of the documents that are searched together in one task.
 FAMILY_SHINGLES = 4_000_000
 
@@ -195,5 +194,8 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, b
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate groups of all documents: three-word shingles, similarity 0.85 or more."""
-    return near_duplicates(read_table(spark, root, "documents"), shingle_size=3, percent=85)
+    """Near-duplicate groups of all documents: three-word shingles, similarity 0.85 or more.
+
+    At this similarity, 40 bands miss a pair with a probability of 2e-7.
+    """
+    return near_duplicates(read_table(spark, root, "documents"), shingle_size=3, percent=85, bands=40)
