@@ -9,7 +9,7 @@ missing and repeated ids do no harm. An empty table gives an empty mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.llm.benchmark_alignment import find_benchmark_items
@@ -19,18 +19,20 @@ from loom.llm.secret_ledger import redacted, with_secrets
 from loom.llm.tables import read_table, stored
 from loom.llm.temperature_mixing import mix_sources
 
-KEY = F.xxhash64("doc_id", "text")
+
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents under a key for each distinct row, in place of their id."""
-    return docs.select(KEY.alias("doc_id"), *(c for c in docs.columns if c != "doc_id"))
+    return docs.select(_key().alias("doc_id"), *(c for c in docs.columns if c != "doc_id"))
 
 
 def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose key is not in ``keys.doc_id``."""
     keys = keys.select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", KEY).join(keys, "_key", "left_anti").select(docs.columns)
+    return docs.withColumn("_key", _key()).join(keys, "_key", "left_anti").select(docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,7 +42,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id, and one of equal rows."""
-    ids = docs.select("doc_id", KEY.alias("key"))
+    ids = docs.select("doc_id", _key().alias("key"))
     groups = near_duplicates(_keyed(docs)).select(F.col("doc_id").alias("key"), "component_id").distinct()
     placed = stored(ids.join(groups, "key"), "groups")
     first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
@@ -48,7 +50,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
         first.select(F.col("first.key").alias("doc_id")), "doc_id", "left_anti")
     left = _without(docs, others)
     repeated = placed.groupBy(F.col("key").alias("doc_id")).count().where("count > 1")
-    again = (docs.withColumn("_key", KEY).join(repeated.select(F.col("doc_id").alias("_key")), "_key", "left_semi")
+    again = (docs.withColumn("_key", _key()).join(repeated.select(F.col("doc_id").alias("_key")), "_key", "left_semi")
              .dropDuplicates(["_key"]).select(docs.columns))
     return _without(left, repeated).union(_without(again, others))
 
