@@ -91,30 +91,32 @@ def _frequencies(benchmark: Benchmark):
     return run
 
 
-def find_items(words: np.ndarray, runs: np.ndarray, benchmark: Benchmark, least: float) -> list[tuple]:
-    """``(item, score, start, stop)`` of the best alignment of each item found in one text."""
+def find_items(words: np.ndarray, seeds: list[tuple[int, int]], benchmark: Benchmark, least: float) -> list[tuple]:
+    """``(item, score, start, stop)`` of the best alignment of each item found in one text.
+
+    ``seeds`` has each place where a seed stands, and its number in ``benchmark.seeds``.
+    """
     regions: dict[int, list[list[int]]] = {}
-    for place in benchmark.hits(runs).tolist():
-        k = int(np.searchsorted(benchmark.runs, runs[place]))
-        while k < len(benchmark.seeds) and benchmark.seeds[k][0] == runs[place]:
-            _, item, offset = benchmark.seeds[k]
-            size = len(benchmark.items[item])
-            begin, end = max(0, place - offset - size // 2), min(len(words), place - offset + size + size // 2)
-            known = regions.setdefault(item, [])
-            if known and begin <= known[-1][1] and end - known[-1][0] <= 8 * size:
-                known[-1][1] = max(end, known[-1][1])
-            else:
-                known.append([begin, end])
-            k += 1
+    for place, k in seeds:
+        _, item, offset = benchmark.seeds[k]
+        size = len(benchmark.items[item])
+        begin, end = max(0, place - offset - size // 2), min(len(words), place - offset + size + size // 2)
+        known = regions.setdefault(item, [])
+        if known and begin <= known[-1][1] and end - known[-1][0] <= 8 * size:
+            known[-1][1] = max(end, known[-1][1])
+        else:
+            known.append([begin, end])
     found = []
     for item, spans in regions.items():
         wanted, best = benchmark.items[item], (0.0, 0, 0)
         for begin, end in spans:
             passage = words[begin:end]
-            if np.isin(wanted, passage).mean() >= least:  # no alignment can match more words than are there
+            # No alignment can match more words than are there.
+            there = set(passage.tolist())
+            if sum(word in there for word in wanted.tolist()) >= least * len(wanted):
                 score, stop = local_alignment(wanted, passage)
                 if score / len(wanted) > best[0]:
-                    start = begin + len(passage) - local_alignment(wanted[::-1], passage[::-1])[1]
+                    start = end - local_alignment(wanted[::-1], passage[::-1])[1]
                     best = score / len(wanted), start, begin + stop
         if best[0] >= least:
             found.append((item, *best))
@@ -124,10 +126,17 @@ def find_items(words: np.ndarray, runs: np.ndarray, benchmark: Benchmark, least:
 def _aligned(benchmark: Benchmark, least: float):
     def run(batches):
         for batch, words, at, runs in _texts(batches):
-            rows = []
-            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                own = runs[at[i]:max(at[i], at[i + 1] - SEED_WORDS + 1)]
-                rows += [(doc_id, *x) for x in find_items(words[at[i]:at[i + 1]], own, benchmark, least)]
+            places = benchmark.hits(runs)
+            texts = np.searchsorted(at, places, side="right") - 1
+            inside = places + SEED_WORDS <= at[texts + 1]
+            places, texts = places[inside], texts[inside]
+            first = np.searchsorted(benchmark.runs, runs[places], side="left").tolist()
+            last = np.searchsorted(benchmark.runs, runs[places], side="right").tolist()
+            seeds: dict[int, list[tuple[int, int]]] = {}
+            for text, place, a, b in zip(texts.tolist(), (places - at[texts]).tolist(), first, last):
+                seeds.setdefault(text, []).extend((place, k) for k in range(a, b))
+            rows = [(batch.column("doc_id")[i].as_py(), *x) for i, own in seeds.items()
+                    for x in find_items(words[at[i]:at[i + 1]], own, benchmark, least)]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.float64() if k == 2 else pa.int64()) for k, c in enumerate(columns)],
