@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Clock text as delivered by the flight feed: 1-2 digit hour, then minutes and
 # seconds. Hours past 23 mean "after midnight" and are kept as they are.
-CLOCK_PATTERN = r"^(\d{1,2}):(\d{2}):(\d{2})$"
+CLOCK_PATTERN = r"^(\d{1,2}):(\d{2}):(\d{2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -94,7 +94,7 @@ def period_month(c: str | Column) -> Column:
     Month 1-12 with or without a leading zero; any other text gives NULL.
     """
     c = _col(c)
-    pattern = r"^(\d{4})M(\d{1,2})$"
+    pattern = r"^(\d{4})M(\d{1,2})\z"
     year = F.regexp_extract(c, pattern, 1).cast("int")
     month = F.regexp_extract(c, pattern, 2).cast("int")
     ok = c.rlike(pattern) & month.between(1, 12)

@@ -23,20 +23,13 @@ from pyspark.sql import functions as F
 from loom.functions.columns import numeric_text, seeded_unit_hash
 from loom.operators.profiling import box_cox_column, box_cox_lambda, long_form
 
-# Upper bound on levels of one categorical column; more means it is not categorical.
-MAX_LEVELS = 10_000
-
-
-def fit_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null text levels of each column (code-point order)."""
-    rows = (long_form(df, cols).where(F.col("value").isNotNull())
-            .select("column", "value").distinct().limit(max_levels * len(cols) + 1).collect())
+    rows = long_form(df, cols).where(F.col("value").isNotNull()).select("column", "value").distinct().collect()
     levels: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         levels[r["column"]].append(r["value"])
-    for c, vals in levels.items():
-        if len(vals) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels")
+    for vals in levels.values():
         vals.sort(key=lambda s: s.encode("utf-8"))
     return levels
 

@@ -136,7 +136,7 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], key: str = "measure
 
 def describe(long: DataFrame, key: str = "measure", value: str = "value") -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per measure."""
-    stats = long.where(F.col(value).isNotNull()).groupBy(key).agg(
+    stats = long.groupBy(key).agg(  # a measure without values keeps its row, with n = 0
         F.count(value).cast("long").alias("n"), F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"), F.min(value).cast("double").alias("min"),
         F.max(value).cast("double").alias("max"))
@@ -173,48 +173,21 @@ def pair_correlations(df: DataFrame, names: Sequence[str], exprs: dict[str, Colu
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
+_NODES, _NODE_WEIGHTS = np.polynomial.legendre.leggauss(200)
 
 
 def student_t_two_sided(t: float, dof: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom."""
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
+    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom.
+
+    With ``t = sqrt(dof) tan(u)`` the density becomes a power of cos(u), which is integrated from
+    the tail's start to where it has vanished.
+    """
+    start = math.atan(abs(t) / math.sqrt(dof))
+    stop = min(math.pi / 2, start + 10 / math.sqrt(dof))
+    u = (start + stop) / 2 + (stop - start) / 2 * _NODES
+    area = (stop - start) / 2 * float(_NODE_WEIGHTS @ np.cos(u) ** (dof - 1))
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(math.pi)
+    return min(1.0, 2 * scale * area)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -229,10 +202,46 @@ def normal_quantile(p: float) -> float:
     return NormalDist().inv_cdf(p)
 
 
+def histogram_bins(df: DataFrame, keys: list[str], value: str, weight: str | None,
+                   bins: int = 10, count_name: str = "rows") -> DataFrame:
+    """Equal-width histogram per group: [lo+(b-1)w, lo+bw), last bin closed, all bins listed.
+
+    Bin edges come from each group's min and max; a constant group puts every value
+    in bin 1 with lower = upper = lo. Edges are computed once and values are placed
+    by comparing with those same edges, so a value on an edge lands in the upper bin.
+    """
+    w_col = F.col(weight) if weight else F.lit(1)
+    v = F.col(value).cast("double")
+    bounds = df.groupBy(*keys).agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    edges = (bounds.select(*keys, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+             .select(*keys, "bin",
+                     F.when(F.col("hi") == F.col("lo"), F.col("lo"))
+                     .otherwise(F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
+                     F.when(F.col("hi") == F.col("lo"), F.col("lo"))
+                     .otherwise(F.col("lo") + F.col("bin") * width).alias("upper")))
+    first_guess = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
+        F.least(F.lit(bins), F.greatest(F.lit(1),
+                F.floor((v - F.col("lo")) / width).cast("int") + 1)))
+    placed = (df.where(v.isNotNull()).join(F.broadcast(bounds), keys)
+              .select(*keys, v.alias("_v"), w_col.alias("_w"), first_guess.alias("_b"),
+                      width.alias("_width"), "lo", "hi"))
+    lower_b = F.col("lo") + (F.col("_b") - 1) * F.col("_width")
+    upper_b = F.col("lo") + F.col("_b") * F.col("_width")
+    adjusted = (F.when(F.col("hi") == F.col("lo"), F.col("_b"))
+                .when(F.col("_v") < lower_b, F.col("_b") - 1)
+                .when((F.col("_v") >= upper_b) & (F.col("_b") < bins), F.col("_b") + 1)
+                .otherwise(F.col("_b")))
+    counts = (placed.select(*keys, adjusted.alias("bin"), "_w")
+              .groupBy(*keys, "bin").agg(F.sum("_w").cast("long").alias(count_name)))
+    return (edges.join(counts, [*keys, "bin"], "left")
+            .select(*keys, F.col("bin").cast("int").alias("bin"), "lower", "upper",
+                    F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)))
+
+
 def equal_width_histogram(long: DataFrame, key: str, value: str, bins: int = 10,
                           count_name: str = "rows") -> DataFrame:
     """Per group, ``bins`` equal-width bins from min to max, last one closed, empty bins listed."""
-    from loom.plans.flights import histogram_bins
     return histogram_bins(long, [key], value, None, bins, count_name)
 
 
@@ -264,58 +273,50 @@ def gaussian_kde_grid(values: DataFrame, key: str, value: str, points: int = 50)
         norm_pdf.alias("normal_pdf"), "mean", "sd")
 
 
-def box_cox_lambda(values: DataFrame, value: str, lo: float = -3.0, hi: float = 3.0,
-                   with_llf: bool = True) -> tuple[float, float | None, int]:
+def box_cox_lambda(values: DataFrame, value: str, with_llf: bool = True) -> tuple[float, float | None, int]:
     """Maximum-likelihood Box-Cox lambda of positive ``value``: ``(lambda, llf, n)``.
 
-    llf(L) = (L-1) sum(ln x) - n/2 ln(var_pop(y_L)). Each pass crosses every value with
-    a grid of lambdas and aggregates ``var_pop`` per lambda (a few dozen groups, combined
-    map-side); values are divided by their geometric mean to keep powers in range. A
-    coarse grid, a fine grid around its best point and a parabola through the best
-    three fine points give the estimate. ``with_llf=False`` skips the pass that
-    evaluates the log-likelihood at the final lambda.
+    llf(L) = (L-1) sum(ln x) - n/2 ln(var_pop(y_L)). Each pass computes ``var_pop`` for nine
+    evenly spaced lambdas in one aggregation; values are divided by their geometric mean to keep powers in
+    range. The range doubles until the best lambda lies inside it, then closes in on it, and a
+    parabola through the last three points gives the estimate. ``with_llf=False`` skips the pass that
+    evaluates the log-likelihood at the final lambda. Values that are all equal give lambda 1.
     """
     v = F.col(value).cast("double")
     base = values.where(v.isNotNull()).select(v.alias("x"))
     first = base.agg(F.count("x").alias("n"), F.sum(F.log("x")).alias("slog"),
-                     F.min("x").alias("mn")).collect()[0]
+                     F.min("x").alias("mn"), F.max("x").alias("mx")).collect()[0]
     n, slog = int(first["n"]), float(first["slog"] or 0.0)
     if n == 0:
         raise ValueError("Box-Cox needs at least one value")
     if first["mn"] <= 0:
         raise ValueError("Box-Cox needs positive values")
-    gm = math.exp(slog / n)
-    scaled = base.select((F.col("x") / F.lit(gm)).alias("z"))
-
-    def llf(lam: float, var: float | None) -> float:
-        # var of y on x equals var of y on x/gm times gm^(2L); fold that factor back in.
-        if var is None or var <= 0:
-            return -math.inf
-        return (lam - 1) * slog - n / 2 * (math.log(var) + 2 * lam * math.log(gm))
-
-    def llf_grid(lams: list[float]) -> list[float]:
-        grid = F.array(*[F.lit(float(lam)) for lam in lams])
-        y = F.when(F.abs(F.col("lam")) < 1e-12, F.log("z")).otherwise(
-            (F.pow("z", F.col("lam")) - 1) / F.col("lam"))
-        rows = (scaled.select("z", F.explode(grid).alias("lam")).groupBy("lam")
-                .agg(F.var_pop(y).alias("var")).collect())
-        var = {round(r["lam"], 12): r["var"] for r in rows}
-        return [llf(lam, var.get(round(float(lam), 12))) for lam in lams]
-
-    coarse = [round(x, 10) for x in np.arange(lo, hi + 1e-9, 0.05)]
-    vals = llf_grid(coarse)
-    centre = coarse[int(np.argmax(vals))]
-    step = 0.001
-    fine = [round(x, 12) for x in np.arange(centre - 0.05, centre + 0.05 + step / 2, step)]
-    vals = llf_grid(fine)
-    best = int(np.argmax(vals))
-    lam = fine[best]
-    if 0 < best < len(fine) - 1:
-        y0, y1, y2 = vals[best - 1], vals[best], vals[best + 1]
-        denom = y0 - 2 * y1 + y2
-        if denom < 0:
-            lam = lam + step * 0.5 * (y0 - y2) / denom
-    return float(lam), (float(llf_grid([lam])[0]) if with_llf else None), n
+    log_mean = slog / n
+    scaled = base.select((F.col("x") / F.lit(math.exp(log_mean))).alias("z"))
+
+    def llf(lambdas: list[float]) -> list[float]:
+        y = [F.log("z") if abs(lam) < 1e-12 else (F.pow("z", F.lit(lam)) - 1) / F.lit(lam) for lam in lambdas]
+        found = scaled.agg(*(F.var_pop(c).alias(f"v{i}") for i, c in enumerate(y))).first()
+        # The variance of y on x is that on x / mean times mean^(2 lambda).
+        return [(lam - 1) * slog - n / 2 * (math.log(var) + 2 * lam * log_mean)
+                if var and math.isfinite(var) else -math.inf for lam, var in zip(lambdas, found)]
+
+    if first["mn"] == first["mx"]:
+        return 1.0, None, n
+    centre, step = 0.0, 0.5
+    while True:
+        tries = [centre + k * step for k in range(-4, 5)]
+        heights = llf(tries)
+        best = max(range(9), key=heights.__getitem__)
+        if best in (0, 8):
+            centre, step = tries[best], 2 * step
+        elif step > 0.0006:
+            centre, step = tries[best], step / 4
+        else:
+            break
+    low, top, high = heights[best - 1:best + 2]
+    lam = tries[best] + (step * 0.5 * (low - high) / (low - 2 * top + high) if low - 2 * top + high < 0 else 0.0)
+    return lam, (llf([lam])[0] if with_llf else None), n
 
 
 def box_cox_column(c: str | Column, lam: float) -> Column:

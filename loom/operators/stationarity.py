@@ -34,11 +34,11 @@ def adf_pvalue(stat: float) -> float:
     return 0.5 * (1.0 + math.erf(z / math.sqrt(2.0)))
 
 
-def _ols(X: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float, np.ndarray | None]:
+def _ols(X: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float, bool]:
+    """Coefficients, sum of squared residuals, and whether the columns are independent."""
     beta, _, rank, _ = np.linalg.lstsq(X, y, rcond=None)
     resid = y - X @ beta
-    ssr = float(resid @ resid)
-    return beta, ssr, (None if rank < X.shape[1] else np.linalg.inv(X.T @ X))
+    return beta, float(resid @ resid), rank == X.shape[1]
 
 
 def _design(y: np.ndarray, k: int, start: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +77,10 @@ def adf_test(values: Sequence[float]) -> tuple[int | None, float | None, float |
     N, p = X.shape
     if N <= p:
         return None, None, None
-    beta, ssr, inv = _ols(X, target)
-    if inv is None or ssr <= 0:
+    beta, ssr, independent = _ols(X, target)
+    if not independent or ssr <= 0:
         return None, None, None
-    se = math.sqrt(ssr / (N - p) * inv[1, 1])
+    se = math.sqrt(ssr / (N - p) * np.linalg.inv(X.T @ X)[1, 1])
     if se == 0:
         return None, None, None
     stat = float(beta[1] / se)
@@ -100,14 +100,14 @@ def adf_by_series(long: DataFrame, keys: Sequence[str], order: str, value: str,
                   alpha: float = 0.01) -> DataFrame:
     """One row per series: n, lag, stat, p, stationary (p < alpha; a NULL p is not stationary).
 
-    NULL values and NULL order keys are left out. Each series is gathered into one
+    NULL values and NULL order keys are left out; a series with nothing else has n = 0. Each series is gathered into one
     ordered array by a JVM aggregation (series are short: one value per month), and
     the regressions run over Arrow batches of many series per Python call.
     """
     keys = list(keys)
-    rows = long.where(F.col(value).isNotNull() & F.col(order).isNotNull())
-    series = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(
-        F.struct(F.col(order).alias("o"), F.col(value).cast("double").alias("v")))).alias("_s"))
+    known = F.col(value).isNotNull() & F.col(order).isNotNull()
+    series = long.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(
+        known, F.struct(F.col(order).alias("o"), F.col(value).cast("double").alias("v"))))).alias("_s"))
     tested = series.select(*keys, F.size("_s").cast("int").alias("n"),
                            adf_of_arrays(F.transform("_s", lambda s: s["v"])).alias("r"))
     return tested.select(*keys, "n", "r.lag", "r.stat", "r.p").withColumn(

@@ -22,12 +22,23 @@ REPLY_SCHEMA = "struct<predictions: array<struct<quantiles: map<string, array<do
 
 def parsed_replies(spark: SparkSession, root: str) -> DataFrame:
     """Every reply with its parsed quantiles and a ``reason`` (NULL when valid)."""
-    raw = load_table(spark, root, "forecast_responses")
-    q = F.from_json("response", REPLY_SCHEMA)["predictions"][0]["quantiles"]
+    return with_parsed_replies(load_table(spark, root, "forecast_responses"))
+
+
+def with_parsed_replies(raw: DataFrame) -> DataFrame:
+    """``raw`` with ``q10``, ``q50``, ``q90`` and ``reason``, from its ``response`` text."""
+    # The parser stops after the first JSON value, so text behind it goes unnoticed. Inside brackets
+    # of either kind, anything behind the reply breaks the JSON around it.
+    replies = F.from_json(F.concat(F.lit("["), "response", F.lit("]")), f"array<{REPLY_SCHEMA}>")
+    inside = F.from_json(F.concat(F.lit('{"reply":'), "response", F.lit("}")), f"struct<reply: {REPLY_SCHEMA}>")
+    reply = F.when((F.size(replies) == 1) & inside["reply"].isNotNull(), F.get(replies, F.lit(0)))
+    q = F.get(reply["predictions"], F.lit(0))["quantiles"]
     arrays = [q[k] for k in QUANTILES]
 
     def ok(a: Column) -> Column:
-        return a.isNotNull() & (F.size(a) == STEPS) & F.forall(a, lambda x: x.isNotNull())
+        # The text "NaN" or "Infinity" is read as a number that isn't finite.
+        return a.isNotNull() & (F.size(a) == STEPS) & F.forall(
+            a, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
     valid = ok(arrays[0]) & ok(arrays[1]) & ok(arrays[2])
     reason = (F.when(F.col("response").isNull(), F.lit("empty reply"))
@@ -74,9 +85,11 @@ def run_unpack_forecasts(spark: SparkSession, root: str, out: str, quarantine: s
 
 def forecast_points(spark: SparkSession, root: str) -> DataFrame:
     """Winning forecasts, wide by quantile, beside the item-panel actual of that month."""
-    fc = unpack_forecasts(spark, root)
-    wide = fc.groupBy("series_key", "covariate_set", "step", "month").pivot("quantile", QUANTILES) \
-        .agg(F.first("value")).toDF("series_key", "covariate_set", "step", "month", "p10", "p50", "p90")
+    steps = F.posexplode(F.arrays_zip("q10", "q50", "q90")).alias("i", "q")
+    wide = winning_replies(spark, root).select("series_key", "covariate_set", "history_end", steps).select(
+        "series_key", "covariate_set", (F.col("i") + 1).cast("int").alias("step"),
+        F.add_months("history_end", F.col("i") + 1).alias("month"),
+        F.col("q.q10").alias("p10"), F.col("q.q50").alias("p50"), F.col("q.q90").alias("p90"))
     actual = item_panel(spark, root).select(F.col("item").alias("series_key"), "month",
                                             F.col("amount").alias("actual"))
     return wide.join(actual, ["series_key", "month"], "left")
