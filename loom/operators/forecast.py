@@ -15,6 +15,7 @@ import json
 from collections.abc import Sequence
 from statistics import NormalDist
 
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,13 +25,10 @@ from loom.operators.panel import months_between
 from loom.session import checkpointed
 
 
-def _features(ctx: Column, scale: Column, covs: Sequence[Column], moy: Column, cat: Column,
-              cats: Sequence[int]) -> Column:
+def _features(ctx: Column, scale: Column, covs: Sequence[Column], moy: Column) -> Column:
     parts = [F.transform(ctx, lambda v: v / scale)]
     parts.append(F.array(*[c.cast("double") for c in covs]) if covs else F.array().cast("array<double>"))
     parts.append(F.array(*[(moy == m).cast("double") for m in range(1, 13)]))
-    parts.append(F.array(*[(cat == c).cast("double") for c in cats]) if cats
-                 else F.array().cast("array<double>"))
     return F.concat(*parts)
 
 
@@ -53,23 +51,16 @@ def _leader(w: Window, h: int):
     return lead
 
 
-# Up to this many series, the series id enters as one indicator per series; beyond it,
-# as the series' own level (its mean scaled training value), so the model width and the
-# driver's share of the work stay fixed however many series there are.
-MAX_INDICATOR_SERIES = 256
-
-
 class PooledForecaster:
     """Fit with :meth:`fit`; forecasts come from :class:`PooledForecastModel`."""
 
     def __init__(self, item: str = "region", month: str = "month", target: str = "amount",
                  covariates: Sequence[str] = (), cat: str = "cat", context: int = 6,
-                 horizon: int = 3, reg: float = 0.05, max_indicators: int = MAX_INDICATOR_SERIES):
+                 horizon: int = 3, reg: float = 0.05):
         self.item, self.month, self.target, self.cat = item, month, target, cat
         self.covariates, self.context, self.horizon, self.reg = list(covariates), context, horizon, reg
-        self.max_indicators = max_indicators
 
-    def examples(self, cal: DataFrame, usable: Column, cats: Sequence[int]) -> DataFrame:
+    def examples(self, cal: DataFrame, usable: Column) -> DataFrame:
         """``(h, features, label, scale)`` rows: context ending at an origin, value h months later."""
         ctx = context_frame(cal, self.item, self.month, self.target, self.context, usable)
         w = Window.partitionBy(self.item).orderBy(self.month)
@@ -77,11 +68,10 @@ class PooledForecaster:
         rows = []
         for h in range(1, self.horizon + 1):
             lead = _leader(w, h)
-            extra = ["level"] if "level" in ctx.columns else []
             rows.append(ctx.select(
-                F.lit(h).alias("h"), F.col("_full"), lead(ok_next).alias("_ok"), *extra,
+                F.lit(h).alias("h"), F.col("_full"), lead(ok_next).alias("_ok"), self.cat,
                 _features(F.col("ctx"), F.col("scale"), [lead(F.col(c)) for c in self.covariates],
-                          F.month(lead(F.col(self.month))), F.col(self.cat), cats).alias("features"),
+                          F.month(lead(F.col(self.month)))).alias("features"),
                 (lead(F.col(self.target)) / F.col("scale")).alias("label"), "scale",
                 months_between(lead(F.col(self.month)), F.col(self.month)).alias("_gap")))
         out = rows[0]
@@ -89,41 +79,30 @@ class PooledForecaster:
             out = out.unionByName(r)
         return out.where(F.col("_full") & F.col("_ok") & (F.col("_gap") == F.col("h")))
 
-    def series_levels(self, cal: DataFrame, usable: Column) -> DataFrame:
-        """``(cat, level)``: each series' mean training value over its mean absolute value."""
-        rows = cal.where(usable & F.col(self.target).isNotNull())
-        return rows.groupBy(self.cat).agg(
-            (F.avg(self.target) / (1 + F.avg(F.abs(self.target)))).alias("level"))
-
     def fit(self, cal: DataFrame, usable: Column) -> "PooledForecastModel":
-        ids = cal.select(self.cat).where(F.col(self.cat).isNotNull()).distinct()
-        if ids.limit(self.max_indicators + 1).count() <= self.max_indicators:
-            cats, levels = sorted(r[0] for r in ids.collect()), None
-            frame = cal
-        else:
-            cats, levels = [], checkpointed(self.series_levels(cal, usable))
-            frame = cal.join(levels, self.cat, "left")
-        ex = self.examples(frame, usable, cats)
-        if levels is not None:
-            ex = ex.withColumn("features", F.concat("features", F.array(F.coalesce("level", F.lit(0.0)))))
-        ex = checkpointed(ex.withColumn("fv", array_to_vector("features")))
+        # One sparse indicator per series, however many there are; a series unseen in fitting has its own.
+        encoder = OneHotEncoder(inputCols=[self.cat], outputCols=["_series"], dropLast=False, handleInvalid="keep")
+        series = encoder.fit(cal.where(F.col(self.cat).isNotNull()).select(self.cat))
+        ex = checkpointed(with_vector(self.examples(cal, usable), series))
         models, sigmas = {}, {}
         for h in range(1, self.horizon + 1):
-            part = ex.where(F.col("h") == h)
-            lr = LinearRegression(featuresCol="fv", labelCol="label", regParam=self.reg,
-                                  elasticNetParam=0.0, standardization=True)
-            m = lr.fit(part)
-            models[h] = m
-            sigmas[h] = float(m.summary.rootMeanSquaredError)
-        return PooledForecastModel(self, cats, models, sigmas, levels)
+            lr = LinearRegression(featuresCol="fv", labelCol="label", regParam=self.reg, elasticNetParam=0.0,
+                                  standardization=True, solver="l-bfgs", maxIter=500, tol=1e-9)
+            models[h] = lr.fit(ex.where(F.col("h") == h))
+            sigmas[h] = float(models[h].summary.rootMeanSquaredError)
+        return PooledForecastModel(self, series, models, sigmas)
+
+
+def with_vector(rows: DataFrame, series: OneHotEncoderModel) -> DataFrame:
+    """``fv``: the ``features`` array followed by the sparse indicators of the series."""
+    dense = series.transform(rows.withColumn("_dense", array_to_vector("features")))
+    return VectorAssembler(inputCols=["_dense", "_series"], outputCol="fv").transform(dense).drop("_dense", "_series")
 
 
 class PooledForecastModel:
-    def __init__(self, spec: PooledForecaster, cats: Sequence[int],
-                 models: dict[int, LinearRegressionModel], sigmas: dict[int, float],
-                 levels: DataFrame | None = None):
-        self.spec, self.cats, self.models, self.sigmas = spec, list(cats), models, sigmas
-        self.levels = levels
+    def __init__(self, spec: PooledForecaster, series: OneHotEncoderModel,
+                 models: dict[int, LinearRegressionModel], sigmas: dict[int, float]):
+        self.spec, self.series, self.models, self.sigmas = spec, series, models, sigmas
 
     def forecast(self, cal: DataFrame, usable: Column, future: DataFrame,
                  quantiles: Sequence[float] = (0.1, 0.5, 0.9)) -> DataFrame:
@@ -148,8 +127,6 @@ class PooledForecastModel:
         ctx = ctx.select(s.item, "origin", s.cat,
                          F.transform(vals, lambda v: F.coalesce(v, mean_ok)).alias("ctx"))
         ctx = ctx.withColumn("scale", 1 + F.aggregate("ctx", F.lit(0.0), lambda a, v: a + F.abs(v)) / s.context)
-        if self.levels is not None:
-            ctx = ctx.join(self.levels, s.cat, "left")
         outs = []
         z = {q: NormalDist().inv_cdf(q) for q in quantiles}
         for h, model in self.models.items():
@@ -157,10 +134,8 @@ class PooledForecastModel:
             rows = ctx.withColumn("_m", F.add_months("origin", h)).join(fut, [s.item, "_m"], "left")
             feats = _features(F.col("ctx"), F.col("scale"),
                               [F.coalesce(F.col(c), F.lit(0.0)) for c in s.covariates],
-                              F.month("_m"), F.col(s.cat), self.cats)
-            if self.levels is not None:
-                feats = F.concat(feats, F.array(F.coalesce(F.col("level"), F.lit(0.0))))
-            scored = model.transform(rows.withColumn("fv", array_to_vector(feats)))
+                              F.month("_m"))
+            scored = model.transform(with_vector(rows.withColumn("features", feats), self.series))
             cols = [F.col(s.item), F.lit(h).cast("int").alias("step"), F.col("_m").alias(s.month)]
             for q in quantiles:
                 name = f"p{int(round(q * 100))}"
@@ -181,14 +156,12 @@ class PooledForecastModel:
     def save(self, spark: SparkSession, path: str) -> None:
         for h, m in self.models.items():
             m.write().overwrite().save(f"{path}/step={h}")
-        if self.levels is not None:
-            self.levels.write.mode("overwrite").parquet(f"{path}/levels")
-        meta = {"cats": self.cats, "sigmas": {str(k): v for k, v in self.sigmas.items()},
+        self.series.write().overwrite().save(f"{path}/series")
+        meta = {"sigmas": {str(k): v for k, v in self.sigmas.items()},
                 "spec": {"item": self.spec.item, "month": self.spec.month, "target": self.spec.target,
                          "covariates": self.spec.covariates, "cat": self.spec.cat,
                          "context": self.spec.context, "horizon": self.spec.horizon,
-                         "reg": self.spec.reg, "max_indicators": self.spec.max_indicators},
-                "levels": self.levels is not None}
+                         "reg": self.spec.reg}}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{path}/meta")
 
     @classmethod
@@ -196,5 +169,5 @@ class PooledForecastModel:
         meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
         spec = PooledForecaster(**meta["spec"])
         models = {h: LinearRegressionModel.load(f"{path}/step={h}") for h in range(1, spec.horizon + 1)}
-        levels = spark.read.parquet(f"{path}/levels") if meta.get("levels") else None
-        return cls(spec, meta["cats"], models, {int(k): v for k, v in meta["sigmas"].items()}, levels)
+        series = OneHotEncoderModel.load(f"{path}/series")
+        return cls(spec, series, models, {int(k): v for k, v in meta["sigmas"].items()})

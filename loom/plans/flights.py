@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from loom.functions.columns import (blank_to_null, clock_seconds, delay_minutes,
                                     departure_seconds, flexible_date, model_family)
+from loom.operators.profiling import histogram_bins
 from loom.operators.relational import (BROADCAST_MAX_ROWS, contains_text, fits_broadcast,
                                        key_multiplicity, ordered_list, top_n_per_group)
+from loom.session import checkpointed
 from loom.sources.sinks import write_result_text, write_table
 from loom.sources.tables import (AIRCRAFT_REGISTRY, CARRIERS, FLIGHT_RECORDS, load_table,
                                  read_positional, table_path)
@@ -154,44 +156,8 @@ def delay_distribution(spark: SparkSession, root: str, year: str = "2004",
     weighted = (per_value.join(tails_side, "tail_number").join(kept_side, "carrier_code")
                 .groupBy(F.col("name").alias("airline"), "delay")
                 .agg(F.sum(F.col("n") * F.col("tail_mult")).alias("w")))
-    return histogram_bins(weighted, ["airline"], "delay", "w", bins, count_name="flights")
-
-
-def histogram_bins(df: DataFrame, keys: list[str], value: str, weight: str | None,
-                   bins: int = 10, count_name: str = "rows") -> DataFrame:
-    """Equal-width histogram per group: [lo+(b-1)w, lo+bw), last bin closed, all bins listed.
-
-    Bin edges come from each group's min and max; a constant group puts every value
-    in bin 1 with lower = upper = lo. Edges are computed once and values are placed
-    by comparing with those same edges, so a value on an edge lands in the upper bin.
-    """
-    w_col = F.col(weight) if weight else F.lit(1)
-    v = F.col(value).cast("double")
-    bounds = df.groupBy(*keys).agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    edges = (bounds.select(*keys, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-             .select(*keys, "bin",
-                     F.when(F.col("hi") == F.col("lo"), F.col("lo"))
-                     .otherwise(F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-                     F.when(F.col("hi") == F.col("lo"), F.col("lo"))
-                     .otherwise(F.col("lo") + F.col("bin") * width).alias("upper")))
-    first_guess = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.lit(bins), F.greatest(F.lit(1),
-                F.floor((v - F.col("lo")) / width).cast("int") + 1)))
-    placed = (df.where(v.isNotNull()).join(F.broadcast(bounds), keys)
-              .select(*keys, v.alias("_v"), w_col.alias("_w"), first_guess.alias("_b"),
-                      width.alias("_width"), "lo", "hi"))
-    lower_b = F.col("lo") + (F.col("_b") - 1) * F.col("_width")
-    upper_b = F.col("lo") + F.col("_b") * F.col("_width")
-    adjusted = (F.when(F.col("hi") == F.col("lo"), F.col("_b"))
-                .when(F.col("_v") < lower_b, F.col("_b") - 1)
-                .when((F.col("_v") >= upper_b) & (F.col("_b") < bins), F.col("_b") + 1)
-                .otherwise(F.col("_b")))
-    counts = (placed.select(*keys, adjusted.alias("bin"), "_w")
-              .groupBy(*keys, "bin").agg(F.sum("_w").cast("long").alias(count_name)))
-    return (edges.join(counts, [*keys, "bin"], "left")
-            .select(*keys, F.col("bin").cast("int").alias("bin"), "lower", "upper",
-                    F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)))
+    # The bins need the range first: keep this small table instead of reading the flights twice.
+    return histogram_bins(checkpointed(weighted), ["airline"], "delay", "w", bins, count_name="flights")
 
 
 def monthly_delay_trend(spark: SparkSession, root: str, country: str = "United States",
@@ -333,7 +299,7 @@ def parse_flight_records(raw: DataFrame) -> DataFrame:
         clock_seconds("scheduled_departure").alias("scheduled_departure_s"),
         actual.alias("actual_departure_s"),
         actual.isNull().alias("cancelled"),
-        F.when(distance_text.rlike(r"^[0-9]+$"), distance_text.try_cast("int")).alias("distance"),
+        F.when(distance_text.rlike(r"^[0-9]+\z"), distance_text.try_cast("int")).alias("distance"),
         "loaded_at",
     )
     return typed.withColumn("reject_reason", reject_reason())

@@ -33,12 +33,13 @@ def forecast_panel(spark: SparkSession, root: str) -> DataFrame:
 
     Covariates come from the weather join on panel rows and are 0 in gap months.
     """
-    regions = region_panel(spark, root)
+    # One row per region and month, used several times below: the ledger is read once.
+    regions = checkpointed(region_panel(spark, root))
     panel = join_covariates(regions, weather_covariates(spark, root))
     cal = calendar_index(panel.select("region", "month", "amount"), "region", "month", "amount")
     covs = panel.select("region", "month", *WEATHER_MEASURES)
     ids = dense_ids(regions, "region", "month").select("region", F.col("series_id").alias("cat"))
-    out = (cal.join(covs, ["region", "month"], "left").join(bounded_broadcast(ids), "region")
+    out = (cal.join(covs, ["region", "month"], "left").join(ids, "region")
            .withColumns({m: F.coalesce(F.col(m), F.lit(0.0)) for m in WEATHER_MEASURES}))
     return out.withColumn("from_end", from_end(out, "region", "month"))
 

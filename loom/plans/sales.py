@@ -48,8 +48,8 @@ def tidy_ledger(raw: DataFrame) -> DataFrame:
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The typed ledger for panels; they read only month, keys and amount, so the
-    uninformative-column pass of :func:`tidy_ledger` is not needed for them."""
+    """The typed ledger for jobs that name their columns, and so don't need :func:`tidy_ledger`'s pass
+    for uninformative ones."""
     return typed_ledger(load_table(spark, root, "sales_ledger"))
 
 
@@ -57,7 +57,7 @@ def clean_sales_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The tidied ledger: month, entity, scenario, account, product, region, retailer, amount,
     item.
     """
-    return tidy_ledger(load_table(spark, root, "sales_ledger")).select(*LEDGER_COLUMNS)
+    return ledger(spark, root).select(*LEDGER_COLUMNS)
 
 
 def run_clean_sales_ledger(spark: SparkSession, root: str, out: str) -> None:

@@ -135,19 +135,19 @@ def test_mape_small_case(spark):
     assert statistics.mean(per.values()) == pytest.approx(30.0)
 
 
-def test_many_series_use_levels_instead_of_indicators(spark, scratch_dir):
-    from loom.operators.forecast import PooledForecastModel, PooledForecaster
-    root = data_root("sf0.01")
-    panel = fo.forecast_panel(spark, root).checkpoint()
-    usable = F.col("from_end") > 3
-    spec = PooledForecaster("region", "month", "amount", fo.COVARIATE_SETS["all"], "cat", 6, 3,
-                            max_indicators=2)
-    model = spec.fit(panel, usable)
-    assert model.cats == [] and model.levels is not None
-    future = panel.select("region", "month", *fo.COVARIATE_SETS["all"])
-    fc = model.forecast(panel, usable, future)
-    rows = fc.collect()
-    assert rows and all(r.p10 <= r.p50 <= r.p90 for r in rows)
+def test_series_id_matters_with_many_series(spark, scratch_dir):
+    """300 series with the same history: half of them double next month, the others halve."""
+    from loom.operators.forecast import PooledForecaster, PooledForecastModel
+    rows = [(f"s{i}", i, m, [1.0, 2.0 if i % 2 else 0.5][m % 2] * 100) for i in range(300) for m in range(24)]
+    panel = spark.createDataFrame(rows, "region string, cat int, m int, amount double").select(
+        "region", "cat", F.add_months(F.lit("2010-01-01").cast("date"), F.col("m")).alias("month"), "amount").checkpoint()
+    usable = F.col("month").isNotNull()
+    model = PooledForecaster("region", "month", "amount", [], "cat", 1, 1).fit(panel.where("month < '2011-12-01'"), usable)
+    future = panel.select("region", "month")
+    fc = model.forecast(panel.where("month < '2011-12-01'"), usable, future)
+    found = {int(r.region[1:]): r.p50 for r in fc.collect()}
+    assert len(found) == 300
+    assert min(v for i, v in found.items() if i % 2) > 1.5 * max(v for i, v in found.items() if i % 2 == 0)
     model.save(spark, f"{scratch_dir}/m")
-    again = PooledForecastModel.load(spark, f"{scratch_dir}/m").forecast(panel, usable, future)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+    again = PooledForecastModel.load(spark, f"{scratch_dir}/m").forecast(panel.where("month < '2011-12-01'"), usable, future)
+    assert {int(r.region[1:]): r.p50 for r in again.collect()} == pytest.approx(found)
