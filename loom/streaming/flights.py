@@ -1,10 +1,9 @@
 """The flight feed as a stream: a deduplicated flight table and a live delay report.
 
 Feed rows arrive in ``loaded_at`` order, some months after their flight, some
-delivered twice. The clean table is keyed by ``record_id``, laid out by hash
-bucket of the key and by micro-batch; each batch adds only records the table does
-not hold yet, into its own partition. Re-running a batch after a failure gives
-the same table. The delay report keeps its aggregation
+delivered twice. The clean table is keyed by ``record_id``; each micro-batch adds
+the records not seen before, into its own partition. Re-running a batch after a
+failure gives the same table. The delay report keeps its aggregation
 state in the stream's checkpoint and republishes the full result every batch.
 """
 
@@ -19,6 +18,10 @@ from loom.plans.flights import CLEAN_FLIGHT_COLUMNS, parse_flight_records, year_
 from loom.sources.tables import FLIGHT_RECORDS
 
 
+# Keeps stream state on local disk rather than in memory, with copies in the checkpoint.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def flight_feed(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Streaming flight records from Parquet files landing anywhere below ``landing``."""
     reader = spark.readStream.schema(FLIGHT_RECORDS).option("recursiveFileLookup", True)
@@ -27,50 +30,28 @@ def flight_feed(spark: SparkSession, landing: str, max_files: int | None = None)
     return reader.parquet(landing)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str,
-                quarantine: str, buckets: int) -> None:
-    """Merge one micro-batch into the target, keyed by ``record_id``.
+def upsert_flights(spark: SparkSession, feed: DataFrame, target: str, quarantine: str,
+                   checkpoint: str) -> None:
+    """Keep ``target`` equal to the clean, deduplicated feed; runs until current files are done.
 
-    Copies of a record are identical, so merging means inserting records the table
-    does not hold yet. The batch's ids probe the stored ids (one column, read
-    without the rows), and only new records are written, into this batch's own
-    partition. A replayed batch rewrites exactly that partition, so the table
-    never holds a record twice and the work per batch follows the batch, not the
-    table.
+    Copies of a record are identical, so merging means adding records not seen before. The ids seen are
+    the stream's own state, kept on disk and in the checkpoint: a batch never reads the target. Each batch
+    writes its own partition, which a replay replaces. Rejected rows go to ``quarantine`` the same way.
     """
-    parsed = parse_flight_records(batch)
-    bad = parsed.where(F.col("reject_reason").isNotNull())
-    (bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
-    latest = F.max_by(F.struct(*[c for c in CLEAN_FLIGHT_COLUMNS if c != "record_id"]), "loaded_at")
-    new = (parsed.where(F.col("reject_reason").isNull()).groupBy("record_id").agg(latest.alias("r"))
-           .select("record_id", "r.*")
-           .withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int")))
-    if _exists(spark, target):
-        ids = new.select("bucket", "record_id")
-        stored = (spark.read.parquet(target).where(F.col("batch_id") != batch_id)
-                  .select("bucket", "record_id").join(bounded_broadcast(ids), ["bucket", "record_id"],
-                                                       "left_semi"))
-        new = new.join(stored, ["bucket", "record_id"], "left_anti")
-    (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(target))
-
-
-def upsert_flights(spark: SparkSession, feed: DataFrame, target: str, quarantine: str,
-                   checkpoint: str, buckets: int = 8) -> None:
-    """Keep ``target`` equal to the clean, deduplicated feed; runs until current files are done."""
-    query = (feed.writeStream
-             .foreachBatch(lambda b, i: merge_batch(spark, b, i, target, quarantine, buckets))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    parsed = parse_flight_records(feed)
+    clean = parsed.where(F.col("reject_reason").isNull()).dropDuplicates(["record_id"]).select(*CLEAN_FLIGHT_COLUMNS)
+
+    def into(path: str):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        return write
+
+    streams = [(clean, target, "clean"), (parsed.where(F.col("reject_reason").isNotNull()), quarantine, "rejected")]
+    for rows, path, name in streams:
+        (rows.writeStream.foreachBatch(into(path)).option("checkpointLocation", f"{checkpoint}/{name}")
+         .trigger(availableNow=True).start().awaitTermination())
 
 
 def read_flight_table(spark: SparkSession, target: str) -> DataFrame:

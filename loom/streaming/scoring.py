@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +47,22 @@ def arrival_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_key_from_path(landing: str) -> Column:
-    """Object key of a landed file: its path below the landing folder."""
+    """Object key of a landed file: its path below the landing folder.
+
+    Spark jobs land each file as a folder ``file_key=<key>`` with the rows in it; then the key is taken
+    from the folder's name, where slashes and other special characters are escaped.
+    """
     name = landing.rstrip("/").split("/")[-1]
-    return F.regexp_extract(F.col("_metadata.file_path"), rf"^.*?/{re.escape(name)}/(.*)$", 1)
+    below = F.regexp_extract(F.col("_metadata.file_path"), rf"^.*?/{re.escape(name)}/(.*)$", 1)
+    unescaped = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(below, r"(?:^|/)file_key=([^/]+)/", 1)
+    return F.when(folder != "", unescaped(unescaped(folder))).otherwise(below)
+
+
+def land_files(rows: DataFrame, landing: str) -> None:
+    """Write rows with a ``file_key`` as landed CSV files, one for each key."""
+    (rows.select("file_key", *LANDED_SCHEMA.fieldNames()).repartition("file_key").sortWithinPartitions("file_key", "line_no")
+     .write.mode("append").partitionBy("file_key").option("header", True).csv(landing))
 
 
 def watch_folder(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -63,18 +76,25 @@ def watch_folder(spark: SparkSession, landing: str, max_files: int | None = None
         .where(accepted(F.col("file_key")))
 
 
+def with_probability(cleaner, classifier, rows: DataFrame) -> DataFrame:
+    """``rows`` cleaned, with the ``probability`` of churn; NULL if the cleaned features are incomplete.
+
+    Incomplete rows are scored on zeros and blanked afterwards, so the input is read once.
+    """
+    cleaned = cleaner.transform(rows)
+    vec = cleaner.getOrDefault("vectorCol")
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(cleaner.feature_names())))
+    scored = classifier.transform(cleaned.withColumn("_complete", F.col(vec).isNotNull())
+                                  .withColumn(vec, F.coalesce(F.col(vec), zeros)))
+    return scored.withColumn("probability", F.when(F.col("_complete"), vector_to_array("probability")[1]))
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Probability of churn per row; rows whose cleaned features are incomplete get NULL.
 
     The pipeline's first stage is the fitted cleaning, the last the classifier.
     """
-    cleaner, classifier = model.stages[0], model.stages[-1]
-    cleaned = cleaner.transform(rows)
-    vec = cleaner.getOrDefault("vectorCol")
-    ok = classifier.transform(cleaned.where(F.col(vec).isNotNull()))
-    ok = ok.select(*keep, vector_to_array("probability")[1].alias("probability"))
-    bad = cleaned.where(F.col(vec).isNull()).select(*keep, F.lit(None).cast("double").alias("probability"))
-    return ok.unionByName(bad)
+    return with_probability(model.stages[0], model.stages[-1], rows).select(*keep, "probability")
 
 
 def _write_batch(df: DataFrame, out: str, batch_id: int, partition: str = "batch_id") -> None:
@@ -123,35 +143,31 @@ def score_new_files(spark: SparkSession, landing: str, model: PipelineModel, out
 def score_and_merge(spark: SparkSession, rows: DataFrame, model: PipelineModel, work: str,
                     chunk_rows: int = 10000) -> DataFrame:
     """Cut the input into files of at most ``chunk_rows`` rows, score every chunk in
-    parallel into its own output, then merge all scores with their input rows in one read."""
+    parallel, then merge all scores with their input rows in one read."""
     lines = rows.dropDuplicates(["file_key", "line_no"])
     lines.write.mode("overwrite").option("maxRecordsPerFile", chunk_rows).parquet(f"{work}/chunks")
-    chunks = spark.read.parquet(f"{work}/chunks").withColumn("chunk", F.col("_metadata.file_name"))
-    scored = score(model, chunks, ["chunk", "file_key", "line_no"])
-    scored.write.mode("overwrite").partitionBy("chunk").parquet(f"{work}/scores")
-    scores = spark.read.parquet(f"{work}/scores").drop("chunk")
     inputs = spark.read.parquet(f"{work}/chunks")
-    merged = inputs.join(scores, ["file_key", "line_no"])
+    score(model, inputs, ["file_key", "line_no"]).write.mode("overwrite").parquet(f"{work}/scores")
+    merged = inputs.join(spark.read.parquet(f"{work}/scores"), ["file_key", "line_no"])
     return merged.select("file_key", "line_no", "customerID", "tenure", "MonthlyCharges", "Contract",
                          "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted"))
 
 
+def write_score_lines(spark: SparkSession, scores: str, out: str) -> None:
+    """Scores as text, one folder per input file and one probability per line, in line order."""
+    rows = spark.read.parquet(scores).select("file_key", "line_no", F.col("probability").cast("string").alias("value"))
+    (rows.repartition("file_key").sortWithinPartitions("file_key", "line_no").select("file_key", F.coalesce("value", F.lit("")).alias("value"))
+     .write.mode("overwrite").partitionBy("file_key").text(out))
+
+
 def clean_and_score(spark: SparkSession, landing: str, cleaning, classifier, out: str,
                     checkpoint: str) -> None:
     """Apply saved cleaning to raw arriving rows, then score; features are kept in the output."""
     def each(batch: DataFrame, batch_id: int) -> None:
         lines = batch.dropDuplicates(["file_key", "line_no"])
-        cleaned = cleaning.transform(lines)
-        vec = cleaning.getOrDefault("vectorCol")
-        feats = cleaning.getOrDefault("outputCol")
-        complete = F.when(F.col(vec).isNotNull(), F.col(feats))
-        ok = classifier.transform(cleaned.where(F.col(vec).isNotNull()))
-        ok = ok.select("file_key", "line_no", "customerID", complete.alias("features"),
-                       vector_to_array("probability")[1].alias("probability"))
-        bad = cleaned.where(F.col(vec).isNull()).select(
-            "file_key", "line_no", "customerID", F.lit(None).cast("array<double>").alias("features"),
-            F.lit(None).cast("double").alias("probability"))
-        _write_batch(ok.unionByName(bad), out, batch_id)
+        scored = with_probability(cleaning, classifier, lines)
+        features = F.when(F.col("_complete"), F.col(cleaning.getOrDefault("outputCol"))).alias("features")
+        _write_batch(scored.select("file_key", "line_no", "customerID", features, "probability"), out, batch_id)
 
     query = (watch_folder(spark, landing).writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -86,15 +86,31 @@ def test_upsert_keeps_one_row_per_record(spark, scratch_dir):
 def test_replayed_batch_adds_nothing(spark, scratch_dir):
     root = data_root("odd")
     raw = spark.read.parquet(os.path.join(root, "flight_records.parquet"))
-    target, bad = os.path.join(scratch_dir, "flights"), os.path.join(scratch_dir, "bad")
-    first, second = raw.where(F.col("record_id") % 3 == 0), raw.where(F.col("record_id") % 3 != 0)
-    fs.merge_batch(spark, first, 0, target, bad, 4)
-    fs.merge_batch(spark, second, 1, target, bad, 4)
-    fs.merge_batch(spark, second, 1, target, bad, 4)  # the same batch again, as after a crash
-    fs.merge_batch(spark, raw, 2, target, bad, 4)     # every record delivered once more
-    table = fs.read_flight_table(spark, target)
-    from loom.plans.flights import ingest_flight_records
-    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, ingest_flight_records(spark, root).collect()))
+    landing, target, ckpt = (os.path.join(scratch_dir, name) for name in ("feed", "flights", "ckpt"))
+    raw.repartition(3).write.parquet(landing)
+    fs.upsert_flights(spark, fs.flight_feed(spark, landing, 1), target, f"{scratch_dir}/bad", ckpt)
+    before = sorted(map(tuple, fs.read_flight_table(spark, target).collect()))
+    # Forget that the last batch was finished, as after a crash: it runs again.
+    done = [n for n in os.listdir(f"{ckpt}/clean/commits") if n.isdigit()]
+    last = max(done, key=int)
+    os.remove(f"{ckpt}/clean/commits/{last}")
+    if os.path.exists(f"{ckpt}/clean/commits/.{last}.crc"):
+        os.remove(f"{ckpt}/clean/commits/.{last}.crc")
+    fs.upsert_flights(spark, fs.flight_feed(spark, landing, 1), target, f"{scratch_dir}/bad", ckpt)
+    assert len(done) > 1 and os.path.exists(f"{ckpt}/clean/commits/{last}")
+    assert sorted(map(tuple, fs.read_flight_table(spark, target).collect())) == before
+
+
+def test_files_landed_by_spark_keep_their_keys(spark, scratch_dir, tiny_model):
+    keys = ["incoming/a b+c=d.csv", "incoming/x.csv", "incoming/x.txt", "other/y.csv"]
+    schema = "file_key string, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sc.LANDED_SCHEMA.fields)
+    rows = spark.createDataFrame([(k, *customer(i, f"L{i}", 5 + i, "250")) for k in keys for i in range(3)], schema)
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/scores"
+    sc.land_files(rows, landing)
+    sc.score_arrivals(spark, landing, tiny_model, out, f"{scratch_dir}/ckpt")
+    assert sorted((r.file_key, r.line_no) for r in sc.read_scores(spark, out).collect()) == [(k, i) for k in keys[:2] for i in range(3)]
+    sc.write_score_lines(spark, out, f"{scratch_dir}/lines")
+    assert spark.read.text(f"{scratch_dir}/lines").where("value between '0' and '1.0'").count() == 6
 
 
 def test_new_files_get_one_output_each_and_reruns_replace(spark, scratch_dir, tiny_model):
