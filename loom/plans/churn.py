@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -181,7 +181,7 @@ def box_cox_fit(spark: SparkSession, root: str) -> DataFrame:
     y = box_cox_column("x", lam)
     skews = values.agg(F.skewness("x").alias("skew_before"), F.skewness(y).alias("skew_after"))
     return skews.select(F.lit(n).cast("long").alias("n"), F.lit(lam).alias("lambda"),
-                        F.lit(llf).alias("llf"), "skew_before", "skew_after")
+                        F.lit(llf).cast("double").alias("llf"), "skew_before", "skew_after")
 
 
 def churn_density_fit(spark: SparkSession, root: str, points: int = 50) -> DataFrame:
@@ -308,40 +308,47 @@ def probability_of_churn(df: DataFrame, col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
-def fit_boosted(train: DataFrame, params: dict | None = None, weight_col: str | None = None
-                ) -> GBTClassifier:
+def boosted_trees(params: dict | None = None, weight_col: str | None = None) -> GBTClassifier:
+    """The boosted-tree classifier of the churn jobs. It always trains every round: MLlib stops early
+    when given validation rows, so those are scored round by round afterwards."""
     p = dict(GBT_PARAMS, **(params or {}))
     if weight_col:
         p["weightCol"] = weight_col
-    return GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED,
-                         validationIndicatorCol="is_validation", **p)
+    return GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED, **p)
 
 
 def class_weights(rows: DataFrame) -> Column:
     """A weight per row that gives each class half of the total weight of 'train'."""
     counts = {r["label"]: r["count"] for r in rows.where(F.col("split") == "train")
               .groupBy("label").count().collect()}
+    if not counts.get(0) or not counts.get(1):
+        raise ValueError("the training rows need both churners and stayers")
     total = sum(counts.values())
-    w = {k: total / (2.0 * v) for k, v in counts.items() if v}
-    return F.when(F.col("label") == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0)))
+    return F.when(F.col("label") == 1, F.lit(total / (2.0 * counts[1]))).otherwise(F.lit(total / (2.0 * counts[0])))
 
 
 def train_boosted_pipeline(spark: SparkSession, root: str, params: dict | None = None,
-                           class_weighted: bool = False) -> tuple[PipelineModel, DataFrame]:
-    """Boosted trees on 'train', monitored on 'validation'; returns the scoring pipeline
-    (cleaning stage plus trees) and the prepared rows. Unweighted unless
-    ``class_weighted``, which balances churners and stayers in the training loss."""
-    cleaner, rows = prepared_rows(spark, root)
-    fit_rows = (rows.where(F.col("split").isin("train", "validation"))
-                .withColumn("is_validation", F.col("split") == "validation"))
+                           class_weighted: bool = False, prepared: tuple | None = None
+                           ) -> tuple[PipelineModel, DataFrame]:
+    """Boosted trees on 'train'; returns the scoring pipeline (cleaning stage plus trees) and the
+    prepared rows. Unweighted unless ``class_weighted``, which balances churners and stayers in the
+    training loss. ``prepared`` passes on what ``prepared_rows`` gave before."""
+    cleaner, rows = prepared or prepared_rows(spark, root)
+    train = rows.where(F.col("split") == "train")
     weight_col = None
     if class_weighted:
-        fit_rows = fit_rows.withColumn("weight", class_weights(rows))
-        weight_col = "weight"
-    trees = fit_boosted(fit_rows, params, weight_col).fit(fit_rows)
+        train, weight_col = train.withColumn("weight", class_weights(rows)), "weight"
+    trees = boosted_trees(params, weight_col).fit(train.select("label", "features_vec", *([weight_col] if weight_col else [])))
     return PipelineModel(stages=[cleaner, trees]), rows
 
 
+def write_validation_loss(model: PipelineModel, rows: DataFrame, out: str) -> None:
+    """``(round, validation_log_loss)`` of the 'validation' rows after every boosting round."""
+    losses = model.stages[-1].evaluateEachIteration(rows.where(F.col("split") == "validation"))
+    rows.sparkSession.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],
+                                      "round int, validation_log_loss double").write.mode("overwrite").parquet(out)
+
+
 def save_and_reload(spark: SparkSession, model: PipelineModel, purpose: str) -> PipelineModel:
     path = work_dir(spark, purpose)
     model.write().overwrite().save(path)
@@ -355,8 +362,8 @@ def score_rows(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFr
 
 
 def churn_experiment(spark: SparkSession, root: str) -> DataFrame:
-    """Test-split churn probabilities of boosted trees trained on 'train' and monitored on
-    'validation', scored by the saved and reloaded model.
+    """Test-split churn probabilities of 200 boosted trees trained on 'train', scored by the saved
+    and reloaded model.
     """
     model, rows = train_boosted_pipeline(spark, root)
     reloaded = save_and_reload(spark, model, "churn-gbt")
@@ -378,11 +385,7 @@ def run_churn_experiment(spark: SparkSession, root: str, out: str) -> DataFrame:
     write_table(preds, f"{out}/predictions", replace_all=True)
     write_table(binary_metrics(spark.read.parquet(f"{out}/predictions"), "label", "predicted"),
                 f"{out}/metrics", replace_all=True)
-    validation = rows.where(F.col("split") == "validation")
-    losses = reloaded.stages[-1].evaluateEachIteration(validation)
-    spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],
-                          "round int, validation_log_loss double").write.mode("overwrite").parquet(
-        f"{out}/validation_loss")
+    write_validation_loss(reloaded, rows, f"{out}/validation_loss")
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -462,21 +465,23 @@ TUNING_STAGES = [
 ]
 
 
-def tune_boosted_churn(spark: SparkSession, root: str, folds: int = 3, rounds: int = 10,
-                       stages: list[dict] | None = None, parallelism: int = 4) -> DataFrame:
+def tune_boosted_churn(spark: SparkSession, root: str, folds: int = 5, rounds: int = 10,
+                       stages: list[dict] | None = None, parallelism: int = 4, out: str | None = None) -> DataFrame:
     """Cross-validated staged grid searches scored by average precision; refits the best.
 
     Each stage is an MLlib ``CrossValidator`` over a stratified fold column of the
     'train' split, fitting candidates in parallel. Returns one row per stage and
-    candidate with its mean average precision and whether it won its stage; the
-    final model is refitted on all of 'train' with every stage's winner.
+    candidate with its mean average precision and whether it won its stage. Candidates
+    train ``rounds`` rounds each; the final model is refitted on all of 'train' with every stage's
+    winner and all rounds, saved under ``out`` (by default a new work folder) and loaded again.
+    Its average precision on 'test' is the row of stage 0, whose setting names its folder.
     """
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     stages = stages or TUNING_STAGES
-    _, rows = prepared_rows(spark, root)
+    cleaner, rows = prepared_rows(spark, root)
     train = checkpointed(stratified_folds(rows.where(F.col("split") == "train"), folds))
     best: dict = {"maxIter": rounds}
-    out = []
+    found = []
     for stage_no, grid_spec in enumerate(stages, start=1):
         gbt = GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED, **best)
         builder = ParamGridBuilder()
@@ -489,57 +494,119 @@ def tune_boosted_churn(spark: SparkSession, root: str, folds: int = 3, rounds: i
         winner = max(range(len(grid)), key=lambda i: (fitted.avgMetrics[i], -i))
         for i, params in enumerate(grid):
             setting = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
-            out.append((stage_no, setting, float(fitted.avgMetrics[i]), i == winner))
+            found.append((stage_no, setting, float(fitted.avgMetrics[i]), i == winner))
         best.update({p.name: v for p, v in grid[winner].items()})
-    GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED, **best).fit(train)
-    return spark.createDataFrame(out, "stage int, setting string, mean_average_precision double, "
+    out_path = out or work_dir(spark, "churn-tuned")
+    tuned = boosted_trees(dict(best, maxIter=GBT_PARAMS["maxIter"])).fit(train)
+    PipelineModel(stages=[cleaner, tuned]).write().overwrite().save(out_path)
+    test = PipelineModel.load(out_path).stages[-1].transform(rows.where(F.col("split") == "test"))
+    found.append((0, out_path, AveragePrecisionEvaluator().evaluate(test), True))
+    return spark.createDataFrame(found, "stage int, setting string, mean_average_precision double, "
                                       "chosen boolean")
 
 
-def continue_training_churn(spark: SparkSession, root: str, rounds: int = 20,
-                            step: float = 0.1) -> DataFrame:
-    """Boost a saved model further on new rows without refitting its trees.
-
-    The saved boosted model (trained on 'train') gives each new row a margin F; each
-    further round fits a depth-3 regression tree to the log-loss gradient on the new
-    rows ('validation') and adds ``step`` times its output to the margin. Returns the
-    test rows with their churn probability before and after the extra rounds.
+def train_boosted_churn_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Test-split churn probabilities of class-balanced boosted trees beside those of the plain ones."""
+    return run_weighted_churn(spark, root, work_dir(spark, "churn-weighted"))
+
+
+def run_weighted_churn(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Train both models, save and reload the balanced one; write it, its validation loss, the
+    predictions of both, and their metrics."""
+    prepared = prepared_rows(spark, root)
+    test = prepared[1].where(F.col("split") == "test")
+    plain, _ = train_boosted_pipeline(spark, root, prepared=prepared)
+    weighted, rows = train_boosted_pipeline(spark, root, class_weighted=True, prepared=prepared)
+    weighted.write().overwrite().save(f"{out}/model")
+    weighted = PipelineModel.load(f"{out}/model")
+    write_validation_loss(weighted, rows, f"{out}/validation_loss")
+    found = score_rows(weighted, test, [ID, "label"]).join(
+        score_rows(plain, test, [ID]).withColumnRenamed("probability", "plain_probability"), ID)
+    write_table(found.select(ID, "label", "probability", label_from("probability").alias("predicted"), "plain_probability",
+                             label_from("plain_probability").alias("plain_predicted")), f"{out}/predictions", replace_all=True)
+    found = spark.read.parquet(f"{out}/predictions")
+    long = found.select("label", F.inline(F.array(*(
+        F.struct(F.lit(name).alias("model_name"), F.col(column).alias("predicted"))
+        for name, column in (("weighted", "predicted"), ("plain", "plain_predicted"))))))
+    write_table(binary_metrics(long, "label", "predicted", ["model_name"]), f"{out}/metrics", replace_all=True)
+    return found
+
+
+def continue_boosting(start: GBTClassificationModel, rows: DataFrame, rounds: int, step: float,
+                      depth: int = 3) -> GBTClassificationModel:
+    """``start`` with ``rounds`` more trees, fitted to ``rows``; its own trees stay as they are.
+
+    Each further tree is fitted to the log-loss gradient at the margins reached so far and
+    added with weight ``step``, as in MLlib's own rounds.
     """
-    cleaner, rows = prepared_rows(spark, root)
-    train = rows.where(F.col("split") == "train")
-    base = GBTClassifier(featuresCol="features_vec", labelCol="label", seed=SPLIT_SEED,
-                         maxDepth=3, stepSize=0.1, maxIter=20).fit(train)
-    path = work_dir(spark, "churn-gbt-base")
-    PipelineModel(stages=[cleaner, base]).write().overwrite().save(path)
-    saved = PipelineModel.load(path)
-
-    def margin(df: DataFrame) -> DataFrame:
-        scored = saved.stages[1].transform(df)
-        return scored.withColumn("margin", vector_to_array("rawPrediction")[1]).drop(
-            "rawPrediction", "probability", "prediction")
-
-    new = margin(rows.where(F.col("split") == "validation")).select("features_vec", "label", "margin")
-    test = margin(rows.where(F.col("split") == "test")).select(ID, "label", "features_vec", "margin")
-    test = test.withColumn("margin0", F.col("margin"))
+    spark = rows.sparkSession
+    scored = start.transform(rows.select("features_vec", "label"))
+    now = checkpointed(scored.select("features_vec", "label", vector_to_array("rawPrediction")[1].alias("margin")))
     y = 2 * F.col("label") - 1
-    trees = []
+    trees, weights = list(start.trees), list(start.treeWeights)
     for r in range(rounds):
-        grad = 4 * y / (1 + F.exp(2 * y * F.col("margin")))
-        tree = DecisionTreeRegressor(featuresCol="features_vec", labelCol="target", maxDepth=3,
-                                     seed=SPLIT_SEED + r).fit(new.withColumn("target", grad))
+        target = 4 * y / (1 + F.exp(2 * y * F.col("margin")))
+        tree = DecisionTreeRegressor(featuresCol="features_vec", labelCol="target", maxDepth=depth,
+                                     seed=SPLIT_SEED + r).fit(now.withColumn("target", target))
         trees.append(tree)
-        new = tree.transform(new).withColumn("margin", F.col("margin") + step * F.col("prediction")).drop("prediction")
-        test = tree.transform(test).withColumn("margin", F.col("margin") + step * F.col("prediction")).drop("prediction")
+        weights.append(step)
+        now = tree.transform(now).withColumn("margin", F.col("margin") + step * F.col("prediction")).drop("prediction")
         if r % 5 == 4:
-            # Cut the growing lineage of both margin tables in shared storage.
-            new, test = checkpointed(new), checkpointed(test)
-    return test.select(ID, "label", margin_probability("margin0").alias("probability_before"),
-                       margin_probability("margin").alias("probability_after"))
+            now = checkpointed(now)  # cuts the lineage that grows with every tree
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    tree_array = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    weight_array = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        tree_array[i], weight_array[i] = tree._java_obj, float(weight)
+    built = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{start.uid}_continued", tree_array, weight_array))
+    return built.setFeaturesCol("features_vec")
+
+
+def run_continued_churn(spark: SparkSession, root: str, out: str, rounds: int = 50) -> DataFrame:
+    """Train, save and load the churn model, train it further on 'train', save and load it again; write
+    both models, the validation loss of every round, all customers' scores and the test metrics."""
+    model, rows = train_boosted_pipeline(spark, root)
+    model.write().overwrite().save(f"{out}/start_model")
+    start = PipelineModel.load(f"{out}/start_model")
+    more = continue_boosting(start.stages[-1], rows.where(F.col("split") == "train"), rounds, GBT_PARAMS["stepSize"],
+                             GBT_PARAMS["maxDepth"])
+    PipelineModel(stages=[start.stages[0], more]).write().overwrite().save(f"{out}/model")
+    continued = PipelineModel.load(f"{out}/model")
+    write_validation_loss(continued, rows, f"{out}/validation_loss")
+    before = score_rows(start, rows, [ID, "split", "label"]).withColumnRenamed("probability", "start_probability")
+    found = before.join(score_rows(continued, rows, [ID]), ID)
+    write_table(found.withColumn("predicted", label_from("probability")), f"{out}/predictions", replace_all=True)
+    found = spark.read.parquet(f"{out}/predictions")
+    test = found.where(F.col("split") == "test").select("label", F.inline(F.array(*(
+        F.struct(F.lit(name).alias("model_name"), F.col(column).alias("probability"))
+        for name, column in (("start", "start_probability"), ("continued", "probability")))))).withColumn(
+        "predicted", label_from("probability"))
+    write_table(binary_metrics(test, "label", "predicted", ["model_name"]).join(
+        average_precision(test, "label", "probability", ["model_name"]).select("model_name", "average_precision"), "model_name"),
+        f"{out}/metrics", replace_all=True)
+    return found
 
 
-def margin_probability(margin: str) -> Column:
-    """Churn probability from a boosted-tree margin (MLlib's logistic link, 2F)."""
-    return 1 / (1 + F.exp(-2 * F.col(margin)))
+def score_continued_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's churn probability before and after 50 more rounds of the saved churn model."""
+    return run_continued_churn(spark, root, work_dir(spark, "churn-continued")).select(
+        ID, "split", "label", "start_probability", "probability", "predicted")
+
+
+def continue_training_churn(spark: SparkSession, root: str, rounds: int = 20, step: float = 0.1) -> DataFrame:
+    """Boost a saved model further on new rows without refitting its trees.
+
+    A small model trained on 'train' is saved, loaded, and trained on 'validation' as the new rows.
+    Returns the test rows with their churn probability before and after the extra rounds.
+    """
+    model, rows = train_boosted_pipeline(spark, root, {"stepSize": 0.1, "maxIter": 20})
+    saved = save_and_reload(spark, model, "churn-gbt-base")
+    more = continue_boosting(saved.stages[-1], rows.where(F.col("split") == "validation"), rounds, step)
+    continued = save_and_reload(spark, PipelineModel(stages=[saved.stages[0], more]), "churn-gbt-more")
+    test = rows.where(F.col("split") == "test")
+    before = score_rows(saved, test, [ID, "label"]).withColumnRenamed("probability", "probability_before")
+    return before.join(score_rows(continued, test, [ID]).withColumnRenamed("probability", "probability_after"), ID)
 
 
 # ---------------------------------------------------------------------------
@@ -575,7 +642,7 @@ def compare_churn_models(spark: SparkSession, root: str) -> DataFrame:
     """Scoring models ranked by average precision on the customers every model scored, with F1
     and accuracy.
     """
-    scored = labelled_scores(spark, root)
+    scored = checkpointed(labelled_scores(spark, root))
     # The number of models is a small scalar; customers scored by all of them qualify.
     n_models = load_table(spark, root, "churn_scores").select("model_name").distinct().count()
     per_customer = scored.groupBy(ID).agg(F.count(F.lit(1)).alias("scored_by"))

@@ -2,6 +2,7 @@ import json
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from loom.operators.features import ChurnCleanerModel
@@ -83,7 +84,8 @@ def test_churn_experiment_writes_model_predictions_and_metrics(spark, scratch_di
     metrics = spark.read.parquet(os.path.join(scratch_dir, "metrics")).collect()
     assert len(metrics) == 1 and metrics[0].tp + metrics[0].fp + metrics[0].tn + metrics[0].fn == preds.count()
     losses = spark.read.parquet(os.path.join(scratch_dir, "validation_loss")).count()
-    assert 1 <= losses <= ch.GBT_PARAMS["maxIter"]
+    model = PipelineModel.load(os.path.join(scratch_dir, "model")).stages[-1]
+    assert losses == model.getNumTrees == 200
 
 
 def test_forecast_requests_and_parquet_series(spark, scratch_dir):
