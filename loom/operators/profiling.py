@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loom.operators.relational import bounded_broadcast
+from loom.session import checkpointed
+
 
 def long_form(df: DataFrame, cols: Sequence[str], as_text: bool = True,
               exprs: dict[str, Column] | None = None, keep: Sequence[str] = (),
@@ -212,7 +215,7 @@ def histogram_bins(df: DataFrame, keys: list[str], value: str, weight: str | Non
     """
     w_col = F.col(weight) if weight else F.lit(1)
     v = F.col(value).cast("double")
-    bounds = df.groupBy(*keys).agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    bounds = checkpointed(df.groupBy(*keys).agg(F.min(v).alias("lo"), F.max(v).alias("hi")))
     width = (F.col("hi") - F.col("lo")) / bins
     edges = (bounds.select(*keys, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
              .select(*keys, "bin",
@@ -223,7 +226,7 @@ def histogram_bins(df: DataFrame, keys: list[str], value: str, weight: str | Non
     first_guess = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.lit(bins), F.greatest(F.lit(1),
                 F.floor((v - F.col("lo")) / width).cast("int") + 1)))
-    placed = (df.where(v.isNotNull()).join(F.broadcast(bounds), keys)
+    placed = (df.where(v.isNotNull()).join(bounded_broadcast(bounds), keys)
               .select(*keys, v.alias("_v"), w_col.alias("_w"), first_guess.alias("_b"),
                       width.alias("_width"), "lo", "hi"))
     lower_b = F.col("lo") + (F.col("_b") - 1) * F.col("_width")

@@ -47,11 +47,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    When the deployment names none, ``fallback`` (or a folder under the SQL
-    warehouse, which a cluster keeps on shared storage) is set on the context.
+    When the deployment names none, ``fallback`` is set on the context, or for a session on one machine a
+    folder under the SQL warehouse. On a cluster that folder may be local to the driver, so there it
+    is an error to name none.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not fallback and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = fallback or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_loom_checkpoints"
     if sc.getCheckpointDir() is None:
