@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.llm.tables import read_table, stored
+from loom.llm.tables import most_frequent, read_table, stored
 from loom.llm.words import slices, text_buffer
 
 ORDER = 4
@@ -70,7 +70,7 @@ def _count(languages: list[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
             runs, offsets = character_runs(batch.column("text"))
             spoken = np.repeat(pd.Index(languages).get_indexer(batch.column("lang").to_pylist()), np.diff(offsets))
             for k in np.unique(spoken):
@@ -125,22 +125,14 @@ def learn(labelled: DataFrame, most_runs: int = MOST_RUNS) -> dict[str, KneserNe
     languages = sorted(r.lang for r in spoken.select("lang").distinct().collect())
     counts = stored(spoken.select("text", "lang").mapInArrow(_count(languages), "language int, run long, n long")
                     .groupBy("language", "run").agg(F.sum("n").alias("n")), "character-runs")
-    # Runs by frequency class, from the most frequent: the classes that fit into the model.
-    classes = counts.groupBy(F.floor(F.log2("n")).alias("c")).agg(F.count(F.lit(1)).alias("runs")).collect()
-    least, size = 0, 0
-    for c, runs in sorted(classes, reverse=True):
-        size += runs
-        if size > most_runs:
-            least = 2 ** (c + 1)
-            break
-    table = counts.where(F.col("n") >= least).toPandas()
+    table = most_frequent(counts, most_runs).toPandas()
     return {languages[k]: KneserNey(part["run"].to_numpy().view(np.uint64), part["n"].to_numpy())
             for k, part in table.groupby("language")}
 
 
 def _score(models: list[KneserNey]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
             runs, offsets = character_runs(batch.column("text"))
             which, distinct = pd.factorize(runs)
             length = np.diff(offsets)

@@ -107,7 +107,7 @@ def hash_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> tupl
     return hashes, offsets, starts
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``most_bytes`` of text each, one row at least."""
     if not len(batch):
         return

@@ -38,7 +38,7 @@ def test_word_baseline_matches_direct_count(make_documents, odd_rows):
 
 def test_next_byte_chances_sum_to_one():
     rng = np.random.default_rng(0)
-    mixer = ContextMixer(rng.integers(0, 40, (3, len(CONTEXTS), 1 << CELL_BITS), dtype=np.uint8))
+    mixer = ContextMixer(rng.integers(0, 1 << 24, (len(CONTEXTS), 1 << CELL_BITS), dtype=np.uint32))
     mixer.learn(byte_runs(pa.array([prose(random.Random(1), 200)]))[0])
     run = byte_runs(pa.array(["some text"]))[0][4] & ~np.uint64(255)
     assert (2 ** -mixer.bits(run | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
