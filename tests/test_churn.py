@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from loom.operators.features import exact_split, fit_levels, indicator_columns
@@ -258,7 +259,9 @@ def test_tuning_and_continued_boosting(spark):
     root = data_root("sf0.01")
     stages = [{"maxDepth": [2, 3]}, {"stepSize": [0.1, 0.3]}]
     tuned = ch.tune_boosted_churn(spark, root, folds=2, rounds=5, stages=stages).collect()
-    assert len(tuned) == 4
+    assert len(tuned) == 5
+    saved = next(r for r in tuned if r.stage == 0)
+    assert PipelineModel.load(saved.setting).stages[-1].getNumTrees == 200
     for stage in (1, 2):
         rows = [r for r in tuned if r.stage == stage]
         assert sum(r.chosen for r in rows) == 1
@@ -272,6 +275,17 @@ def test_tuning_and_continued_boosting(spark):
     assert any(abs(r.probability_before - r.probability_after) > 1e-9 for r in cont)
 
 
+def test_continued_model_keeps_its_first_trees(spark):
+    model, rows = ch.train_boosted_pipeline(spark, data_root("sf0.01"), {"maxIter": 10, "stepSize": 0.1})
+    train = rows.where(F.col("split") == "train")
+    more = ch.continue_boosting(model.stages[-1], train, 5, 0.1)
+    saved = ch.save_and_reload(spark, PipelineModel(stages=[model.stages[0], more]), "test-continued").stages[-1]
+    assert saved.getNumTrees == 15 and saved.treeWeights[:10] == model.stages[-1].treeWeights
+    losses = saved.evaluateEachIteration(train)
+    assert losses[:10] == pytest.approx(model.stages[-1].evaluateEachIteration(train))
+    assert all(b < a for a, b in zip(losses[9:], losses[10:]))
+
+
 def small_customers(spark, rows):
     # Made-up customer rows for the cleaning cases.
     return spark.createDataFrame(rows, CHURN_CUSTOMERS)
