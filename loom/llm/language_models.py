@@ -167,24 +167,23 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
     languages = list(models)
     scored = stored(texts.mapInArrow(_score(list(models.values())), SCORED), "language-scores")
 
+    side = F.coalesce("held_out", F.lit(False)).alias("held_out")
+    if not languages:
+        return scored.select("doc_id", side, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                             F.lit(None).cast("double").alias("bits_per_character"), F.lit(True).alias("rejected"))
+
+    # What each model needs for its own language's texts, and for those of the other languages.
     known = scored.where(~F.col("held_out") & F.col("lang").isNotNull() & (F.col("characters") > 0))
-    own = {k: F.avg(F.when(F.col("lang") == name, F.col("bits")[k])) for k, name in enumerate(languages)}
-    other = {k: F.avg(F.when(F.col("lang") != name, F.col("bits")[k])) for k, name in enumerate(languages)}
-    means = known.agg(*(x.alias(f"{kind}{k}") for kind, by in (("own", own), ("other", other)) for k, x in by.items())
-                      ).first() if languages else None
-    usual = [means[f"own{k}"] or 0.0 for k in own]
+    means = known.agg(*(F.avg(F.when(same, F.col("bits")[k])).alias(f"{kind}{k}") for k, name in enumerate(languages)
+                        for kind, same in (("own", F.col("lang") == name), ("other", F.col("lang") != name)))).first()
+    usual = [means[f"own{k}"] or 0.0 for k in range(len(languages))]
     limits = [u + 0.75 * ((means[f"other{k}"] or 16.0) - u) for k, u in enumerate(usual)]
-
     pick = lambda values: F.when(F.col("best").isNotNull(), F.element_at(F.array(*map(F.lit, values)), F.col("best") + 1))
-    if not languages:
-        return scored.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"),
-                             F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
-                             F.lit(None).cast("double").alias("bits_per_character"), F.lit(True).alias("rejected"))
     lowest = F.array_min("bits")
     weights = F.aggregate("bits", F.lit(0.0), lambda total, b: total + F.pow(F.lit(2.0), 20 * (lowest - b)))
     judged = (lowest * F.col("characters") + pick(usual) * PRIOR_CHARACTERS) / (F.col("characters") + PRIOR_CHARACTERS)
     return scored.select(
-        "doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"),
+        "doc_id", side,
         F.coalesce(pick(languages), F.lit(UNKNOWN)).alias("lang_pred"),
         F.when(F.col("best").isNull(), 0.0).otherwise(1 / weights).alias("score"),
         F.when(F.col("best").isNotNull(), lowest).alias("bits_per_character"),

@@ -33,8 +33,9 @@ RULES = [
 ]
 KINDS = [kind for kind, *_ in RULES]
 
-FINDING = "kind string, start long, stop long"
-SCANNED = f"blob binary, version int, findings array<struct<{FINDING.replace(' ', ':').replace(',:', ',')}>>"
+_COMPILED = [(kind, re.compile(pattern), group, least) for kind, pattern, group, least in RULES]
+
+SCANNED = "blob binary, version int, findings array<struct<kind:string,start:long,stop:long>>"
 
 
 def find_secrets(text: bytes) -> list[dict]:
@@ -51,9 +52,6 @@ def find_secrets(text: bytes) -> list[dict]:
     return [{"kind": kind, "start": at(start), "stop": at(stop)} for start, _, kind, stop in sorted(found)]
 
 
-_COMPILED = [(kind, re.compile(pattern), group, least) for kind, pattern, group, least in RULES]
-
-
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]))
     for batch in (part for whole in batches for part in slices(whole, "text")):
