@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loom.llm.attention_quality import WIDTH, AttentionNetwork, score_quality
-from loom.llm.context_mixing import CELL_BITS, CONTEXTS, ContextMixer, byte_runs, score_texts
+from loom.llm.context_mixing import CONTEXTS, KEY_TYPES, ContextMixer, byte_runs, context_keys, score_texts
 from loom.llm.language_models import character_runs, every_fourth, identify_languages
 from tests.llm.conftest import prose
 
@@ -38,10 +38,13 @@ def test_word_baseline_matches_direct_count(make_documents, odd_rows):
 
 def test_next_byte_chances_sum_to_one():
     rng = np.random.default_rng(0)
-    mixer = ContextMixer(rng.integers(0, 1 << 24, (len(CONTEXTS), 1 << CELL_BITS), dtype=np.uint32))
-    mixer.learn(byte_runs(pa.array([prose(random.Random(1), 200)]))[0])
-    run = byte_runs(pa.array(["some text"]))[0][4] & ~np.uint64(255)
-    assert (2 ** -mixer.bits(run | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
+    runs = byte_runs(pa.array([prose(random.Random(1), 200)]))[0]
+    keys = [np.unique(context_keys(runs, k).astype(kind)) for k, kind in enumerate(KEY_TYPES)]
+    mixer = ContextMixer([(own, rng.integers(0, 256, len(own), dtype=np.uint8)) for own in keys])
+    mixer.learn(runs)
+    for run in (byte_runs(pa.array(["some text"]))[0][4], runs[300]):
+        chances = 2 ** -mixer.bits(run & ~np.uint64(255) | np.arange(256, dtype=np.uint64))
+        assert chances.sum() == pytest.approx(1)
 
 
 def test_mixer_learns_from_the_corpus(make_documents):
@@ -51,6 +54,15 @@ def test_mixer_learns_from_the_corpus(make_documents):
     assert found < 2.6  # letters alone, without any context, take about 4
 
 
+def test_mixer_knows_rare_runs_of_a_large_corpus(make_documents):
+    # Random letters made up for this test: over two million different runs, each met twice in training.
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", dtype=np.uint8)
+    texts = [letters[np.random.default_rng(i).integers(0, 64, 60_000)].tobytes().decode() for i in range(40)]
+    rows = [(i, text) for i, text in enumerate(texts * 2)] + [(100, texts[7][30_000:31_000])]
+    found = score_texts(make_documents(rows), F.col("doc_id") == 100).where("held_out").first()
+    assert found.bits_per_byte < 2  # without these runs, a letter takes 6
+
+
 def test_languages_of_held_out_texts(make_documents, odd_rows):
     rng = random.Random(6)
     sounds = {"aa": ["ta", "ri", "mon", "sel"], "bb": ["ost", "urk", "gri", "ent"], "cc": ["ñao", "lle", "quí", "dad"]}
