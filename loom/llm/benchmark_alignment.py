@@ -1,7 +1,7 @@
-"""Benchmark items inside training documents, found by rare seeds and scored by local alignment.
+"""Benchmark items inside training documents, found by shared word runs and scored by local alignment.
 
-Runs of three words are counted over all documents. Of each benchmark item, the rarest run in every short
-stretch becomes a seed, so an item always has seeds all along, however often it was copied. Wherever
+Every run of three words of a benchmark item is a seed, so an edited copy is found by any three words in a row that
+the edits left alone. Wherever
 a document holds a seed, the words around it are aligned with the item by the Smith-Waterman method, which
 also scores copies with words changed, added or left out.
 """
@@ -19,7 +19,6 @@ from loom.llm.tables import read_table
 from loom.llm.words import hash_words, ngram_hashes, slices
 
 SEED_WORDS = 3
-STRETCH = 6
 # Items searched for in one pass over the documents; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 20_000
 
@@ -45,29 +44,16 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class Benchmark:
-    """The items of one pass: their words, and all their word runs in order of hash."""
+    """The items of one pass: their words, and all their word runs as seeds: ``(hash, item, place)`` in order of hash."""
 
     def __init__(self, ids: list[int], texts: pa.Array):
         words, at, _ = hash_words(texts, lower=True, bare=True)
         self.items = {i: words[a:b] for i, a, b in zip(ids, at[:-1], at[1:]) if b - a >= SEED_WORDS}
-        runs = [ngram_hashes(words, SEED_WORDS) for words in self.items.values()]
-        self._index(np.unique(np.concatenate(runs)) if runs else np.zeros(0, np.uint64))
-
-    def choose_seeds(self, frequency: dict[int, int]) -> None:
-        """Keep the rarest run of every stretch as a seed: ``(hash, item, place)`` in order of hash."""
-        seeds = set()
-        for item, words in self.items.items():
-            runs = ngram_hashes(words, SEED_WORDS).tolist()
-            for at in range(max(1, len(runs) - STRETCH + 1)):
-                place = min(range(at, min(at + STRETCH, len(runs))), key=lambda k: (frequency.get(runs[k], 0), k))
-                seeds.add((runs[place], item, place))
-        self.seeds = sorted(seeds)
-        self._index(np.array([run for run, _, _ in self.seeds], dtype=np.uint64))
-
-    def _index(self, runs: np.ndarray) -> None:
-        self.runs = runs
+        self.seeds = sorted((run, item, place) for item, own in self.items.items()
+                            for place, run in enumerate(ngram_hashes(own, SEED_WORDS).tolist()))
+        self.runs = np.array([run for run, _, _ in self.seeds], dtype=np.uint64)
         self.sieve = np.zeros(1 << 20, dtype=bool)
-        self.sieve[runs >> np.uint64(44)] = True
+        self.sieve[self.runs >> np.uint64(44)] = True
 
     def hits(self, runs: np.ndarray) -> np.ndarray:
         """Positions in ``runs`` whose hash is among those of the benchmark."""
@@ -81,29 +67,25 @@ def _texts(batches: Iterator[pa.RecordBatch]):
         yield batch, words, at, ngram_hashes(words, SEED_WORDS)
 
 
-def _frequencies(benchmark: Benchmark):
-    def run(batches):
-        total = np.zeros(len(benchmark.runs), dtype=np.int64)
-        for _, _, _, runs in _texts(batches):
-            total += np.bincount(np.searchsorted(benchmark.runs, runs[benchmark.hits(runs)]), minlength=len(total))
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(benchmark.runs[met].view(np.int64)), pa.array(total[met])], ["run", "n"])
-    return run
-
-
 def find_items(words: np.ndarray, seeds: list[tuple[int, int]], benchmark: Benchmark, least: float) -> list[tuple]:
     """``(item, score, start, stop)`` of the best alignment of each item found in one text.
 
     ``seeds`` has each place where a seed stands, and its number in ``benchmark.seeds``.
     """
     regions: dict[int, list[list[int]]] = {}
+    everywhere, possible = set(words.tolist()), {}
     for place, k in seeds:
         _, item, offset = benchmark.seeds[k]
         size = len(benchmark.items[item])
+        if item not in possible:
+            # No alignment can match more words than are there.
+            possible[item] = sum(word in everywhere for word in benchmark.items[item].tolist()) >= least * size
+        if not possible[item]:
+            continue
         begin, end = max(0, place - offset - size // 2), min(len(words), place - offset + size + size // 2)
         known = regions.setdefault(item, [])
-        if known and begin <= known[-1][1] and end - known[-1][0] <= 8 * size:
-            known[-1][1] = max(end, known[-1][1])
+        if known and begin <= known[-1][1] and end - min(begin, known[-1][0]) <= 8 * size:
+            known[-1] = [min(begin, known[-1][0]), max(end, known[-1][1])]
         else:
             known.append([begin, end])
     found = []
@@ -111,7 +93,6 @@ def find_items(words: np.ndarray, seeds: list[tuple[int, int]], benchmark: Bench
         wanted, best = benchmark.items[item], (0.0, 0, 0)
         for begin, end in spans:
             passage = words[begin:end]
-            # No alignment can match more words than are there.
             there = set(passage.tolist())
             if sum(word in there for word in wanted.tolist()) >= least * len(wanted):
                 score, stop = local_alignment(wanted, passage)
@@ -165,9 +146,6 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     for k in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id").toArrow()
         searched = Benchmark(some["item_id"].to_pylist(), some["text"])
-        counted = (texts.select("text").mapInArrow(_frequencies(searched), "run long, n long")
-                   .groupBy("run").agg(F.sum("n").alias("n")).toArrow())
-        searched.choose_seeds(dict(zip(counted["run"].to_numpy().view(np.uint64).tolist(), counted["n"].to_pylist())))
         found = found.union(texts.mapInArrow(_aligned(searched, least), ALIGNED))
     return found
 
