@@ -3,7 +3,7 @@
 A model is an interpolated Kneser-Ney model over runs of four characters, learned from all labelled
 texts. Letters are taken in lower case and everything between them counts as one space, so
 layout, digits and symbols don't matter. The models are sorted arrays of packed character runs
-and their values. A text gets the language whose model needs the fewest bits per character;
+and their values. They keep every run, however rare, and so grow with the different runs of the corpus. A text gets the language whose model needs the fewest bits per character;
 it is rejected if even that model fits it about as badly as text of other languages.
 """
 
@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.llm.tables import most_frequent, read_table, stored
+from loom.llm.tables import read_table, stored
 from loom.llm.words import slices, text_buffer
 
 ORDER = 4
-# Character runs kept for all languages together; beyond that the rarest go, and
-# their probability comes from shorter runs.
-MOST_RUNS = 2_000_000
+# Counts that a task gathers before it merges them, and passes them on if most are of different runs.
+GATHERED = 2_000_000
 # Average-length characters that a text is taken to have besides its own when it is judged for
 # rejection, so that a few unusual letters don't reject a very short text.
 PRIOR_CHARACTERS = 20.0
@@ -68,6 +67,11 @@ def _count(languages: list[str]):
     def merged(parts: list[pd.Series]) -> list[pd.Series]:
         return [pd.concat(parts).groupby(level=[0, 1]).sum()] if parts else []
 
+    def rows(part: pd.Series) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part.index.get_level_values(0), pa.int32()), pa.array(part.index.get_level_values(1), pa.int64()),
+             pa.array(part.to_numpy(), pa.int64())], ["language", "run", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in (part for whole in batches for part in slices(whole, "text", 2 << 20)):
@@ -77,12 +81,12 @@ def _count(languages: list[str]):
                 keys, counts = np.unique(runs[spoken == k], return_counts=True)
                 index = pd.MultiIndex.from_arrays([np.full(len(keys), k), keys.view(np.int64)])
                 parts.append(pd.Series(counts, index=index))
-            if sum(map(len, parts)) > MOST_RUNS:
+            if sum(map(len, parts)) > GATHERED:
                 parts = merged(parts)
+                if len(parts[0]) > GATHERED // 2:
+                    yield rows(parts.pop())
         for part in merged(parts):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part.index.get_level_values(0), pa.int32()), pa.array(part.index.get_level_values(1), pa.int64()),
-                 pa.array(part.to_numpy(), pa.int64())], ["language", "run", "n"])
+            yield rows(part)
     return run
 
 
@@ -119,13 +123,13 @@ class KneserNey:
         return -np.log2(chance)
 
 
-def learn(labelled: DataFrame, most_runs: int = MOST_RUNS) -> dict[str, KneserNey]:
+def learn(labelled: DataFrame) -> dict[str, KneserNey]:
     """One model per ``lang`` of ``labelled``, from counts over all its texts."""
     spoken = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     languages = sorted(r.lang for r in spoken.select("lang").distinct().collect())
     counts = stored(spoken.select("text", "lang").mapInArrow(_count(languages), "language int, run long, n long")
                     .groupBy("language", "run").agg(F.sum("n").alias("n")), "character-runs")
-    table = most_frequent(counts, most_runs).toPandas()
+    table = counts.toArrow().to_pandas()
     return {languages[k]: KneserNey(part["run"].to_numpy().view(np.uint64), part["n"].to_numpy())
             for k, part in table.groupby("language")}
 

@@ -79,6 +79,17 @@ def test_languages_of_held_out_texts(make_documents, odd_rows):
     assert identify_languages(make_documents([]), every_fourth()).count() == 0
 
 
+def test_small_language_beside_millions_of_runs(make_documents):
+    # Random characters made up for this test: over two million runs of one language, and one short text of another.
+    def letters(seed, first, kinds, length):
+        return "".join(map(chr, np.random.default_rng(seed).integers(first, first + kinds, length)))
+
+    rows = [(i, letters(i, 0x4E00, 20_000, 60_000), "big") for i in range(40)]
+    rows += [(100, letters(100, 0x10D0, 33, 300), "small"), (101, letters(101, 0x10D0, 33, 100), None)]
+    found = identify_languages(make_documents(rows), F.col("doc_id") == 101).where("held_out").first()
+    assert found.lang_pred == "small" and not found.rejected
+
+
 def test_character_runs_skip_what_is_no_letter():
     runs, at = character_runs(pa.array(["Ab, 9c", "", None, "--"]))
     assert at.tolist() == [0, 4, 4, 4, 4]
