@@ -83,17 +83,18 @@ def word_starts(raw: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACE) -
     return np.flatnonzero(first)
 
 
-def hash_words(texts: pa.Array, lower: bool = False, bare: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, lower: bool = False, bare: bool = False,
+               gaps: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of all texts in order, the n + 1 word offsets of the texts, and word starts.
 
-    ``lower`` makes the letters A-Z count as a-z; ``bare`` makes all ASCII marks separate words. Word starts are byte positions in the
-    texts joined end to end.
+    ``lower`` makes the letters A-Z count as a-z; ``bare`` makes all ASCII marks separate words, and ``gaps``
+    any set of bytes, given as 256 flags. Word starts are byte positions in the texts joined end to end.
     """
     raw, bounds = text_buffer(texts)
-    starts = word_starts(raw, bounds, MARKS if bare else SPACE)
+    values = _VALUES[lower, bare] if gaps is None else _byte_values(lower, gaps)
+    starts = word_starts(raw, bounds, gaps if gaps is not None else MARKS if bare else SPACE)
     offsets = np.searchsorted(starts, bounds)
     hashes = np.empty(len(starts), dtype=np.uint64)
-    values = _VALUES[lower, bare]
     at = 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(starts, starts[at] + PIECE)))
