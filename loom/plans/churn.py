@@ -344,7 +344,9 @@ def train_boosted_pipeline(spark: SparkSession, root: str, params: dict | None =
 
 def write_validation_loss(model: PipelineModel, rows: DataFrame, out: str) -> None:
     """``(round, validation_log_loss)`` of the 'validation' rows after every boosting round."""
-    losses = model.stages[-1].evaluateEachIteration(rows.where(F.col("split") == "validation"))
+    # A model trained with weights looks for them here too; every validation row counts once.
+    held_out = rows.where(F.col("split") == "validation").withColumn("weight", F.lit(1.0))
+    losses = model.stages[-1].evaluateEachIteration(held_out)
     rows.sparkSession.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],
                                       "round int, validation_log_loss double").write.mode("overwrite").parquet(out)
 
@@ -363,14 +365,9 @@ def score_rows(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFr
 
 def churn_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Test-split churn probabilities of 200 boosted trees trained on 'train', scored by the saved
-    and reloaded model.
+    and reloaded model. Predictions, metrics and validation losses are written to a new work folder.
     """
-    model, rows = train_boosted_pipeline(spark, root)
-    reloaded = save_and_reload(spark, model, "churn-gbt")
-    test = rows.where(F.col("split") == "test")
-    scored = score_rows(reloaded, test, [ID, "label"])
-    return scored.select(ID, "label", "probability",
-                         label_from("probability").alias("predicted"))
+    return run_churn_experiment(spark, root, work_dir(spark, "churn-experiment")).select(ID, "label", "probability", "predicted")
 
 
 def run_churn_experiment(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -5,7 +5,10 @@ Files land under a folder; only keys that start with ``incoming/`` and end with
 each micro-batch is scored with a saved pipeline (cleaning stage plus model), and
 results go to a separate output keyed by ``(file_key, line_no)``. The stream's
 checkpoint records which files were processed, and every micro-batch overwrites
-its own output partition, so a replayed batch replaces rather than duplicates.
+its own output partitions, so a replayed batch replaces rather than duplicates.
+
+Files can come again, whole or in part, hours or months later. The scores written so far are the ledger of
+lines already delivered: each batch looks its files up there and scores only lines that are new.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ import re
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loom.session import checkpointed
 from loom.sources.tables import CHURN_PREDICTORS, load_table
 
 PREFIX = "incoming/"
@@ -97,21 +101,42 @@ def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     return with_probability(model.stages[0], model.stages[-1], rows).select(*keep, "probability")
 
 
-def _write_batch(df: DataFrame, out: str, batch_id: int, partition: str = "batch_id") -> None:
-    (df.withColumn(partition, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(out))
+# Scores are kept in this many groups of files, so a batch looks up only the groups its files belong to.
+LEDGER_GROUPS = 64
+
+
+def _ledger(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The table at ``out``, which may not exist yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(out)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out)
+
+
+def _score_once(batch: DataFrame, batch_id: int, out: str, scored) -> None:
+    """Write ``scored(lines)`` for the lines of a batch that no earlier batch has delivered.
+
+    Later batches are left out of the look-up too, so a batch that runs again finds what it found before.
+    """
+    lines = batch.dropDuplicates(["file_key", "line_no"]).withColumn("file_group", F.pmod(F.hash("file_key"), F.lit(LEDGER_GROUPS)))
+    groups = [r[0] for r in lines.select("file_group").distinct().collect()]
+    keys = T.StructType([T.StructField("file_key", T.StringType()), T.StructField("line_no", T.IntegerType()),
+                         T.StructField("file_group", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+    known = _ledger(batch.sparkSession, out, keys).where(F.col("file_group").isin(groups) & (F.col("batch_id") < batch_id))
+    fresh = lines.join(known, ["file_group", "file_key", "line_no"], "left_anti")
+    (scored(fresh).withColumn("file_group", F.pmod(F.hash("file_key"), F.lit(LEDGER_GROUPS))).withColumn("batch_id", F.lit(batch_id))
+     .repartition("file_group").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_group", "batch_id").parquet(out))
 
 
 def score_arrivals(spark: SparkSession, landing: str, model: PipelineModel, out: str,
                    checkpoint: str, max_files: int | None = None) -> None:
-    """Score every accepted line once; runs until the files present now are done.
+    """Score every accepted line once, however often and in whatever parts it is delivered.
 
-    A file is read whole within one micro-batch, so repeated deliveries of a line
-    are removed inside the batch, without keeping state across batches.
+    Runs until the files present now are done. The first delivery of a line counts.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file_key", "line_no"])
-        _write_batch(score(model, lines, ["file_key", "line_no", "customerID"]), out, batch_id)
+        _score_once(batch, batch_id, out, lambda lines: score(model, lines, ["file_key", "line_no", "customerID"]))
 
     query = (watch_folder(spark, landing, max_files).writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -119,23 +144,34 @@ def score_arrivals(spark: SparkSession, landing: str, model: PipelineModel, out:
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch_id")
+    return spark.read.parquet(out).drop("batch_id", "file_group")
+
+
+SCORED_FILES = T.StructType([T.StructField("file_key", T.StringType()), T.StructField("line_no", T.IntegerType()),
+                             T.StructField("customerID", T.StringType()), T.StructField("probability", T.DoubleType()),
+                             T.StructField("source_file", T.StringType())])
 
 
 def score_new_files(spark: SparkSession, landing: str, model: PipelineModel, out: str,
-                    checkpoint: str) -> None:
+                    checkpoint: str, max_files: int | None = None) -> None:
     """Batch-score files that arrived since the last run: one output folder per input file.
 
-    The checkpoint records processed files, so a later run skips them; each file's
-    folder is replaced as a whole, so rerunning a file replaces only its output.
+    The checkpoint records processed files, so a later run skips them. A file that comes again is scored again, and its
+    folder is replaced; lines that only earlier deliveries had stay in it.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         lines = batch.dropDuplicates(["file_key", "line_no"])
-        scored = score(model, lines, ["file_key", "line_no", "customerID"])
-        (scored.withColumn("source_file", F.col("file_key")).write.mode("overwrite")
+        scored = score(model, lines, ["file_key", "line_no", "customerID"]).withColumn("source_file", F.col("file_key"))
+        # Spark's driver has listed the files of this batch, so it can hold their names.
+        files = [r[0] for r in batch.select("file_key").distinct().collect()]
+        earlier = _ledger(spark, out, SCORED_FILES).where(F.col("source_file").isin(files))
+        kept = earlier.join(lines.select("file_key", "line_no"), ["file_key", "line_no"], "left_anti")
+        # Written aside first, as these folders are read and replaced.
+        whole = checkpointed(scored.unionByName(kept))
+        (whole.repartition("source_file").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(out))
 
-    query = (watch_folder(spark, landing).writeStream.foreachBatch(each)
+    query = (watch_folder(spark, landing, max_files).writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -153,21 +189,39 @@ def score_and_merge(spark: SparkSession, rows: DataFrame, model: PipelineModel,
                          "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted"))
 
 
-def write_score_lines(spark: SparkSession, scores: str, out: str) -> None:
-    """Scores as text, one folder per input file and one probability per line, in line order."""
-    rows = spark.read.parquet(scores).select("file_key", "line_no", F.col("probability").cast("string").alias("value"))
-    (rows.repartition("file_key").sortWithinPartitions("file_key", "line_no").select("file_key", F.coalesce("value", F.lit("")).alias("value"))
-     .write.mode("overwrite").partitionBy("file_key").text(out))
+def write_score_files(scores: DataFrame, out: str) -> None:
+    """Scores as plain text: a folder per ``file_key`` with one file, and in it one probability per line, in ``line_no`` order.
+
+    A line without a score is left empty, so positions hold. Only the folders of the files in ``scores`` are replaced. One task writes a
+    file, as the order of its lines asks for; it sorts on disk and holds no file in memory.
+    """
+    lines = scores.select("file_key", "line_no", F.coalesce(F.col("probability").cast("string"), F.lit("")).alias("value"))
+    (lines.repartition("file_key").sortWithinPartitions("file_key", "line_no").select("file_key", "value")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 0).partitionBy("file_key").text(out))
+
+
+def read_score_files(spark: SparkSession, out: str) -> DataFrame:
+    """``(file_key, position, text)`` of every line in the score files, positions from 1.
+
+    Large files are read in blocks. A line's position is its place in the block plus the lines in the blocks before it.
+    """
+    rows = spark.read.text(out).select(file_key_from_path(out).alias("file_key"), F.col("_metadata.file_block_start").alias("_block"),
+                                       F.col("value").alias("text"), F.monotonically_increasing_id().alias("_id"))
+    rows = checkpointed(rows)
+    blocks = rows.groupBy("file_key", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.partitionBy("file_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_key", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return rows.join(offsets, ["file_key", "_block"]).select("file_key", place.cast("int").alias("position"), "text")
 
 
 def clean_and_score(spark: SparkSession, landing: str, cleaning, classifier, out: str,
                     checkpoint: str) -> None:
     """Apply saved cleaning to raw arriving rows, then score; features are kept in the output."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file_key", "line_no"])
-        scored = with_probability(cleaning, classifier, lines)
         features = F.when(F.col("_complete"), F.col(cleaning.getOrDefault("outputCol"))).alias("features")
-        _write_batch(scored.select("file_key", "line_no", "customerID", features, "probability"), out, batch_id)
+        _score_once(batch, batch_id, out, lambda lines: with_probability(cleaning, classifier, lines).select(
+            "file_key", "line_no", "customerID", features, "probability"))
 
     query = (watch_folder(spark, landing).writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -109,7 +109,7 @@ def test_files_landed_by_spark_keep_their_keys(spark, scratch_dir, tiny_model):
     sc.land_files(rows, landing)
     sc.score_arrivals(spark, landing, tiny_model, out, f"{scratch_dir}/ckpt")
     assert sorted((r.file_key, r.line_no) for r in sc.read_scores(spark, out).collect()) == [(k, i) for k in keys[:2] for i in range(3)]
-    sc.write_score_lines(spark, out, f"{scratch_dir}/lines")
+    sc.write_score_files(sc.read_scores(spark, out), f"{scratch_dir}/lines")
     assert spark.read.text(f"{scratch_dir}/lines").where("value between '0' and '1.0'").count() == 6
 
 
@@ -147,3 +147,42 @@ def test_clean_and_score_matches_batch(spark, scratch_dir, tiny_model):
         assert got[k].features == pytest.approx(feats[k])
         assert got[k].probability == pytest.approx(want[k].probability, abs=1e-12)
     assert got[3].features is None and got[3].probability is None  # non-positive charges
+
+
+def test_each_line_is_scored_once_however_it_is_delivered(spark, scratch_dir, tiny_model):
+    """Deliveries come whole, repeated, in parts and late, in several runs; the parts are made up for the test."""
+    landing = os.path.join(scratch_dir, "landing")
+    lines = [customer(i, f"A{i}", i % 20 + 1, "250" if i % 7 else "-1") for i in range(1, 41)]
+    waves = [[("a", lines[:20]), ("b", lines[:5])], [("a", lines[10:30])], [("a", lines), ("b", lines[:5])], [("a", lines[35:]), ("c", lines[:1])]]
+    cleaning, classifier = tiny_model.stages
+    jobs = {"arrivals": lambda out, ckpt: sc.score_arrivals(spark, landing, tiny_model, out, ckpt, max_files=1),
+            "files": lambda out, ckpt: sc.score_new_files(spark, landing, tiny_model, out, ckpt, max_files=1),
+            "cleaned": lambda out, ckpt: sc.clean_and_score(spark, landing, cleaning, classifier, out, ckpt)}
+    schema = "file_key string, " + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sc.LANDED_SCHEMA.fields)
+    for wave in waves:
+        sc.land_files(spark.createDataFrame([(f"incoming/{name}.csv", *row) for name, part in wave for row in part], schema), landing)
+        for name, run in jobs.items():
+            run(f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-checkpoint")
+    want = sorted([("incoming/a.csv", i) for i in range(1, 41)] + [("incoming/b.csv", i) for i in range(1, 6)] + [("incoming/c.csv", 1)])
+    found = {}
+    for name in jobs:
+        rows = spark.read.parquet(f"{scratch_dir}/{name}").collect()
+        assert sorted((r.file_key, r.line_no) for r in rows) == want, name
+        found[name] = {(r.file_key, r.line_no): r.probability for r in rows}
+    assert found["arrivals"] == found["files"] == found["cleaned"]
+
+
+def test_score_files_hold_their_lines_in_order(spark, scratch_dir):
+    rows = [(f"incoming/{name} 1.csv", i, None if i % 5 == 0 else i / 1000) for name, n in (("a", 900), ("b", 1), ("c", 7)) for i in range(n)]
+    scores, out = spark.createDataFrame(rows, "file_key string, line_no int, probability double").repartition(7), f"{scratch_dir}/texts"
+    sc.write_score_files(scores, out)
+    sc.write_score_files(scores.where("file_key like '%c 1%' and line_no < 6"), out)
+    for block in ("128m", "200b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        try:
+            found = sc.read_score_files(spark, out).collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        want = {(key, i + 1, "" if p is None else str(p)) for key, i, p in rows if "c 1" not in key or i < 6}
+        assert {(r.file_key, r.position, r.text) for r in found} == want and len(found) == len(want)
+    assert all(len([f for f in os.listdir(f"{out}/{d}") if f.startswith("part")]) == 1 for d in os.listdir(out) if d.startswith("file_key"))
