@@ -1,23 +1,26 @@
 """A probabilistic forecaster shared by all series of a monthly panel.
 
 One model serves every series: each series' recent history is scaled by
-``1 + mean(|context|)``, so large and small series share coefficients, and the series
-id enters as a category. For each horizon step a ridge regression predicts the
+``1 + mean(|context|)``, so large and small series share coefficients, and each series
+has a level of its own. For each horizon step a ridge regression predicts the
 scaled value from the scaled context, the known covariates of the target month and
 the month of year; the spread of its training residuals gives a Gaussian
-quantile band. Training examples are cut per series with window functions, so
-the panel is never gathered in one place; only coefficients reach the driver.
+quantile band.
+
+The regression is solved exactly. One pass over the training examples adds up products of all features, and
+sums per series. A series' level follows from its sums once the shared coefficients are known, so it is
+eliminated from their equations. These are as many as there are features, and only they reach Spark's driver; the levels
+stay in a table, however many series there are.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
-from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +48,46 @@ def context_frame(cal: DataFrame, item: str, month: str, target: str, context: i
     return rows.select("*", full.alias("_full"), ctx.alias("ctx"), scale.alias("scale")).drop("_ctx")
 
 
-def _leader(w: Window, h: int):
-    def lead(c: Column) -> Column:
-        return F.lead(c, h).over(w)
-    return lead
+SUMS = "h int, cat long, v array<double>"
+_SUMS = pa.schema([("h", pa.int32()), ("cat", pa.int64()), ("v", pa.list_(pa.float64()))])
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(column), -1)
+
+
+def _example_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per step, sums of ``(features, 1, label)`` for every series, and as rows without ``cat`` the sums of their products."""
+    products: dict[int, np.ndarray] = {}
+    for batch in batches:
+        if not len(batch):
+            continue
+        steps, cats, values = np.asarray(batch.column("h")), np.asarray(batch.column("cat")), _matrix(batch.column("v"))
+        for h in np.unique(steps):
+            rows, series = values[steps == h], cats[steps == h]
+            products[h] = products.get(h, 0) + rows.T @ rows
+            found, group = np.unique(series, return_inverse=True)
+            sums = np.zeros((len(found), rows.shape[1]))
+            np.add.at(sums, group, rows)
+            yield pa.record_batch([pa.array([h] * len(found), pa.int32()), pa.array(found), pa.array(list(sums), _SUMS.field("v").type)], schema=_SUMS)
+    for h, total in products.items():
+        yield pa.record_batch([pa.array([h], pa.int32()), pa.array([None], pa.int64()), pa.array([total.ravel()], _SUMS.field("v").type)], schema=_SUMS)
+
+
+def _added_up(products: DataFrame) -> dict[int, np.ndarray]:
+    """The total of the square matrices in ``v``, per step."""
+    cells = products.select("h", F.posexplode("v").alias("at", "x")).groupBy("h", "at").agg(F.sum("x").alias("x")).collect()
+    found: dict[int, dict[int, float]] = {}
+    for r in cells:
+        found.setdefault(r.h, {})[r["at"]] = r.x
+    return {h: np.array([x[i] for i in range(len(x))]).reshape(int(len(x) ** 0.5), -1) for h, x in found.items()}
+
+
+def _shrinkage(rows: np.ndarray | float, n: float, penalty: float) -> np.ndarray | float:
+    """How much of a series' mean residual its level takes up, from its number of examples."""
+    share = rows / n
+    return rows / (rows + penalty * n * share * (1 - share) * n / (n - 1))
 
 
 class PooledForecaster:
@@ -61,48 +100,72 @@ class PooledForecaster:
         self.covariates, self.context, self.horizon, self.reg = list(covariates), context, horizon, reg
 
     def examples(self, cal: DataFrame, usable: Column) -> DataFrame:
-        """``(h, features, label, scale)`` rows: context ending at an origin, value h months later."""
-        ctx = context_frame(cal, self.item, self.month, self.target, self.context, usable)
+        """``(h, cat, v)`` rows: ``v`` is the features at an origin, a 1 and the scaled value h months later."""
+        ctx = context_frame(cal, self.item, self.month, self.target, self.context, usable).withColumn(
+            "_next", usable & F.col(self.target).isNotNull())
         w = Window.partitionBy(self.item).orderBy(self.month)
-        ok_next = usable & F.col(self.target).isNotNull()
-        rows = []
+        ahead = []
         for h in range(1, self.horizon + 1):
-            lead = _leader(w, h)
-            rows.append(ctx.select(
-                F.lit(h).alias("h"), F.col("_full"), lead(ok_next).alias("_ok"), self.cat,
-                _features(F.col("ctx"), F.col("scale"), [lead(F.col(c)) for c in self.covariates],
-                          F.month(lead(F.col(self.month)))).alias("features"),
-                (lead(F.col(self.target)) / F.col("scale")).alias("label"), "scale",
-                months_between(lead(F.col(self.month)), F.col(self.month)).alias("_gap")))
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        return out.where(F.col("_full") & F.col("_ok") & (F.col("_gap") == F.col("h")))
+            later = F.lead(F.struct("_next", self.month, self.target, *self.covariates), h).over(w)
+            ahead.append(F.struct(F.lit(h).alias("h"), later.alias("to")))
+        rows = ctx.withColumn("_ahead", F.array(*ahead)).where("_full").select(
+            F.col(self.cat).cast("long").alias("cat"), self.month, "ctx", "scale", F.explode("_ahead").alias("_a"))
+        to = F.col("_a.to")
+        v = F.concat(_features(F.col("ctx"), F.col("scale"), [to[c] for c in self.covariates], F.month(to[self.month])),
+                     F.array(F.lit(1.0), to[self.target] / F.col("scale")))
+        wanted = to["_next"] & (months_between(to[self.month], F.col(self.month)) == F.col("_a.h"))
+        return rows.where(wanted & F.col("cat").isNotNull()).select(F.col("_a.h").alias("h"), "cat", v.alias("v")).where(~F.exists("v", F.isnull))
 
     def fit(self, cal: DataFrame, usable: Column) -> "PooledForecastModel":
-        # One sparse indicator per series, however many there are; a series unseen in fitting has its own.
-        encoder = OneHotEncoder(inputCols=[self.cat], outputCols=["_series"], dropLast=False, handleInvalid="keep")
-        series = encoder.fit(cal.where(F.col(self.cat).isNotNull()).select(self.cat))
-        ex = checkpointed(with_vector(self.examples(cal, usable), series))
-        models, sigmas = {}, {}
+        sums = checkpointed(self.examples(cal, usable).mapInArrow(_example_sums, SUMS))
+        whole = _added_up(sums.where("cat is null"))
+        missing = [h for h in range(1, self.horizon + 1) if h not in whole or whole[h][-2, -2] < 2]
+        if missing:
+            raise ValueError(f"no series is long enough to learn {missing[0]} months ahead")
+        width = len(whole[1])
+        n = {h: g[-2, -2] for h, g in whole.items()}
+        variance = {h: np.maximum(np.diag(g) - g[-2] ** 2 / n[h], 0) / (n[h] - 1) for h, g in whole.items()}
+        # Features count in units of their own spread, and the penalty in units of the label's.
+        penalty = {h: self.reg / max(v[-1] ** 0.5, 1e-12) for h, v in variance.items()}
+
+        def level_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                steps, rows = np.asarray(batch.column("h")), _matrix(batch.column("v"))
+                for h in np.unique(steps):
+                    own = rows[steps == h]
+                    k = _shrinkage(own[:, -2], n[h], penalty[h])
+                    # What the levels take from the equations, and from the squared residuals.
+                    for part, weight in ((h, k), (-h, 2 * k - k * k)):
+                        total = (own * (weight / own[:, -2])[:, None]).T @ own
+                        yield pa.record_batch([pa.array([part], pa.int32()), pa.array([None], pa.int64()), pa.array([total.ravel()], _SUMS.field("v").type)], schema=_SUMS)
+
+        series = sums.where("cat is not null").groupBy("h", "cat").agg(F.array(*(F.sum(F.col("v")[i]) for i in range(width))).alias("v"))
+        taken = _added_up(series.mapInArrow(level_parts, SUMS))
+        steps = {}
         for h in range(1, self.horizon + 1):
-            lr = LinearRegression(featuresCol="fv", labelCol="label", regParam=self.reg, elasticNetParam=0.0,
-                                  standardization=True, solver="l-bfgs", maxIter=500, tol=1e-9)
-            models[h] = lr.fit(ex.where(F.col("h") == h))
-            sigmas[h] = float(models[h].summary.rootMeanSquaredError)
-        return PooledForecastModel(self, series, models, sigmas)
-
-
-def with_vector(rows: DataFrame, series: OneHotEncoderModel) -> DataFrame:
-    """``fv``: the ``features`` array followed by the sparse indicators of the series."""
-    dense = series.transform(rows.withColumn("_dense", array_to_vector("features")))
-    return VectorAssembler(inputCols=["_dense", "_series"], outputCol="fv").transform(dense).drop("_dense", "_series")
+            # A feature that never changes is left out, like the label in the last place.
+            used = np.append(np.flatnonzero(variance[h][:-2] > 1e-12), width - 2)
+            left = whole[h] - taken[h]
+            equations = left[np.ix_(used, used)] + np.diag(np.where(used < width - 2, n[h] * penalty[h] * variance[h][used], 0))
+            found = np.zeros(width)
+            found[used] = np.linalg.lstsq(equations, left[used, -1], rcond=None)[0]
+            residual = np.append(-found[:-1], 1.0)
+            squares = residual @ (whole[h] - taken[-h]) @ residual
+            steps[h] = {"coefficients": found[:-2].tolist(), "intercept": float(found[-2]), "sigma": float(max(squares, 0) / n[h]) ** 0.5}
+        k = lambda h: _shrinkage(F.col("v")[width - 2], float(n[h]), float(penalty[h]))
+        level = lambda h: k(h) * F.aggregate(F.zip_with("v", F.lit([*(-c for c in steps[h]["coefficients"]), -steps[h]["intercept"], 1.0]), lambda x, c: x * c),
+                                             F.lit(0.0), lambda a, x: a + x) / F.col("v")[width - 2]
+        by_step = F.when(F.col("h") == 1, level(1))
+        for h in range(2, self.horizon + 1):
+            by_step = by_step.when(F.col("h") == h, level(h))
+        return PooledForecastModel(self, steps, checkpointed(series.select("h", "cat", by_step.alias("level"))))
 
 
 class PooledForecastModel:
-    def __init__(self, spec: PooledForecaster, series: OneHotEncoderModel,
-                 models: dict[int, LinearRegressionModel], sigmas: dict[int, float]):
-        self.spec, self.series, self.models, self.sigmas = spec, series, models, sigmas
+    """``steps`` holds each step's coefficients, intercept and sigma; ``levels`` is a table ``(h, cat, level)``."""
+
+    def __init__(self, spec: PooledForecaster, steps: dict[int, dict], levels: DataFrame):
+        self.spec, self.steps, self.levels = spec, steps, levels
 
     def forecast(self, cal: DataFrame, usable: Column, future: DataFrame,
                  quantiles: Sequence[float] = (0.1, 0.5, 0.9)) -> DataFrame:
@@ -110,7 +173,8 @@ class PooledForecastModel:
 
         ``future`` gives ``(item, month, covariates...)`` for the forecast months. The
         context is the last ``context`` usable months; a NULL among them takes the mean
-        of the others. Items with fewer usable months than ``context`` are skipped.
+        of the others. Items with fewer usable months than ``context`` are skipped. An item that the model
+        doesn't know has level 0.
         """
         s = self.spec
         hist = cal.where(usable)
@@ -124,50 +188,39 @@ class PooledForecastModel:
         vals = F.transform("_s", lambda x: x["v"])
         mean_ok = F.aggregate(F.filter(vals, lambda v: v.isNotNull()), F.lit(0.0), lambda a, v: a + v) / \
             F.greatest(F.size(F.filter(vals, lambda v: v.isNotNull())), F.lit(1))
-        ctx = ctx.select(s.item, "origin", s.cat,
+        ctx = ctx.select(s.item, "origin", F.col(s.cat).cast("long").alias("cat"),
                          F.transform(vals, lambda v: F.coalesce(v, mean_ok)).alias("ctx"))
         ctx = ctx.withColumn("scale", 1 + F.aggregate("ctx", F.lit(0.0), lambda a, v: a + F.abs(v)) / s.context)
-        outs = []
-        z = {q: NormalDist().inv_cdf(q) for q in quantiles}
-        for h, model in self.models.items():
-            fut = future.select(s.item, F.col(s.month).alias("_m"), *s.covariates)
-            rows = ctx.withColumn("_m", F.add_months("origin", h)).join(fut, [s.item, "_m"], "left")
-            feats = _features(F.col("ctx"), F.col("scale"),
-                              [F.coalesce(F.col(c), F.lit(0.0)) for c in s.covariates],
-                              F.month("_m"))
-            scored = model.transform(with_vector(rows.withColumn("features", feats), self.series))
-            cols = [F.col(s.item), F.lit(h).cast("int").alias("step"), F.col("_m").alias(s.month)]
-            for q in quantiles:
-                name = f"p{int(round(q * 100))}"
-                cols.append(((F.col("prediction") + z[q] * self.sigmas[h]) * F.col("scale")).alias(name))
-            outs.append(scored.select(*cols))
-        out = outs[0]
-        for o in outs[1:]:
-            out = out.unionByName(o)
-        return out
+        steps = cal.sparkSession.createDataFrame([(h, m["coefficients"], m["intercept"], m["sigma"]) for h, m in self.steps.items()],
+                                                 "h int, _coefficients array<double>, _intercept double, _sigma double")
+        fut = future.select(s.item, F.col(s.month).alias("_m"), *s.covariates)
+        # One row per step of the horizon on the broadcast side.
+        rows = (ctx.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(s.horizon)))).join(F.broadcast(steps), "h")
+                .withColumn("_m", F.add_months("origin", F.col("h"))).join(fut, [s.item, "_m"], "left").join(self.levels, ["h", "cat"], "left"))
+        feats = _features(F.col("ctx"), F.col("scale"), [F.coalesce(F.col(c), F.lit(0.0)) for c in s.covariates], F.month("_m"))
+        shared = F.aggregate(F.zip_with(feats, "_coefficients", lambda x, c: x * c), F.lit(0.0), lambda a, x: a + x)
+        scored = rows.withColumn("_middle", shared + F.col("_intercept") + F.coalesce("level", F.lit(0.0)))
+        bands = [((F.col("_middle") + NormalDist().inv_cdf(q) * F.col("_sigma")) * F.col("scale")).alias(f"p{int(round(q * 100))}") for q in quantiles]
+        return scored.select(s.item, F.col("h").alias("step"), F.col("_m").alias(s.month), *bands)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
+        """``(step, position, coefficient, sigma)``: the intercept at -1, the features from 0, then the levels by series id."""
         rows = []
-        for h, m in self.models.items():
-            rows.append((h, -1, float(m.intercept), self.sigmas[h]))
-            rows += [(h, i, float(c), self.sigmas[h]) for i, c in enumerate(m.coefficients.toArray())]
-        return spark.createDataFrame(rows, "step int, position int, coefficient double, sigma double")
+        for h, m in self.steps.items():
+            rows += [(h, i, float(c), m["sigma"]) for i, c in enumerate([m["intercept"], *m["coefficients"]], -1)]
+        shared = spark.createDataFrame(rows, "step int, position long, coefficient double, sigma double")
+        width = len(self.steps[1]["coefficients"])
+        sigmas = shared.where("position = -1").select("step", "sigma")
+        levels = self.levels.select(F.col("h").alias("step"), (F.col("cat") + width).alias("position"), F.col("level").alias("coefficient"))
+        return shared.union(levels.join(F.broadcast(sigmas), "step").select(*shared.columns))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        for h, m in self.models.items():
-            m.write().overwrite().save(f"{path}/step={h}")
-        self.series.write().overwrite().save(f"{path}/series")
-        meta = {"sigmas": {str(k): v for k, v in self.sigmas.items()},
-                "spec": {"item": self.spec.item, "month": self.spec.month, "target": self.spec.target,
-                         "covariates": self.spec.covariates, "cat": self.spec.cat,
-                         "context": self.spec.context, "horizon": self.spec.horizon,
-                         "reg": self.spec.reg}}
+        self.levels.write.mode("overwrite").parquet(f"{path}/levels")
+        meta = {"steps": self.steps, "spec": {key: getattr(self.spec, key) for key in
+                                              ("item", "month", "target", "covariates", "cat", "context", "horizon", "reg")}}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledForecastModel":
         meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
-        spec = PooledForecaster(**meta["spec"])
-        models = {h: LinearRegressionModel.load(f"{path}/step={h}") for h in range(1, spec.horizon + 1)}
-        series = OneHotEncoderModel.load(f"{path}/series")
-        return cls(spec, series, models, {int(k): v for k, v in meta["sigmas"].items()})
+        return cls(PooledForecaster(**meta["spec"]), {int(h): m for h, m in meta["steps"].items()}, spark.read.parquet(f"{path}/levels"))
