@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loom.session import checkpointed
+
 
 def normalize_columns(df: DataFrame, rename: dict[str, str] | None = None) -> DataFrame:
     """Lower-case names, remove spaces, then apply ``rename``; fail on a name collision."""
@@ -86,11 +88,18 @@ def calendar_index(panel: DataFrame, item: str, month: str, value: str,
 def dense_ids(panel: DataFrame, item: str, month: str) -> DataFrame:
     """``(item, first_month, series_id)``: 0-based ids ordered by first month, then item.
 
-    Ranks one row per item (a bounded dimension), not the panel.
+    Items are sorted in ranges, each by a task of its own. An item's id is its place in its range plus the sizes of the ranges before.
     """
     firsts = panel.groupBy(item).agg(F.min(month).alias("first_month"))
-    w = Window.orderBy("first_month", item)
-    return firsts.select(item, "first_month", (F.row_number().over(w) - 1).cast("int").alias("series_id"))
+    order = ["first_month", item]
+    placed = checkpointed(firsts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each range.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_at") - F.shiftleft("_part", 33)
+    return placed.withColumn("_part", part).join(F.broadcast(offsets), "_part").select(item, "first_month", place.cast("int").alias("series_id"))
 
 
 def from_end(cal: DataFrame, item: str, month: str) -> Column:

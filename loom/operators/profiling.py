@@ -89,17 +89,29 @@ def level_outcomes(df: DataFrame, cols: Sequence[str], outcome: Column) -> DataF
                  F.count_if(F.col("_y") == 0).cast("long").alias("negatives")))
 
 
+def counted_values(rows: DataFrame, value: str, keys: Sequence[str] = (), count: str = "n") -> DataFrame:
+    """``(keys, value, n)``: every distinct non-null value as a double and how often it occurs, stored.
+
+    Fits and quantiles that look at a column many times read this table instead, so the source is scanned once.
+    """
+    v = F.col(value).cast("double")
+    return checkpointed(rows.where(v.isNotNull()).groupBy(*keys, v.alias(value)).agg(F.count(F.lit(1)).alias(count)))
+
+
 def exact_quantiles(long: DataFrame, probs: Sequence[float], key: str = "measure",
-                    value: str = "value", buckets: int = 64) -> DataFrame:
+                    value: str = "value", buckets: int = 64, count: str | None = None) -> DataFrame:
     """``(key, p, q)``: the value at position ``(n-1)p`` of the sorted values, interpolated.
 
+    Rows count as often as their column ``count`` says, if one is named.
+
     Runs as ordinary aggregations and joins: distinct values with their counts are
     cut into range buckets (from approximate quantiles), each bucket is ranked on
     its own, and bucket offsets turn local ranks into global ones. Only one bucket
     of distinct values is ever sorted in one task.
     """
-    vals = long.where(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("v"))
-    counts = vals.groupBy(key, "v").agg(F.count(F.lit(1)).alias("c"))
+    times = F.col(count) if count else F.lit(1)
+    vals = long.where(F.col(value).isNotNull()).select(key, F.col(value).cast("double").alias("v"), times.alias("c"))
+    counts = vals.groupBy(key, "v").agg(F.sum("c").alias("c"))
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(key).agg(
         F.array_distinct(F.percentile_approx("v", cuts, 10000)).alias("bounds"))
@@ -251,58 +263,70 @@ def equal_width_histogram(long: DataFrame, key: str, value: str, bins: int = 10,
 def gaussian_kde_grid(values: DataFrame, key: str, value: str, points: int = 50) -> DataFrame:
     """Kernel density and fitted normal density on an even grid from min to max, per group.
 
-    Bandwidth is Scott's rule ``sd_sample * n^(-1/5)``. Every value row is expanded
-    against the fixed-size grid and reduced by a partial aggregation, so no group's
-    values are ever collected.
+    ``values`` holds each value once, with its number of rows in ``n`` (see ``counted_values``). Bandwidth is Scott's rule
+    ``sd_sample * n^(-1/5)``. Each grid point is one sum over the values, so no group's values are
+    collected and none is repeated for the grid.
     """
-    v = F.col(value)
-    stats = values.where(v.isNotNull()).groupBy(key).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("sd"),
-        F.stddev_samp(v).alias("sd_samp"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-    stats = stats.withColumn("h", F.col("sd_samp") * F.pow(F.col("n"), F.lit(-0.2)))
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                       lambda i: F.struct(i.alias("gi"), (F.col("lo") + i * (F.col("hi") - F.col("lo"))
-                                                          / F.lit(points - 1)).alias("g")))
-    expanded = (values.where(v.isNotNull()).join(F.broadcast(stats), key)
-                .select(key, v.alias("v"), "h", F.explode(grid).alias("gp")))
-    kern = F.exp(-0.5 * F.pow((F.col("gp.g") - F.col("v")) / F.col("h"), 2))
-    sums = expanded.groupBy(key, F.col("gp.gi").alias("grid_index"), F.col("gp.g").alias("x")).agg(
-        F.sum(kern).alias("ksum"))
-    norm_pdf = (F.exp(-0.5 * F.pow((F.col("x") - F.col("mean")) / F.col("sd"), 2))
-                / (F.col("sd") * F.lit(math.sqrt(2 * math.pi))))
-    return sums.join(F.broadcast(stats), key).select(
+    known = values.where(F.col(value).isNotNull())
+    size = F.sum("n")
+    means = known.groupBy(key).agg(size.alias("rows"), (F.sum(F.col("n") * F.col(value)) / size).alias("mean"),
+                                   F.min(value).alias("lo"), F.max(value).alias("hi"))
+    spread = known.join(F.broadcast(means), key).groupBy(key).agg(
+        F.sum(F.col("n") * F.pow(F.col(value) - F.col("mean"), 2)).alias("ss"))
+    stats = checkpointed(means.join(spread, key).select("*", F.sqrt(F.col("ss") / F.col("rows")).alias("sd"), F.when(
+        F.col("rows") > 1, F.sqrt(F.col("ss") / F.nullif(F.col("rows") - 1, F.lit(0))) * F.pow("rows", F.lit(-0.2))).alias("h")))
+    at = lambda i: F.col("lo") + i * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
+    kernel = lambda i: F.exp(-0.5 * F.pow((at(i) - F.col(value)) / F.nullif("h", F.lit(0.0)), 2))
+    sums = known.join(F.broadcast(stats), key).groupBy(key).agg(F.array(*(F.sum(F.col("n") * kernel(i)) for i in range(points))).alias("_sums"))
+    grid = sums.select(key, F.posexplode("_sums").alias("grid_index", "ksum")).join(F.broadcast(stats), key).withColumn("x", at(F.col("grid_index")))
+    norm_pdf = (F.exp(-0.5 * F.pow((F.col("x") - F.col("mean")) / F.nullif("sd", F.lit(0.0)), 2))
+                / (F.nullif("sd", F.lit(0.0)) * F.lit(math.sqrt(2 * math.pi))))
+    return grid.select(
         key, F.col("grid_index").cast("int"), "x",
-        (F.col("ksum") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("kde"),
+        (F.col("ksum") / (F.col("rows") * F.nullif("h", F.lit(0.0)) * F.lit(math.sqrt(2 * math.pi)))).alias("kde"),
         norm_pdf.alias("normal_pdf"), "mean", "sd")
 
 
-def box_cox_lambda(values: DataFrame, value: str, with_llf: bool = True) -> tuple[float, float | None, int]:
+def weighted_skewness(values: DataFrame, columns: dict[str, Column], count: str = "n") -> dict[str, float | None]:
+    """Population skewness of each expression over rows that count ``count`` times; None if all are equal."""
+    n = F.sum(count)
+    means = values.agg(*((F.sum(F.col(count) * c) / n).alias(name) for name, c in columns.items())).first()
+    parts = [F.sum(F.col(count) * F.pow(c - F.lit(means[name]), k)).alias(f"{name}{k}") for name, c in columns.items() for k in (2, 3)]
+    sums = values.agg(n.alias("_rows"), *parts).first()
+    return {name: math.sqrt(sums["_rows"]) * sums[f"{name}3"] / sums[f"{name}2"] ** 1.5 if sums[f"{name}2"] else None for name in columns}
+
+
+def box_cox_lambda(values: DataFrame, value: str, with_llf: bool = True, count: str | None = None) -> tuple[float, float | None, int]:
     """Maximum-likelihood Box-Cox lambda of positive ``value``: ``(lambda, llf, n)``.
 
-    llf(L) = (L-1) sum(ln x) - n/2 ln(var_pop(y_L)). Each pass computes ``var_pop`` for nine
+    llf(L) = (L-1) sum(ln x) - n/2 ln(var_pop(y_L)). Each pass computes the variance for nine
     evenly spaced lambdas in one aggregation; values are divided by their geometric mean to keep powers in
     range. The range doubles until the best lambda lies inside it, then closes in on it, and a
     parabola through the last three points gives the estimate. ``with_llf=False`` skips the pass that
     evaluates the log-likelihood at the final lambda. Values that are all equal give lambda 1.
+
+    The passes read distinct values with their counts: ``values`` itself if it names its ``count`` column, else a stored summary of it.
     """
-    v = F.col(value).cast("double")
-    base = values.where(v.isNotNull()).select(v.alias("x"))
-    first = base.agg(F.count("x").alias("n"), F.sum(F.log("x")).alias("slog"),
+    counted = values if count else counted_values(values, value)
+    base = counted.select(F.col(value).cast("double").alias("x"), F.col(count or "n").alias("c")).where("x is not null")
+    first = base.agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("x")).alias("slog"),
                      F.min("x").alias("mn"), F.max("x").alias("mx")).collect()[0]
-    n, slog = int(first["n"]), float(first["slog"] or 0.0)
+    n, slog = int(first["n"] or 0), float(first["slog"] or 0.0)
     if n == 0:
         raise ValueError("Box-Cox needs at least one value")
     if first["mn"] <= 0:
         raise ValueError("Box-Cox needs positive values")
     log_mean = slog / n
-    scaled = base.select((F.col("x") / F.lit(math.exp(log_mean))).alias("z"))
+    scaled = base.select((F.col("x") / F.lit(math.exp(log_mean))).alias("z"), "c")
 
     def llf(lambdas: list[float]) -> list[float]:
         y = [F.log("z") if abs(lam) < 1e-12 else (F.pow("z", F.lit(lam)) - 1) / F.lit(lam) for lam in lambdas]
-        found = scaled.agg(*(F.var_pop(c).alias(f"v{i}") for i, c in enumerate(y))).first()
+        sums = scaled.agg(*(F.sum(F.col("c") * c).alias(f"s{i}") for i, c in enumerate(y)),
+                          *(F.sum(F.col("c") * c * c).alias(f"q{i}") for i, c in enumerate(y))).first()
+        found = [sums[f"q{i}"] / n - (sums[f"s{i}"] / n) ** 2 for i in range(len(y))]
         # The variance of y on x is that on x / mean times mean^(2 lambda).
         return [(lam - 1) * slog - n / 2 * (math.log(var) + 2 * lam * log_mean)
-                if var and math.isfinite(var) else -math.inf for lam, var in zip(lambdas, found)]
+                if var > 0 and math.isfinite(var) else -math.inf for lam, var in zip(lambdas, found)]
 
     if first["mn"] == first["mx"]:
         return 1.0, None, n

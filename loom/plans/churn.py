@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from loom.functions.columns import label_from, numeric_text
 from loom.operators.features import ChurnCleaner, ChurnCleanerModel, exact_split
 from loom.operators.metrics import average_precision, binary_metrics, class_report
-from loom.operators.profiling import (box_cox_column, box_cox_lambda, describe, distinct_counts,
+from loom.operators.profiling import (box_cox_column, box_cox_lambda, counted_values, describe, distinct_counts,
                                       equal_width_histogram, exact_quantiles,
-                                      gaussian_kde_grid, level_outcomes, long_form,
+                                      gaussian_kde_grid, level_outcomes, long_form, weighted_skewness,
                                       normal_quantile, null_counts, pair_correlations,
                                       t_two_sided_p, value_counts)
 from loom.session import checkpointed, work_dir
@@ -123,11 +123,14 @@ def churn_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_qq_table(spark: SparkSession, root: str) -> DataFrame:
     """Sample quantiles at p = 0.01..0.99, standardised, beside standard normal quantiles."""
-    long = measures_long(spark, root)
+    values = counted_values(measures_long(spark, root), "value", ["measure"])
     probs = [round(i / 100, 2) for i in range(1, 100)]
-    q = exact_quantiles(long, probs)
-    stats = long.where(F.col("value").isNotNull()).groupBy("measure").agg(
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    q = exact_quantiles(values, probs, count="n")
+    n, x = F.sum("n"), F.col("value")
+    means = values.groupBy("measure").agg(n.alias("rows"), (F.sum(F.col("n") * x) / n).alias("mean"))
+    squares = F.sum(F.col("n") * F.pow(x - F.col("mean"), 2))
+    stats = values.join(F.broadcast(means), "measure").groupBy("measure", "mean", "rows").agg(squares.alias("ss")).select(
+        "measure", "mean", F.sqrt(F.col("ss") / F.nullif(F.col("rows") - 1, F.lit(0))).alias("sd"))
     normal = q.sparkSession.createDataFrame([(p, normal_quantile(p)) for p in probs],
                                             "p double, normal_q double")
     return (q.join(F.broadcast(stats), "measure").join(F.broadcast(normal), "p")
@@ -176,25 +179,24 @@ def box_cox_fit(spark: SparkSession, root: str) -> DataFrame:
     """Maximum-likelihood Box-Cox lambda of positive total charges, its log-likelihood and the
     skew before and after.
     """
-    values = positive_charges(spark, root)
-    lam, llf, n = box_cox_lambda(values, "x")
-    y = box_cox_column("x", lam)
-    skews = values.agg(F.skewness("x").alias("skew_before"), F.skewness(y).alias("skew_after"))
-    return skews.select(F.lit(n).cast("long").alias("n"), F.lit(lam).alias("lambda"),
-                        F.lit(llf).cast("double").alias("llf"), "skew_before", "skew_after")
+    values = counted_values(positive_charges(spark, root), "x")
+    lam, llf, n = box_cox_lambda(values, "x", count="n")
+    skews = weighted_skewness(values, {"before": F.col("x"), "after": box_cox_column("x", lam)})
+    return spark.createDataFrame([(n, lam, llf, skews["before"], skews["after"])],
+                                 "n long, lambda double, llf double, skew_before double, skew_after double")
 
 
 def churn_density_fit(spark: SparkSession, root: str, points: int = 50) -> DataFrame:
     """Kernel density and fitted normal density of total charges (raw, logged, Box-Cox) on a
     50-point grid.
     """
-    values = positive_charges(spark, root)
-    lam, _, _ = box_cox_lambda(values, "x", with_llf=False)
-    long = values.select(F.explode(F.array(
+    values = counted_values(positive_charges(spark, root), "x")
+    lam, _, _ = box_cox_lambda(values, "x", with_llf=False, count="n")
+    long = values.select("n", F.explode(F.array(
         F.struct(F.lit("raw").alias("transform"), F.col("x").alias("v")),
         F.struct(F.lit("log").alias("transform"), F.log("x").alias("v")),
         F.struct(F.lit("boxcox").alias("transform"), box_cox_column("x", lam).alias("v")),
-    )).alias("t")).select("t.*")
+    )).alias("t")).select("n", "t.*")
     return gaussian_kde_grid(long, "transform", "v", points)
 
 

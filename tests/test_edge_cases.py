@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from loom.functions.columns import clock_seconds
+from loom.operators.panel import dense_ids
 from loom.operators.profiling import box_cox_lambda, describe
 from loom.operators.stationarity import adf_by_series
 from loom.plans.responses import with_parsed_replies
@@ -46,3 +47,16 @@ def test_box_cox_finds_lambdas_of_any_size(spark, true):
 def test_clock_text_ends_with_its_seconds(spark):
     df = spark.createDataFrame([("09:05:00",), ("09:05:00\n",)], "t string")
     assert [r[0] for r in df.select(clock_seconds("t")).collect()] == [32700, None]
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_series_ids_are_dense_across_ranges(spark, ranges):
+    rows = [(f"item {i * 37 % 200}", f"2010-0{1 + i % 3}-01") for i in range(200)] + [(None, "2010-02-01")]
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    try:
+        found = dense_ids(spark.createDataFrame(rows, "item string, month string"), "item", "month").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    ordered = sorted(found, key=lambda r: r.series_id)
+    assert [r.series_id for r in ordered] == list(range(201))
+    assert [(r.first_month, r["item"] or "") for r in ordered] == sorted((month, item or "") for item, month in rows)
