@@ -36,7 +36,12 @@ def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in one of the languages of the corpus; texts without letters and in other languages go."""
+    """Documents in one of the languages of the corpus; texts without letters and in other languages go.
+
+    If no document names its language, there is nothing to judge by and all stay.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs
     return _without(docs, identify_languages(_keyed(docs), F.lit(False)).where("rejected"))
 
 

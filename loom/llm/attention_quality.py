@@ -19,8 +19,8 @@ from loom.llm.tables import read_table
 from loom.llm.words import slices, text_buffer
 
 PASSAGE_BYTES = 512
-# Labelled documents that the network is fitted on, and passages taken from each of them.
-FIT_DOCUMENTS, FIT_PASSAGES = 8_000, 32
+# Labelled documents that the network is fitted on, with all their passages.
+FIT_DOCUMENTS = 8_000
 HIDDEN, GATES, EPOCHS, BATCH = 24, 12, 30, 64
 
 
@@ -36,15 +36,17 @@ WIDTH = _N * _N
 
 
 def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Passage vectors of all texts, and the n + 1 passage offsets; an empty text has one zero passage."""
+    """Passage vectors of all texts, and the n + 1 passage offsets; an empty text has one zero passage.
+
+    Characters are paired only within a passage, so a text's vectors don't depend on the texts around it.
+    """
     raw, bounds = text_buffer(texts)
     length = np.diff(bounds)
     offsets = np.concatenate([[0], np.cumsum(np.maximum(1, -(-length // PASSAGE_BYTES)))])
     own = np.arange(len(raw)) - np.repeat(bounds[:-1], length)
     passage = np.repeat(offsets[:-1], length) + own // PASSAGE_BYTES
     kinds = _KINDS[raw]
-    pairs = passage * WIDTH + kinds * _N
-    pairs[:-1] += kinds[1:]
+    pairs = (passage[:-1] * WIDTH + kinds[:-1] * _N + kinds[1:])[passage[:-1] == passage[1:]]
     counts = np.bincount(pairs, minlength=offsets[-1] * WIDTH).reshape(-1, WIDTH).astype(np.float32)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)), offsets
 
@@ -112,10 +114,7 @@ class AttentionNetwork:
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole, "text")):
         vectors, offsets = encode(batch.column("text"))
-        bags = []
-        for a, b in zip(offsets[:-1], offsets[1:]):
-            some = np.unique(np.linspace(a, b - 1, FIT_PASSAGES).astype(int))
-            bags.append(vectors[some].astype(np.float16).tobytes())
+        bags = [vectors[a:b].astype(np.float16).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(bags, pa.binary())], ["label", "bag"])
 
 

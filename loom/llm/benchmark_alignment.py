@@ -44,11 +44,12 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class Benchmark:
-    """The items of one pass: their words, and all their word runs as seeds: ``(hash, item, place)`` in order of hash."""
+    """The texts of one pass: their item ids, their words, and all their word runs as seeds: ``(hash, text, place)`` in order of hash."""
 
     def __init__(self, ids: list[int], texts: pa.Array):
         words, at, _ = hash_words(texts, lower=True, bare=True)
-        self.items = {i: words[a:b] for i, a, b in zip(ids, at[:-1], at[1:]) if b - a >= SEED_WORDS}
+        self.ids = ids
+        self.items = {i: words[a:b] for i, (a, b) in enumerate(zip(at[:-1], at[1:])) if b - a >= SEED_WORDS}
         self.seeds = sorted((run, item, place) for item, own in self.items.items()
                             for place, run in enumerate(ngram_hashes(own, SEED_WORDS).tolist()))
         self.runs = np.array([run for run, _, _ in self.seeds], dtype=np.uint64)
@@ -88,7 +89,7 @@ def find_items(words: np.ndarray, seeds: list[tuple[int, int]], benchmark: Bench
             known[-1] = [min(begin, known[-1][0]), max(end, known[-1][1])]
         else:
             known.append([begin, end])
-    found = []
+    found: dict[int, tuple] = {}
     for item, spans in regions.items():
         wanted, best = benchmark.items[item], (0.0, 0, 0)
         for begin, end in spans:
@@ -100,8 +101,8 @@ def find_items(words: np.ndarray, seeds: list[tuple[int, int]], benchmark: Bench
                     start = end - local_alignment(wanted[::-1], passage[::-1])[1]
                     best = score / len(wanted), start, begin + stop
         if best[0] >= least:
-            found.append((item, *best))
-    return found
+            found[benchmark.ids[item]] = max(found.get(benchmark.ids[item], best), best)
+    return [(item, *best) for item, best in found.items()]
 
 
 def _aligned(benchmark: Benchmark, least: float):
@@ -135,16 +136,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     of at least ``least`` are returned. ``start`` and ``stop`` give the passage in words, end exclusive.
 
     Null and empty texts hold nothing. Items of fewer than three words are not searched for. Each repeated
-    row of ``docs`` gets its own findings, a row without an id too; a repeated ``item_id`` counts once.
+    row of ``docs`` gets its own findings, a row without an id too. Of several texts with one ``item_id`` all are searched for, and the
+    best alignment counts.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = (benchmark.where("item_id is not null and text is not null")
-             .groupBy(F.col("item_id").cast("long").alias("item_id")).agg(F.min("text").alias("text")))
+             .select(F.col("item_id").cast("long").alias("item_id"), "text").distinct())
     passes = -(-items.count() // items_per_pass)
     found = spark.createDataFrame([], ALIGNED)
     for k in range(passes):
-        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id").toArrow()
+        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id", "text").toArrow()
         searched = Benchmark(some["item_id"].to_pylist(), some["text"])
         found = found.union(texts.mapInArrow(_aligned(searched, least), ALIGNED))
     return found

@@ -39,6 +39,17 @@ def _symbols() -> np.ndarray:
 
 
 _SYMBOLS = _symbols()
+# Letters beyond 16 bits share the values that no character has: surrogates and those for private use.
+_SPARE, _N_SPARE = 0xD800, 0xF900 - 0xD800
+
+
+def _as_symbols(points: np.ndarray) -> np.ndarray:
+    high = points > 0xFFFF
+    found = _SYMBOLS[np.where(high, SPACE, points)]
+    if high.any():
+        distinct, which = np.unique(points[high], return_inverse=True)
+        found[high] = np.array([_SPARE + ord(c.lower()[0]) % _N_SPARE if c.isalpha() else SPACE for c in map(chr, distinct.tolist())], np.uint64)[which]
+    return found
 
 
 def character_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +57,7 @@ def character_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw, bounds = text_buffer(texts)
     points = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
     at = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[bounds]
-    found = _SYMBOLS[points & 0xFFFF]
+    found = _as_symbols(points)
     # Every text begins behind a space, so a space counts only if it follows a letter.
     begins = at[:-1][at[:-1] < len(found)]
     kept = found != SPACE

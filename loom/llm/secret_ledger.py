@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from loom.llm.tables import read_table, stored
 from loom.llm.words import slices
 
 # Raise this whenever RULES change: blobs are then scanned again.
-RULE_VERSION = 1
+RULE_VERSION = 2
 
 # Kind, pattern over the UTF-8 bytes, the group whose length counts, and its least length. A match
 # that is too short is dropped, and the search goes on behind it. The first three are the
@@ -29,7 +30,7 @@ RULES = [
     ("access", rb"AKIA[A-Z0-9]+", 0, 16),
     ("hex", rb"[0-9a-f]{32,}", 0, 32),
     ("private_key", rb"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]+(?:-----END (?:[A-Z]+ )?PRIVATE KEY-----)?", 0, 60),
-    ("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    ("web_token", rb"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
 ]
 KINDS = [kind for kind, *_ in RULES]
 
@@ -47,8 +48,12 @@ def find_secrets(text: bytes) -> list[dict]:
                 found.append((m.start(), rank, kind, m.end()))
     if not found:
         return []
-    plain = text.isascii()
-    at = (lambda i: i) if plain else (lambda i: len(text[:i].decode()))
+    if text.isascii():
+        at = lambda i: i
+    else:
+        # Code points before each byte, counted once for all hits.
+        before = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80, dtype=np.int32)])
+        at = lambda i: int(before[i])
     return [{"kind": kind, "start": at(start), "stop": at(stop)} for start, _, kind, stop in sorted(found)]
 
 

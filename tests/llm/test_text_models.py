@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loom.llm.attention_quality import WIDTH, AttentionNetwork, score_quality
+from loom.llm import attention_quality
+from loom.llm.attention_quality import PASSAGE_BYTES, WIDTH, AttentionNetwork, encode, score_quality
 from loom.llm.context_mixing import CONTEXTS, KEY_TYPES, ContextMixer, byte_runs, context_keys, score_texts
 from loom.llm.language_models import character_runs, every_fourth, identify_languages
 from tests.llm.conftest import prose
@@ -133,3 +134,30 @@ def test_attention_gradients_match_finite_differences():
         slope = (up - loss()) / 2e-5
         weight[place] = before
         assert slope == pytest.approx(gradient[place], rel=1e-3, abs=1e-7), name
+
+
+def test_text_vectors_depend_on_the_text_alone():
+    texts = ["hello world.", "", "x", "A long text. " * 200, None, "é!"]
+    alone = [encode(pa.array([t], pa.string()))[0] for t in texts]
+    for order in ([0, 1, 2, 3, 4, 5], [5, 3, 4, 0, 2, 1]):
+        vectors, offsets = encode(pa.array([texts[i] for i in order], pa.string()))
+        for i, a, b in zip(order, offsets[:-1], offsets[1:]):
+            assert np.array_equal(vectors[a:b], alone[i])
+
+
+def test_fitting_sees_every_passage(make_documents):
+    """Only the 101st passage of some documents tells their label; the texts are made up for the test."""
+    plain, odd = "plain words here " * 30, "#|*#|*#|*" * 57
+    text = lambda bad: "".join((odd if bad and k == 100 else plain)[:PASSAGE_BYTES] for k in range(150))
+    batch = pa.record_batch([pa.array([text(True), text(False)]), pa.array([0, 1], pa.int32())], names=["text", "label"])
+    bags = next(attention_quality._bags(iter([batch]))).column("bag")
+    assert [len(b.as_py()) // (2 * WIDTH) for b in bags] == [150, 150] and bags[0] != bags[1]
+
+
+def test_letters_beyond_sixteen_bits():
+    adlam, emoji = "\U0001E900\U0001E922 \U0001E923", "\U0001F914 \U0001F600"
+    _, offsets = character_runs(pa.array([adlam, emoji, "ab"]))
+    assert np.diff(offsets).tolist() == [4, 0, 2]
+    upper, _ = character_runs(pa.array(["\U0001E900"]))
+    lower, _ = character_runs(pa.array(["\U0001E922"]))
+    assert upper.tolist() == lower.tolist()
