@@ -74,8 +74,10 @@ def _runs(batch: pa.RecordBatch, longest: int) -> pa.RecordBatch:
         later = np.zeros_like(words)
         later[:-k or None] = np.where(piece[k:] == piece[:-k], words[k:], 0) if k < len(words) else 0
         run.append(later)
-    # Runs with equal first words end up side by side, which also makes them compress well.
-    order = np.argsort((words & ~0xFFFFFFFF) | (mix(sum(w.view(np.uint64) * np.uint64(2 * k + 3) for k, w in enumerate(run))) >> np.uint64(32)).view(np.int64))
+    # Runs with equal first words end up side by side, and among them those with equal second ones, so they compress well.
+    top = lambda hashes, bits: hashes.view(np.uint64) >> np.uint64(64 - bits)
+    whole = mix(sum(w.view(np.uint64) * np.uint64(2 * k + 3) for k, w in enumerate(run)))
+    order = np.argsort(top(words, 24) << np.uint64(40) | top(run[1], 20) << np.uint64(20) | top(whole, 20))
     run = [w[order] for w in run]
     new = _starts_of_groups(run)
     counts = np.diff(np.append(new, len(order)))
