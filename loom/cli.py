@@ -26,7 +26,7 @@ if not __package__:  # started by its path: the package is not on the search pat
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from loom.plans import churn, drift, enrichment, flights, forecasting, responses, sales, scoring
+from loom.plans import churn, drift, enrichment, flights, forecasting, punctuality, responses, review, sales, scoring
 from loom.sources.sinks import tuple_lines
 from loom.streaming import flights as flight_streams
 from loom.streaming import scoring as scoring_streams
@@ -35,11 +35,12 @@ from loom.streaming import scoring as scoring_streams
 def catalog() -> dict[str, Callable]:
     """Every public function of the plans and streams that starts from tables or files."""
     found = {}
-    for module in (scoring_streams, flight_streams, churn, drift, enrichment, flights, forecasting, responses, sales, scoring):
+    for module in (scoring_streams, flight_streams, churn, drift, enrichment, flights, forecasting, punctuality,
+                   responses, review, sales, scoring):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             inputs = list(inspect.signature(function).parameters)[:2]
             if function.__module__ == module.__name__ and name[0] != "_" and inputs in (
-                    ["spark", "root"], ["spark", "landing"], ["spark", "feed"]):
+                    ["spark", "root"], ["spark", "landing"], ["spark", "feed"], ["spark", "export"]):
                 found[name.removesuffix("_query")] = function
     return found
 

@@ -15,7 +15,7 @@ summary meets the registry in a shuffled join. Both plans give the same numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loom.functions.columns import (blank_to_null, clock_seconds, delay_minutes,
@@ -282,8 +282,8 @@ CLEAN_FLIGHT_COLUMNS = ["record_id", "carrier_code", "flight_date", "tail_number
                         "distance", "loaded_at"]
 
 
-def parse_flight_records(raw: DataFrame) -> DataFrame:
-    """Typed flight rows with a ``reject_reason`` (NULL for valid rows).
+def parse_flight_records(raw: DataFrame, *more: str | Column) -> DataFrame:
+    """Typed flight rows with a ``reject_reason`` (NULL for valid rows), and ``more`` columns of the feed.
 
     Dates accept ``YYYY-MM-DD`` and ``YYYY/MM/DD``; clocks become seconds since
     midnight; carrier and tail are trimmed with blank as NULL; a row is valid with a
@@ -301,6 +301,7 @@ def parse_flight_records(raw: DataFrame) -> DataFrame:
         actual.isNull().alias("cancelled"),
         F.when(distance_text.rlike(r"^[0-9]+\z"), distance_text.try_cast("int")).alias("distance"),
         "loaded_at",
+        *more,
     )
     return typed.withColumn("reject_reason", reject_reason())
 

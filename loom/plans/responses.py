@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.plans.sales import item_panel
+from loom.plans.sales import item_panel, ledger
 from loom.sources.sinks import write_table
 from loom.sources.tables import load_table
 
@@ -151,6 +151,22 @@ def forecast_interval_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.avg((y > F.col("p90")).cast("double")).alias("above"))
 
 
+def regional_forecast_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Median forecasts of single products added up per covariate set, region and month, beside actual sales.
+
+    ``compared`` forecasts have an actual amount; ``error_pct`` is that of their sums. Months still to come have none. A series
+    that the ledger doesn't know has no region and is left out.
+    """
+    regions = (ledger(spark, root).where("item is not null").groupBy(F.col("item").alias("series_key"))
+               .agg(F.min("region").alias("region")))
+    both = F.col("actual").isNotNull()
+    totals = forecast_points(spark, root).join(regions, "series_key").groupBy("covariate_set", "region", "month").agg(
+        F.count(F.lit(1)).alias("series"), F.sum("p50").alias("forecast"), F.count_if(both).alias("compared"),
+        F.sum(F.when(both, F.col("p50"))).alias("compared_forecast"), F.sum("actual").alias("actual"))
+    error = 100 * F.abs(F.col("actual") - F.col("compared_forecast")) / F.abs("actual")
+    return totals.withColumn("error_pct", F.when(F.abs("actual") >= 0.005, error))
+
+
 def forecast_bands(spark: SparkSession, root: str, history: int = 6) -> DataFrame:
     """Per winning reply: six months of actuals to the history end and the three forecast
     months with p10, p50, p90.

@@ -131,15 +131,21 @@ def read_positional_csv(spark: SparkSession, path: str, positions: dict[int, str
 
 
 def read_csv_table(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
-                   schema: T.StructType | None = None) -> DataFrame:
+                   schema: T.StructType | None = None, multiline: bool = False) -> DataFrame:
     """A headed CSV export (Latin-1 by default) from any Hadoop path.
 
-    With a schema the columns are bound by position and typed as declared;
-    without one, types are inferred in an extra pass over the files.
+    With a schema the columns are found by their header names, in any order, and typed as declared;
+    a value that doesn't fit its type becomes NULL. Without one, types are inferred in an extra pass over
+    the files. Quotes within a quoted value are doubled, and a quoted empty value is empty text, not NULL.
+    ``multiline`` allows line breaks within values; each file is then read by one task.
     """
-    reader = spark.read.option("header", True).option("encoding", encoding)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    # Only a value that isn't there counts as missing: it gets a mark that no text holds.
+    reader = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"').option("nullValue", "\u0000")
+              .option("multiLine", multiline).option("inferSchema", schema is None))
+    df = reader.csv(path)
+    if schema is None:
+        return df
+    return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
