@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loom.llm import attention_quality
 from loom.llm.attention_quality import PASSAGE_BYTES, WIDTH, AttentionNetwork, encode, score_quality
-from loom.llm.context_mixing import CONTEXTS, KEY_TYPES, ContextMixer, byte_runs, context_keys, score_texts
+from loom.llm.context_mixing import CONTEXTS, ContextMixer, _whole_contexts, byte_runs, context_keys, score_texts
 from loom.llm.language_models import character_runs, every_fourth, identify_languages
 from tests.llm.conftest import prose
 
@@ -38,16 +38,36 @@ def test_word_baseline_matches_direct_count(make_documents, odd_rows):
 
 
 def test_next_byte_chances_sum_to_one():
-    rng = np.random.default_rng(0)
-    runs = byte_runs(pa.array([prose(random.Random(1), 200)]))[0]
-    keys = [np.unique(context_keys(runs, k).astype(kind)) for k, kind in enumerate(KEY_TYPES)]
-    mixer = ContextMixer([(own, rng.integers(0, 256, len(own), dtype=np.uint8)) for own in keys])
-    mixer.learn(runs)
+    runs, counts = np.unique(byte_runs(pa.array([prose(random.Random(1), 200)]))[0], return_counts=True)
+    pairs, which = np.unique(context_keys(runs, 0), return_inverse=True)
+    mixer = ContextMixer((pairs, np.bincount(which, counts)))
+    mixer.load(runs, counts)
+    mixer.learn(runs, counts)
     for run in (byte_runs(pa.array(["some text"]))[0][4], runs[300]):
         chances = 2 ** -mixer.bits(run & ~np.uint64(255) | np.arange(256, dtype=np.uint64))
         assert chances.sum() == pytest.approx(1)
 
 
+def test_parts_of_a_task_have_whole_contexts():
+    rng = np.random.default_rng(2)
+    runs = np.unique(rng.integers(0, 40, 3000, dtype=np.uint64) << np.uint64(CONTEXTS[1]) | rng.integers(0, 1 << 30, 3000, dtype=np.uint64))
+    table = pa.table({"key": runs.view(np.int64), "n": np.arange(len(runs)), "met": np.arange(len(runs))})
+    parts = list(_whole_contexts(iter(table.to_batches(max_chunksize=70)), least=200))
+    assert len(parts) > 5 and np.array_equal(np.concatenate([p[0] for p in parts]), runs)
+    assert np.array_equal(np.concatenate([p[1] for p in parts]), np.arange(len(runs)))
+    contexts = [set((p[0] >> np.uint64(CONTEXTS[1])).tolist()) for p in parts]
+    assert sum(map(len, contexts)) == len(set.union(*contexts))
+
+
+def test_joined_code_lengths_equal_those_held_by_tasks(make_documents, odd_rows):
+    rng = random.Random(6)
+    docs = make_documents(odd_rows + [(20 + i, prose(rng, 60)) for i in range(20)])
+    held, joined = (sorted((str(r.doc_id), r.score) for r in score_texts(docs, odd_id(), head_runs=most).collect())
+                    for most in (1_000_000, 50))
+    assert [h[0] for h in held] == [j[0] for j in joined]
+    assert np.allclose([h[1] for h in held], [j[1] for j in joined], rtol=1e-3)
+
+
 def test_mixer_learns_from_the_corpus(make_documents):
     rng = random.Random(4)
     rows = [(i, prose(rng, 150)) for i in range(120)]
