@@ -102,8 +102,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
     sizes = np.bincount([len(x) for x in rows]) if rows else np.array([0, 1])
     same = [x for x in rows if len(x) == sizes.argmax()]
     projection = learn_rotation(np.stack(same)) if same else np.zeros((1, 1))
+    label = classes.schema["label"].dataType.simpleString()
     coded = stored(classes.select("node", "label", F.size("vector").alias("size"), "vector")
-                   .mapInArrow(_coded(projection), "node long, label int, size int, vector array<double>, code long")
+                   .mapInArrow(_coded(projection), f"node long, label {label}, size int, vector array<double>, code long")
                    .drop("vector"), "vector-codes")
 
     flips = F.array(*(F.lit(bit).cast("long") for bit in (0, *(1 << i for i in range(PART_BITS)))))

@@ -96,3 +96,9 @@ def test_vectors_match_comparing_all_pairs(spark):
     right = [r for r in found if r.component_id == expected.get(r.vec_id) and r.n_links == sum(i == r.vec_id for i, _ in linked)]
     assert len(right) >= 0.98 * len(rows) and len(linked) > 200
     assert near_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_labels_of_any_type(spark):
+    rows = [(1, [1.0, 0.0, 2.0], "a"), (2, [1.0, 0.01, 2.0], "a"), (3, [1.0, 0.0, 2.0], "b"), (4, [1.0, 0.0, 2.0], None)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4)}
