@@ -6,7 +6,10 @@ scheduled one, and lands at the first such moment after it left. Time zones are
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,49 +127,100 @@ def tail_conflicts(spark: SparkSession, root: str) -> DataFrame:
 # Parts of a delay
 
 
-def additive_effects(rows: DataFrame, factors: list[str], value: str, penalty: float = 1.0) -> DataFrame:
+def _multiply(vector: np.ndarray):
+    """The equations of :func:`additive_effects` times a vector, one number per place and task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(vector))
+        for batch in batches:
+            lists = batch.column("places")
+            places, times = lists.flatten().to_numpy(), batch.column("times").flatten().to_numpy()
+            row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+            shares = np.bincount(row, times * vector[places], len(batch)) / batch.column("weight").to_numpy()
+            total += np.bincount(places, times * shares[row], len(vector))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector)), pa.int32()), pa.array(total)], ["place", "x"])
+    return run
+
+
+def additive_effects(rows: DataFrame, factors: list[str], value: str, penalty: float = 1.0, tolerance: float = 1e-12) -> DataFrame:
     """``(factor, level, rows, mean, effect)``: ``value`` split into a base and one effect for each level of each factor.
 
     The effects minimise the squared errors plus ``penalty`` times the squared effects, and those of a factor sum to 0. The
-    last factor may have any number of levels: each of its effects follows from the others, so it is eliminated from the
-    equations and stays in Spark. The other factors' levels are held on Spark's driver, as a square matrix; some
-    thousands are fine. Rows with a null factor or value are left out.
+    factor with the most levels may have any number: each of its effects follows from the others, so it is eliminated from
+    the equations and stays in Spark. The rest is solved by conjugate gradients. Each step is one pass over the levels that
+    occur together, and Spark's driver holds a few numbers for each level of the other factors, never a matrix. Rows
+    with a null factor or value are left out.
     """
-    *few, many = factors
+    spark = rows.sparkSession
     # All further steps read these sums: a row per combination of levels.
     cells = checkpointed(rows.dropna(subset=[*factors, value]).groupBy(*[F.col(f).cast("string").alias(f) for f in factors])
-                         .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total")))
-    base = F.struct(F.lit("").alias("factor"), F.lit("").alias("level"))
-    marks = F.array(base, *[F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in few])
-    levels = cells.select("n", "total", F.explode(marks).alias("mark")).groupBy("mark").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect()
-    if not levels:
-        return rows.sparkSession.createDataFrame([], "factor string, level string, rows long, mean double, effect double")
-    place = {tuple(r.mark): i for i, r in enumerate(levels)}
-
-    each = cells.select(many, "n", "total", F.explode(marks).alias("mark")).groupBy(many, "mark").agg(F.sum("n").alias("n"))
-    sums = cells.groupBy(many).agg(F.sum("n").alias("all"), F.sum("total").alias("total"))
-    shares = checkpointed(each.join(sums, many).withColumn("share", F.col("n") / (F.col("all") + penalty)))
-    taken = (shares.select(many, F.col("mark").alias("a"), "share").join(shares.select(many, F.col("mark").alias("b"), "n"), many)
-             .groupBy("a", "b").agg(F.sum(F.col("share") * F.col("n")).alias("x")))
-    together = (cells.select("n", F.explode(marks).alias("a"), marks.alias("others")).select("n", "a", F.explode("others").alias("b"))
-                .groupBy("a", "b").agg(F.sum("n").alias("x")))
-    matrix = np.diag([penalty * (tuple(r.mark) != ("", "")) for r in levels]).astype(float)
-    for sign, products in ((1, together), (-1, taken)):
-        for r in products.collect():
-            matrix[place[tuple(r.a)], place[tuple(r.b)]] += sign * r.x
-    right = np.array([float(r.total) for r in levels])
-    for r in shares.groupBy("mark").agg(F.sum(F.col("share") * F.col("total")).alias("x")).collect():
-        right[place[tuple(r.mark)]] -= r.x
-    solved = np.linalg.solve(matrix, right)
-
-    known = [(*r.mark, r.n, r.total / r.n, float(solved[place[tuple(r.mark)]])) for r in levels]
-    known = rows.sparkSession.createDataFrame(known, "factor string, level string, rows long, mean double, effect double")
-    effects = bounded_broadcast(known.select(F.struct("factor", "level").alias("mark"), "effect"))
-    rest = shares.join(effects, "mark").groupBy(many).agg(
-        F.first("all").alias("rows"), F.first("total").alias("total"), F.sum(F.col("n") * F.col("effect")).alias("explained"))
-    rest = rest.select(F.lit(many).alias("factor"), F.col(many).alias("level"), "rows", (F.col("total") / F.col("rows")).alias("mean"),
-                       ((F.col("total") - F.col("explained")) / (F.col("rows") + penalty)).alias("effect"))
-    return known.where("factor != ''").union(rest)
+                         .agg(F.count(F.lit(1)).alias("n"), F.sum(value).cast("double").alias("total")))
+    sizes = cells.agg(*[F.count_distinct(f).alias(f) for f in factors]).first()
+    many = max(factors, key=lambda f: sizes[f])
+    few = [f for f in factors if f != many]
+    if not sizes[many]:
+        return spark.createDataFrame([], "factor string, level string, rows long, mean double, effect double")
+
+    # Place 0 is the base; each level of the smaller factors has one of the others.
+    marks = F.inline(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in few]))
+    levels = cells.select("n", "total", marks).groupBy("factor", "level").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect()
+    for f in few:
+        placed = spark.createDataFrame([(r.level, i) for i, r in enumerate(levels, 1) if r.factor == f], f"`{f}` string, `{f} place` int")
+        cells = cells.join(bounded_broadcast(placed), f)
+    places = F.array(F.lit(0), *[F.col(f"`{f} place`") for f in few])
+
+    # The equations are a sum over rows: times_i * times_j / weight at (i, j), and times_i * total / weight on the right.
+    joint = cells.groupBy(places.alias("places")).agg(F.sum("n").cast("double").alias("weight"), F.sum("total").alias("total"))
+    joint = joint.select(F.lit(None).cast("string").alias("level"), "places", F.transform("places", lambda _: F.col("weight")).alias("times"), "weight", "total")
+    met = (cells.select(F.col(many).alias("level"), "n", "total", F.explode(places).alias("place")).groupBy("level", "place")
+           .agg(F.sum("n").cast("double").alias("n"), F.sum("total").alias("total")))
+    # What the largest factor explains is taken off, so its rows have negative weights.
+    eliminated = met.groupBy("level").agg(
+        F.collect_list(F.struct("place", "n")).alias("met"), F.max(F.when(F.col("place") == 0, F.col("n"))).alias("all"),
+        F.max(F.when(F.col("place") == 0, F.col("total"))).alias("total"))
+    eliminated = eliminated.select("level", F.col("met.place").alias("places"), F.col("met.n").alias("times"), (-F.col("all") - penalty).alias("weight"), "total")
+    equations = checkpointed(joint.unionByName(eliminated))
+
+    ridge = np.array([0.0] + [penalty] * len(levels))
+    diagonal, left = ridge.copy(), np.zeros(len(ridge))
+    terms = equations.select("weight", "total", F.inline(F.arrays_zip("places", "times")))
+    for r in terms.groupBy("places").agg(F.sum(F.col("times") * F.col("times") / F.col("weight")).alias("square"),
+                                         F.sum(F.col("times") * F.col("total") / F.col("weight")).alias("right")).collect():
+        diagonal[r.places] += r.square
+        left[r.places] = r.right
+    groups = [np.array([i for i, r in enumerate(levels, 1) if r.factor == f]) for f in few]
+
+    def direction(left: np.ndarray) -> np.ndarray:
+        """Where to go next; the effects of each factor keep their sum of 0."""
+        step = left / diagonal
+        for g in groups:
+            step[g] -= step[g].sum() / (1 / diagonal[g]).sum() / diagonal[g]
+        return step
+
+    solved, ahead = np.zeros(len(ridge)), direction(left)
+    along, size = ahead, left @ ahead
+    enough = size * tolerance ** 2
+    for _ in range(1000):
+        if size <= enough:
+            break
+        product = equations.select("places", "times", "weight").mapInArrow(_multiply(along), "place int, x double")
+        product = product.groupBy("place").agg(F.sum("x").alias("x")).orderBy("place").toArrow()["x"].to_numpy() + ridge * along
+        length = size / (along @ product)
+        solved, left = solved + length * along, left - length * product
+        ahead = direction(left)
+        before, size = size, left @ ahead
+        along = ahead + size / before * along
+    else:
+        raise ArithmeticError("the effects did not settle; a larger penalty helps")
+
+    known = spark.createDataFrame([(r.factor, r.level, r.n, r.total / r.n, float(x)) for r, x in zip(levels, solved[1:])],
+                                  "factor string, level string, rows long, mean double, effect double")
+    effects = bounded_broadcast(spark.createDataFrame([(i, float(x)) for i, x in enumerate(solved)], "places int, effect double"))
+    rest = (equations.where("level is not null").select("level", "weight", "total", F.inline(F.arrays_zip("places", "times")))
+            .join(effects, "places").groupBy("level").agg(F.first("weight").alias("weight"), F.first("total").alias("total"),
+                                                         F.sum(F.col("times") * F.col("effect")).alias("explained")))
+    number = F.round(-F.col("weight") - penalty)
+    return known.union(rest.select(F.lit(many), "level", number.cast("long"), F.col("total") / number,
+                                   (F.col("explained") - F.col("total")) / F.col("weight")))
 
 
 def delay_effects(spark: SparkSession, root: str) -> DataFrame:

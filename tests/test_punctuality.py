@@ -51,3 +51,15 @@ def test_effects_match_a_direct_solution(spark):
     for factor in "cho":
         assert abs(sum(r.effect for r in found if r.factor == factor)) < 1e-6
     assert punctuality.additive_effects(spark.createDataFrame([], "c string, h int, o string, y double"), ["c", "h", "o"], "y").count() == 0
+
+
+def test_effects_fetch_a_row_per_level_not_per_pair(spark, monkeypatch):
+    """60 airlines by 50 airports and 2 hours, in either order."""
+    rows = spark.range(6000).selectExpr("id % 60 as c", "id div 60 % 50 as o", "id div 3000 as h", "cast(id * id % 37 as double) as y").localCheckpoint()
+    fetched = []
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(rows), name, lambda self, get=getattr(type(rows), name): fetched.append(len(found := get(self))) or found)
+    results = [{(r.factor, r.level): r.effect for r in punctuality.additive_effects(rows, factors, "y").collect()}
+               for factors in (["c", "o", "h"], ["h", "o", "c"])]
+    assert len(results[0]) == 112 and results[0] == pytest.approx(results[1], abs=1e-6)
+    assert max(fetched) <= 112
