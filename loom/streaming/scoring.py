@@ -69,12 +69,18 @@ def land_files(rows: DataFrame, landing: str) -> None:
      .write.mode("append").partitionBy("file_key").option("header", True).csv(landing))
 
 
+# A micro-batch takes files of this size together, however many they are. Each has fixed costs of seconds.
+BATCH_BYTES = 4 << 30
+
+
 def watch_folder(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Streaming rows of every accepted CSV file under ``landing``, with its ``file_key``."""
+    """Streaming rows of every accepted CSV file under ``landing``, with its ``file_key``.
+
+    A micro-batch takes ``BATCH_BYTES`` of files, or ``max_files`` of them if given.
+    """
     reader = (spark.readStream.schema(LANDED_SCHEMA).option("header", True)
               .option("recursiveFileLookup", True).option("pathGlobFilter", f"*{SUFFIX}"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     rows = reader.csv(landing)
     return rows.select(file_key_from_path(landing).alias("file_key"), *LANDED_SCHEMA.fieldNames()) \
         .where(accepted(F.col("file_key")))
