@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loom.llm import attention_quality
 from loom.llm.attention_quality import PASSAGE_BYTES, WIDTH, AttentionNetwork, encode, score_quality
-from loom.llm.context_mixing import CONTEXTS, ContextMixer, _whole_contexts, byte_runs, context_keys, score_texts
+from loom.llm.context_mixing import CONTEXTS, ContextMixer, _learn, _whole_contexts, byte_runs, context_keys, score_texts
 from loom.llm.language_models import character_runs, every_fourth, identify_languages
 from tests.llm.conftest import prose
 
@@ -68,6 +68,16 @@ def test_joined_code_lengths_equal_those_held_by_tasks(make_documents, odd_rows)
     assert np.allclose([h[1] for h in held], [j[1] for j in joined], rtol=1e-3)
 
 
+def test_weights_are_learned_from_every_run_of_the_training_texts(monkeypatch):
+    runs, times = np.unique(byte_runs(pa.array([prose(random.Random(8), 300)]))[0], return_counts=True)
+    trained = np.where(np.arange(len(runs)) % 5 == 0, 0, times)  # every fifth is met in held-out texts only
+    learned = []
+    monkeypatch.setattr(ContextMixer, "learn", lambda self, some, counts: learned.extend(zip(some.tolist(), counts.tolist())))
+    table = pa.table({"key": runs.view(np.int64), "n": trained, "met": times})
+    list(_learn((np.zeros(0, np.uint64), np.zeros(0)))(iter(table.to_batches())))
+    assert sorted(learned) == [(r, n) for r, n in zip(runs.tolist(), trained.tolist()) if n]
+
+
 def test_mixer_learns_from_the_corpus(make_documents):
     rng = random.Random(4)
     rows = [(i, prose(rng, 150)) for i in range(120)]
