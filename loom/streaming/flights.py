@@ -18,15 +18,19 @@ from loom.plans.flights import CLEAN_FLIGHT_COLUMNS, parse_flight_records, year_
 from loom.sources.tables import FLIGHT_RECORDS
 
 
+# A micro-batch takes files of this size together, however many they are: each commits all partitions of the state.
+BATCH_BYTES = 4 << 30
 # Keeps stream state on local disk rather than in memory, with copies in the checkpoint.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def flight_feed(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Streaming flight records from Parquet files landing anywhere below ``landing``."""
+    """Streaming flight records from Parquet files landing anywhere below ``landing``.
+
+    A micro-batch takes ``BATCH_BYTES`` of files, or ``max_files`` of them if given.
+    """
     reader = spark.readStream.schema(FLIGHT_RECORDS).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(landing)
 
 
