@@ -343,3 +343,16 @@ def test_class_weighting_raises_predicted_churners(spark):
         return scored.where(F.col("probability") >= 0.5).count()
 
     assert positives(weighted) >= positives(plain)
+
+
+def test_trees_are_fitted_to_rows_prepared_once(spark, monkeypatch):
+    """MLlib reads its input several times, so it must not be the whole preparation each time."""
+    plans = []
+
+    class Trees:
+        def fit(self, rows):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(ch, "boosted_trees", lambda *_: Trees())
+    ch.train_boosted_pipeline(spark, data_root("sf0.001"))
+    assert len(plans) == 1 and "Window" not in plans[0] and "Join" not in plans[0]
