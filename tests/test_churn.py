@@ -254,6 +254,15 @@ def test_saved_pipeline_scores_identically(spark):
     assert all(abs(before[k] - after[k]) <= 1e-12 for k in before)
 
 
+def test_training_rows_are_dealt_evenly_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for parts, expected in ((1, cores), (cores + 1, cores), (2 * cores + 1, 2 * cores)):
+        kept = ch.training_rows(spark.range(0, 1000, 1, parts))
+        sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == expected and max(sizes) - min(sizes) <= parts
+        assert sorted(r.id for r in kept.collect()) == list(range(1000))
+
+
 @pytest.mark.slow
 def test_tuning_and_continued_boosting(spark):
     root = data_root("sf0.01")
