@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from loom.operators.features import exact_split, fit_levels, indicator_columns
@@ -284,6 +285,22 @@ def test_tuning_and_continued_boosting(spark):
     assert any(abs(r.probability_before - r.probability_after) > 1e-9 for r in cont)
 
 
+@pytest.mark.slow
+def test_tuning_trains_equal_settings_once(spark, monkeypatch):
+    trained = []
+    fit = CrossValidator.fit
+    monkeypatch.setattr(CrossValidator, "fit", lambda cv, rows: trained.append(len(cv.getEstimatorParamMaps())) or fit(cv, rows))
+    monkeypatch.setitem(ch.GBT_PARAMS, "maxIter", 3)
+    # 0.1 is the default rate, so the second search holds the first one's winner again.
+    stages = [{"maxDepth": [1, 2]}, {"stepSize": [0.1, 0.3]}, {"stepSize": [0.1, 0.3]}]
+    tuned = ch.tune_boosted_churn(spark, data_root("sf0.01"), folds=2, rounds=2, stages=stages).collect()
+    assert trained == [2, 1]
+    assert [sum(r.stage == s for r in tuned) for s in (0, 1, 2, 3)] == [1, 2, 2, 2]
+    winner = next(r for r in tuned if r.stage == 1 and r.chosen)
+    again = next(r for r in tuned if r.stage == 2 and r.setting == "stepSize=0.1")
+    assert again.mean_average_precision == winner.mean_average_precision
+
+
 def test_continued_model_keeps_its_first_trees(spark):
     model, rows = ch.train_boosted_pipeline(spark, data_root("sf0.01"), {"maxIter": 10, "stepSize": 0.1})
     train = rows.where(F.col("split") == "train")
