@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loom.llm import attention_quality
 from loom.llm.attention_quality import PASSAGE_BYTES, WIDTH, AttentionNetwork, encode, score_quality
-from loom.llm.context_mixing import CONTEXTS, ContextMixer, _whole_contexts, byte_runs, context_keys, score_texts
+from loom.llm.context_mixing import CONTEXTS, ContextMixer, _gather, _Head, _whole_contexts, byte_runs, context_keys, score_texts
 from loom.llm.language_models import character_runs, every_fourth, identify_languages
 from tests.llm.conftest import prose
 
@@ -59,6 +59,30 @@ def test_parts_of_a_task_have_whole_contexts():
     assert sum(map(len, contexts)) == len(set.union(*contexts))
 
 
+def test_a_task_hands_on_each_run_once():
+    # Random letters made up for this test, each text once to learn from and once held out.
+    texts = [np.random.default_rng(i).integers(97, 123, 300_000, dtype=np.uint8).tobytes().decode() for i in range(8)] * 2
+    batch = pa.record_batch({"text": texts, "held_out": [i >= 8 for i in range(16)]})
+    found = pa.Table.from_batches(_gather(iter(batch.slice(i, 1) for i in range(16)))).to_pandas()
+    found = found[found.kind == 1].sort_values("key")
+    runs, counts = np.unique(byte_runs(pa.array(texts[:8]))[0].view(np.int64), return_counts=True)
+    assert len(runs) > 2_000_000 and np.array_equal(found.key, runs)
+    assert np.array_equal(found.n, counts) and np.array_equal(found.met, 2 * counts)
+
+
+def test_frequent_keys_are_found_whatever_their_bits():
+    rng = np.random.default_rng(5)
+    keys = np.unique(np.concatenate([np.arange(300, dtype=np.uint64), np.arange(64, dtype=np.uint64) << np.uint64(58),
+                                     rng.integers(0, 1 << 63, 3000, dtype=np.uint64)]))
+    for held in (keys[:0], keys[1:2], keys[::2], keys[1::2]):
+        values = dict(zip(held.tolist(), rng.random(len(held)).tolist()))
+        head = _Head(*(pa.chunked_array([pa.array(x)]) for x in (held.view(np.int64), np.array([*values.values()]), rng.integers(1, 9, len(held)))))
+        found, sums, others = head.sums(keys, np.arange(0, len(keys) + 1))
+        assert found.tolist() == [k in values for k in keys.tolist()]
+        assert sums.tolist() == [values.get(k, 0) for k in keys.tolist()]
+        assert others.to_pylist() == [[] if k in values else [signed] for k, signed in zip(keys.tolist(), keys.view(np.int64).tolist())]
+
+
 def test_joined_code_lengths_equal_those_held_by_tasks(make_documents, odd_rows):
     rng = random.Random(6)
     docs = make_documents(odd_rows + [(20 + i, prose(rng, 60)) for i in range(20)])
