tail_conflicts: send each flight once to its tail and day

Symptom: tail_conflicts shuffled eight times as much data as it read.
Evidence: On 2.4 million feed rows (0.07 GB) it wrote 559 MB of shuffle data and read 642 MB. Flights were regrouped by tail and times, by day, by times again and, as take-offs and landings, twice more.
Fix: Flights go to their tail and day once. One ordered pass over departures and landings there gives both the flights in conflict and the peak; after that only sums and lone flights over midnight move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1216 -> 817 s, shuffle 5.90 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 32 -> 45 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 5739 -> 3000 s, shuffle 37.34 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 1174 -> 671 MB; with hot keys, at 1 GB of input CPU 1259 -> 710 s, shuffle 5.91 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 839 -> 537 MB.

@@ -93,29 +93,30 @@ def missed_connections(spark: SparkSession, root: str) -> DataFrame:
 def overlapping_flights(flights: DataFrame) -> DataFrame:
     """``(tail_number, flights, conflicting, peak)`` for tails that were on several flights at one moment.
 
-    A flight lasts a day at most, so it is cut at midnight and compared within each day. This also splits placeholders, which
-    may stand for a large part of all flights.
+    A flight lasts a day at most. It is compared with the others of its tail on each day that it touches, one or two. This
+    also splits placeholders, which may stand for a large part of all flights.
     """
-    flown = (flights.where("tail_number is not null and landed is not null").groupBy("tail_number", "left", "landed")
-             .agg(F.count(F.lit(1)).alias("n")))
-    day = F.explode(F.sequence(F.floor(F.col("left") / DAY), F.floor((F.col("landed") - 1) / DAY)))
-    parts = flown.withColumn("day", day).withColumn("start", F.greatest("left", F.col("day") * DAY)).withColumn(
-        "stop", F.least("landed", (F.col("day") + 1) * DAY))
-
-    by_start = Window.partitionBy("tail_number", "day").orderBy("start", "stop")
-    earlier = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    meets = (F.col("n") > 1) | F.coalesce(earlier > F.col("start"), F.lit(False)) | F.coalesce(
-        F.lead("start").over(by_start) < F.col("stop"), F.lit(False))
-    conflicts = (parts.withColumn("meets", meets).groupBy("tail_number", "left", "landed")
-                 .agg(F.first("n").alias("n"), F.max("meets").alias("meets"))
-                 .groupBy("tail_number").agg(F.sum("n").alias("flights"), F.sum(F.when(F.col("meets"), F.col("n"))).alias("conflicting")))
-
-    changes = (parts.select("tail_number", "day", F.inline(F.array(
-        F.struct(F.col("start").alias("at"), F.col("n").alias("change")), F.struct(F.col("stop").alias("at"), (-F.col("n")).alias("change")))))
-        .groupBy("tail_number", "day", "at").agg(F.sum("change").alias("change")))
-    in_air = F.sum("change").over(Window.partitionBy("tail_number", "day").orderBy("at"))
-    peaks = changes.withColumn("in_air", in_air).groupBy("tail_number").agg(F.max("in_air").alias("peak"))
-    return conflicts.where("conflicting > 0").join(peaks, "tail_number")
+    first_day, last_day = F.floor(F.col("left") / DAY), F.floor((F.col("landed") - 1) / DAY)
+    # Flights are sent to their tail and day before each becomes a departure and a landing, so half as many rows move.
+    seen = (flights.where("tail_number is not null and landed is not null")
+            .select("tail_number", "left", "landed", F.explode(F.sequence(first_day, last_day)).alias("day"))
+            .repartition("tail_number", "day"))
+    event = lambda at, change, overnight: F.struct(at.alias("at"), F.lit(change).alias("change"), overnight.alias("overnight"))
+    events = seen.select("tail_number", "day", F.inline(F.array(
+        event(F.col("left"), 1, first_day < last_day), event(F.col("landed"), -1, F.lit(False)))))
+
+    # At equal times landings come first. A flight is alone if no other is in the air when it leaves and the next event is its landing.
+    in_order = Window.partitionBy("tail_number", "day").orderBy("at", "change")
+    departures = (events.withColumn("in_air", F.sum("change").over(in_order)).withColumn("next", F.lead("change").over(in_order))
+                  .where("change = 1").withColumn("alone", F.expr("in_air = 1 and next = -1")))
+
+    # A flight over midnight has to be alone on both days. It is known by its departure: no other of its tail left just then.
+    counted = departures.groupBy("tail_number", F.when(F.col("alone") & F.col("overnight"), F.col("at")).alias("overnight")).agg(
+        F.count_if(F.floor(F.col("at") / DAY) == F.col("day")).alias("flights"), F.count_if("alone").alias("alone"), F.max("in_air").alias("peak"))
+    alone = F.when(F.col("overnight").isNull(), F.col("alone")).otherwise((F.col("alone") == 2).cast("long"))
+    return (counted.groupBy("tail_number")
+            .agg(F.sum("flights").alias("flights"), (F.sum("flights") - F.sum(alone)).alias("conflicting"), F.max("peak").alias("peak"))
+            .where("conflicting > 0"))
 
 
 def tail_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,46 @@ def test_moments_around_midnight(spark):
     assert [(r.delay, r.landed and r.landed - r.left) for r in found] == [c[3:] for c in cases]
 
 
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_overlaps_match_every_pair_compared(spark):
+    """Flights made up for the test: many around midnight, some with equal times; T0 has half of them."""
+    rng = random.Random(5)
+    rows = [("T0", 0, 86400), ("T0", 86400, 86401), ("lone", 80000, 90000), ("lone", 90000, 172801), ("lone", 172801, 172802), (None, 5, 9), (None, 5, 9), ("T1", 7, None)]
+    for i in range(400):
+        left = 86400 * rng.randrange(-1, 40) + rng.choice([0, 1, 40000, 86399, rng.randrange(86400)])
+        rows.append((f"T{0 if i % 2 else rng.randrange(30)}", left, left + rng.choice([1, 3600, 20000, 86400])))
+    wanted = {}
+    for tail in {t for t, _, _ in rows if t}:
+        own = [(a, b) for t, a, b in rows if t == tail and b is not None]
+        met = [sum(a < d and c < b for c, d in own) for a, b in own]
+        if max(met, default=0) > 1:
+            wanted[tail] = (len(own), sum(m > 1 for m in met), max(sum(c <= a < d for c, d in own) for a, _ in own))
+    found = punctuality.overlapping_flights(spark.createDataFrame(rows, "tail_number string, left long, landed long").repartition(5))
+    assert {r.tail_number: tuple(r)[1:] for r in found.collect()} == wanted and len(wanted) > 9
+
+
+def test_overlaps_move_each_flight_once(spark):
+    """Once to its tail and day; the other two exchanges hold sums."""
+    flights = spark.createDataFrame([("T0", 5, 9)], "tail_number string, left long, landed long")
+    assert exchanges(punctuality.overlapping_flights(flights)) == 3
+
+
+def test_repeated_and_incomplete_flights_of_a_tail(spark):
+    """Flights made up for the test; the first is delivered three times, and those without an id count as one."""
+    rows = [(1, "N1", "10:00:00", "12:00:00")] * 3 + [(2, "N2", "10:00:00", "12:00:00"), (3, " N2 ", "11:00:00", "13:00:00"), (4, "N2", "11:30:00", None),
+            (5, "N2", None, "12:00:00"), (6, " ", "10:00:00", "12:00:00"), (7, "", "10:00:00", "12:00:00"), (8, None, "10:00:00", "12:00:00"),
+            (None, "N3", "10:00:00", "12:00:00"), (None, "N3", "10:00:00", "12:00:00")]
+    given = [dict(record_id=i, carrier_code="AA", flight_date="2004-05-01", tail_number=t, scheduled_departure="10:00:00", actual_departure=d, actual_arrival=a)
+             for i, t, d, a in rows]
+    for more in ([], given):
+        raw = spark.createDataFrame([tuple(r.get(f.name) for f in FLIGHT_RECORDS) for r in more], FLIGHT_RECORDS)
+        found = punctuality.overlapping_flights(punctuality.flight_times(raw)).collect()
+        assert [tuple(r) for r in found] == ([("N2", 2, 2, 2)] if more else [])
+
+
 def test_effects_match_a_direct_solution(spark):
     """One airport has a third of all rows; some levels occur once."""
     rng = random.Random(3)
