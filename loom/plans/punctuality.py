missed_connections: read the flights once and repeat landings less

Symptom: missed_connections shuffled eight times as much data as it read, and read its input twice.
Evidence: On 2.4 million feed rows (0.07 GB) it wrote and read 548 MB of shuffle data and scanned 4.87 million rows. Each landing was sent four or five times, once for each hour in which travellers can leave again.
Fix: Landings and departures come from one list of unique flights. They meet by blocks of four hours, so a landing is sent twice at most, and flights with equal times are merged where they are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1536 -> 939 s, shuffle 5.71 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.40 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 8568 -> 7178 s, shuffle 33.99 -> 14.51 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.42 GB, longest task 44 -> 52 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 1356 -> 1033 s, shuffle 5.67 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.40 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -60,18 +60,31 @@ def connection_report(flights: DataFrame, least: int = 30, most: int = 240) -> D
     Two flights connect if one is scheduled to leave where the other lands, ``least`` to ``most`` minutes after it. The
     connection is missed if fewer than ``least`` minutes are left in fact.
 
-    Flights with equal times at an airport count as one row with a number. Landings meet departures by airport and hour, so
-    a large airport is spread over many tasks, and what one hour can hold does not grow with the years of data.
+    Landings meet departures by airport and by blocks of ``most`` minutes, of which a landing needs two at most. Within a block,
+    flights with equal times count as one row with a number. So a large airport is spread over many tasks, and what one block can
+    hold does not grow with the years of data.
     """
     first, last = least * 60, most * 60
-    hour = lambda moment: F.floor(moment / 3600)
-    landings = (flights.where("scheduled_landing is not null").groupBy(F.col("destination").alias("airport"), "scheduled_landing", "landed")
-                .agg(F.count(F.lit(1)).alias("arriving")))
-    landings = landings.withColumn("hour", F.explode(F.sequence(
-        hour(F.col("scheduled_landing") + first), hour(F.col("scheduled_landing") + last))))
-    departures = (flights.groupBy(F.col("origin").alias("airport"), hour(F.col("planned")).alias("hour"), "planned", "left")
-                  .agg(F.count(F.lit(1)).alias("leaving")))
-    pairs = landings.join(departures, ["airport", "hour"]).where(
+    block = lambda moment: F.floor(moment / last)
+    visit = lambda airport, planned, actual, lands: F.struct(
+        F.col(airport).alias("airport"), F.col(planned).alias("planned"), F.col(actual).alias("actual"), F.lit(lands).alias("lands"))
+    # Both sides of the join come from one list, so that the flights are read and made unique once.
+    visits = flights.select(F.inline(F.array(
+        visit("destination", "scheduled_landing", "landed", True), visit("origin", "planned", "left", False))))
+
+    # Of rows with equal times the last stays, with their number. The join needs the same places and order, so it moves and sorts nothing.
+    equal = Window.partitionBy("airport", "block", "planned", "actual").orderBy("planned")
+
+    def merged(rows: DataFrame, number: str) -> DataFrame:
+        return (rows.repartition("airport", "block").withColumn(number, F.row_number().over(equal).cast("long"))
+                .withColumn("next", F.lead("planned").over(equal)).where("next is null"))
+
+    meets = F.explode(F.sequence(block(F.col("planned") + first), block(F.col("planned") + last)))
+    landings = merged(visits.where("lands and planned is not null").withColumn("block", meets), "arriving").select(
+        "airport", "block", F.col("planned").alias("scheduled_landing"), F.col("actual").alias("landed"), "arriving")
+    departures = merged(visits.where("not lands").withColumn("block", block(F.col("planned"))), "leaving").select(
+        "airport", "block", "planned", F.col("actual").alias("left"), "leaving")
+    pairs = landings.join(departures, ["airport", "block"]).where(
         (F.col("planned") - F.col("scheduled_landing")).between(first, last))
     number, wait = F.col("arriving") * F.col("leaving"), F.col("left") - F.col("landed")
     counted = pairs.groupBy("airport").agg(

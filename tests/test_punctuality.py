@@ -73,6 +73,49 @@ def test_repeated_and_incomplete_flights_of_a_tail(spark):
         assert [tuple(r) for r in found] == ([("N2", 2, 2, 2)] if more else [])
 
 
+VISITS = "origin string, destination string, planned long, left long, scheduled_landing long, landed long"
+
+
+def test_connections_match_every_pair_compared(spark):
+    """Flights made up for the test: half of all visits are at one airport, many at equal times; some flights are cancelled or lack an airport or a clock."""
+    rng = random.Random(7)
+    rows = []
+    for _ in range(500):
+        origin, destination = (rng.choice(["hub", "hub", "hub", "A", "B", None]) for _ in range(2))
+        planned = rng.randrange(-40, 120) * 1800
+        left = rng.choice([None, planned, planned, planned + 2700, planned - 600])
+        due = rng.choice([None, *[planned + 5400] * 6])
+        rows.append((origin, destination, planned, left, due, rng.choice([None, left + 5400, left + 9000]) if left is not None else None))
+    rows += rows[:100]
+    wanted = {}
+    for _, airport, _, _, due, landed in rows:
+        for origin, _, planned, left, _, _ in rows:
+            if airport is not None and origin == airport and due is not None and 1800 <= planned - due <= 14400:
+                found = wanted.setdefault(airport, [0, 0, 0])
+                found[0] += 1
+                found[1] += landed is None or left is None
+                found[2] += landed is not None and left is not None and left - landed < 1800
+    report = punctuality.connection_report(spark.createDataFrame(rows, VISITS).repartition(5)).collect()
+    assert {r.airport: list(r)[1:4] for r in report} == wanted and len(wanted) == 3
+    assert all(r.missed_share == pytest.approx(r.missed / (r.connections - r.cancelled)) for r in report)
+
+
+def test_connections_of_cancelled_flights_have_no_share(spark):
+    rows = [("A", "B", 0, None, 3600, None), ("B", "C", 5400, 5400, 9000, 9000), ("C", "A", 10799, 10799, 20000, 20000)]
+    found = punctuality.connection_report(spark.createDataFrame(rows, VISITS))
+    assert [tuple(r) for r in found.collect()] == [("B", 1, 1, 0, None)]
+    assert punctuality.connection_report(spark.createDataFrame([], VISITS)).count() == 0
+
+
+def test_connections_read_the_feed_once_and_move_each_visit_once(spark):
+    """Besides the visits of both kinds, only unique records and sums per airport are exchanged."""
+    raw = spark.read.schema(FLIGHT_RECORDS).parquet(f"{data_root('odd')}/flight_records.parquet")
+    report = punctuality.connection_report(punctuality.flight_times(raw))
+    report.collect()
+    ran = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1 and ran.count("- Exchange ") == 4
+
+
 def test_effects_match_a_direct_solution(spark):
     """One airport has a third of all rows; some levels occur once."""
     rng = random.Random(3)
